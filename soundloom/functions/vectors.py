@@ -17,6 +17,9 @@ SCORE_STEP = 10.0**-SCORE_PLACES
 
 _SIZE_KEY = "vector_size"
 
+# Divides a zero vector in place of its length, and is below any other length.
+_TINY = 1e-300
+
 
 def as_vector(column: Column, name: str, size: int) -> Column:
     """Name an array column and note its length in the schema."""
@@ -69,7 +72,9 @@ def is_nonzero(name: str) -> Column:
 def with_unit_length(df: DataFrame, name: str) -> DataFrame:
     """Scale the vectors of a column to length 1. Zero vectors stay as they are."""
     size = vector_size(df, name)
-    length = F.expr(f"coalesce(nullif(sqrt({_dot(name, name, size)}), 0), 1)")
+    # As a generator, the length is computed once. The optimizer would copy a plain expression into
+    # every element, and the plan would grow by that factor again with each later use of the vector.
+    length = F.expr(f"explode(array(greatest(sqrt({_dot(name, name, size)}), {_TINY}D)))")
     unit = as_vector(_array(f"{x} / _length" for x in _elements(name, size)), name, size)
     return df.withColumn("_length", length).select(
         *[unit if column == name else quoted(column) for column in df.columns]

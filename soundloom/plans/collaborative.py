@@ -70,11 +70,10 @@ def _factorize(ratings: DataFrame, n_factors: int, seed: int) -> tuple[DataFrame
         maxIter=5,
         regParam=0.1,
         implicitPrefs=True,
-        ratingCol="",
         numUserBlocks=n_blocks,
         numItemBlocks=n_blocks,
         seed=seed,
-    ).fit(ratings)
+    ).fit(ratings.withColumn("rating", F.lit(1.0)))
     return model.userFactors.toDF("user", "vector"), model.itemFactors.toDF("item", "vector")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundloom.functions.text import artist_names, clean_text
-from soundloom.operators.joins import attach, lookup
+from soundloom.operators.joins import lookup
 from soundloom.workspace import materialize
 
 # Stands for "whichever artist" in a request's key; no cleaned name is empty.
@@ -79,6 +79,39 @@ def match_requests(requests: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
+def correct_requests(requests: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Rescue unmatched requests whose title has one typing error: ``(request_id, track_id, n_matches)``.
+
+    The error is a wrong, missing or extra character, or two that are swapped. Two such titles are
+    equal once at most one character is taken out of each, so joining on those shortened forms finds
+    every match without comparing each request with each title.
+    """
+    key, songs = ["title", "artist"], song_keys(tracks)
+    unmatched = materialize(
+        best_matches(materialize(request_keys(requests)), songs)
+        .where("n_matches = 0")
+        .select("request_id", *key)
+    )
+    forms = """explode(array_distinct(transform(
+        sequence(0, length(title)), i -> xxhash64(artist, left(title, i) || substr(title, i + 2)))))"""
+    typed = unmatched.select(*key).distinct().selectExpr("title AS typed", "artist", f"{forms} AS form")
+    known = songs.groupBy(*key).agg(
+        _most_popular().alias("track_id"), F.max("popularity").alias("popularity"), F.count("*").alias("n")
+    )
+    one_error = """
+        levenshtein(typed, title, 1) = 1 OR exists(sequence(1, length(title)), i ->
+            typed = overlay(title PLACING reverse(substr(title, i, 2)) FROM i))"""
+    found = materialize(
+        lookup(known.selectExpr("*", f"{forms} AS form"), materialize(typed), ["form", "artist"])
+        .where(one_error)
+        .drop("form")
+        .distinct()
+        .groupBy(F.col("typed").alias("title"), "artist")
+        .agg(_most_popular().alias("track_id"), F.sum("n").alias("n_matches"))
+    )
+    return lookup(unmatched, found, key).drop(*key)
+
+
 def _most_popular() -> Column:
     """Aggregate: the track with the highest popularity, nulls last, then the lowest id."""
     return F.expr("max_by(track_id, struct(popularity, ~track_id))")

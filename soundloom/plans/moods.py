@@ -11,13 +11,13 @@ from soundloom.functions.matrices import to_vectors
 from soundloom.functions.numbers import all_finite
 from soundloom.functions.periods import week_start
 from soundloom.functions.text import genre_label
-from soundloom.functions.vectors import SCORE_PLACES, squared_distance, unpacked, vector_mean
+from soundloom.functions.vectors import SCORE_PLACES, squared_distance, vector_mean
 from soundloom.operators.joins import lookup
 from soundloom.operators.kmeans import assign_clusters, fit_from
 from soundloom.operators.ranking import top_per_group
+from soundloom.operators.scaling import Scaler
 from soundloom.operators.silhouette import silhouettes
 from soundloom.plans.sound import Z_COLUMNS, fit_scaler, track_vectors
-from soundloom.operators.scaling import Scaler
 from soundloom.schema import FEATURES
 from soundloom.sources.outputs import Version
 from soundloom.workspace import materialize

@@ -189,6 +189,11 @@ def song_request_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_requests(*read_tables(spark, data_dir, "song_requests", "tracks"))
 
 
+def song_request_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The track that was meant, for unmatched requests with one typing error in the title."""
+    return matching.correct_requests(*read_tables(spark, data_dir, "song_requests", "tracks"))
+
+
 # Clusters
 
 

@@ -27,8 +27,8 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
         filesystem.globStatus(pattern)
     )
     # Fetched as one string, because each element of a Java array would cost a call of its own.
-    listing = _java_class(spark, "java.util.Arrays").deepToString(found)
-    return re.findall(rf"/([^/]+)/{re.escape(file_name)}[,\]]", listing)
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(found, "")
+    return re.findall(rf"/([^/]+)/{re.escape(file_name)}[,}}]", listing)
 
 
 def depth(spark: SparkSession, path: str) -> int:

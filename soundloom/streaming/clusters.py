@@ -35,8 +35,8 @@ def start_mood_tagging(
 ) -> StreamingQuery:
     """Append each upsert once, with its nearest mood; null if its features are not all finite."""
     tagged = _fixed_model(tracks, moods, out_dir).tag(upserts(updates))
-    writer = tagged.select("update_id", "track_id", "mood_id", "distance").writeStream
-    return start(writer.format("parquet").option("path", f"{out_dir}/tags"), out_dir, interval)
+    writer = tagged.select("update_id", "track_id", "mood_id", "distance").writeStream.format("parquet")
+    return start(updates.sparkSession, writer.option("path", f"{out_dir}/tags"), out_dir, interval)
 
 
 def read_mood_tags(spark: SparkSession, out_dir: str) -> DataFrame:

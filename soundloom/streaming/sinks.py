@@ -13,14 +13,16 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start(writer: DataStreamWriter, out_dir: str, interval: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, out_dir: str, interval: str | None
+) -> StreamingQuery:
     """Start a stream that keeps its progress in ``out_dir``, and so resumes where it stopped.
 
     It looks for input at every ``interval``, such as ``"1 minute"``. Without one, it works off what
     is there and then ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(SparkSession.active()):
+    with _state_on_disk(spark):
         return writer.option("checkpointLocation", f"{out_dir}/progress").trigger(**trigger).start()
 
 
@@ -65,7 +67,8 @@ class BatchLog:
             finally:
                 batch.unpersist()
 
-        return start(stream.writeStream.outputMode("update").foreachBatch(store), out_dir, interval)
+        writer = stream.writeStream.outputMode("update").foreachBatch(store)
+        return start(stream.sparkSession, writer, out_dir, interval)
 
     def is_empty(self, spark: SparkSession, out_dir: str) -> bool:
         """Whether no batch has been stored yet."""
