@@ -47,7 +47,7 @@ def frequent_neighbours(entries: DataFrame, basket_col: str, item_col: str, k: i
         .agg(
             F.count("*").alias("degree"),
             F.bit_or("bit").alias("mask"),
-            F.expr("max(if(bit = 0, struct(length, basket), NULL)).basket AS longest"),
+            F.expr("max(struct(bit, length, basket)).basket AS longest"),
         )
         .where("degree >= 2")
     )
@@ -94,6 +94,6 @@ def _meetings(pairs: DataFrame, counts: int) -> DataFrame:
         "least(a.item, b.item) AS low",
         "greatest(a.item, b.item) AS high",
         "double(a.degree) * b.degree AS degrees",
-        "bit_count(a.mask & b.mask) + if(a.longest = b.longest, 1, 0) AS unpaired",
+        "bit_count(a.mask & b.mask) + int(a.longest = b.longest AND a.mask = 0) AS unpaired",
         f"{counts} AS counts",
     )

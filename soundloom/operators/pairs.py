@@ -103,7 +103,8 @@ def linked_groups(df: DataFrame, *, id_col: str, col: str = "vector", min_score:
 
     roots = connected_components(reduce(DataFrame.union, links)).toDF("id", "group_id")
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    return rows.join(lookup(roots, sizes, "group_id"), "id", "left").selectExpr(
+    members = lookup(roots, sizes, "group_id").unionByName(sizes.withColumn("id", F.col("group_id")))
+    return project(df, {id_col: "id"}).join(members, "id", "left").selectExpr(
         f"id AS {quoted(id_col)}", "nvl(group_id, id) AS group_id", "nvl(group_size, 1) AS group_size"
     )
 

@@ -18,6 +18,7 @@ from soundloom.sources.csv_files import (
     scan_csv,
     write_standard_csv,
 )
+from soundloom.sources.filesystem import escaped
 from soundloom.sources.outputs import Output, Version, fingerprint
 from soundloom.sources.tables import small_table
 
@@ -60,13 +61,13 @@ def inspect_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_raw_catalog(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
     """Every data line of the export under loose types, with the raw text of the malformed ones."""
-    return scan_csv(spark, path, RAW_COLUMNS, mode)
+    return scan_csv(spark, path, RAW_COLUMNS, mode).drop("line")
 
 
-def scan_catalog(spark: SparkSession, path: str, **options: object) -> DataFrame:
+def scan_catalog(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Every data line under the catalogue's types, with the ``reason`` if it cannot be loaded."""
     missing_id = F.when(F.isnull("track_id"), "missing_track_id")
-    lines = scan_csv(spark, path, CATALOG, **options)
+    lines = scan_csv(spark, path, CATALOG, streaming=streaming)
     return lines.withColumn("reason", F.coalesce(line_fault(len(CATALOG)), missing_id))
 
 
@@ -95,7 +96,7 @@ def load_catalog(spark: SparkSession, path: str, out_dir: str) -> Version:
             "quarantine",
             lines.observe(seen, F.expr("count_if(reason IS NULL) AS n_sound"))
             .where("reason IS NOT NULL")
-            .selectExpr("file_name", "corrupt_record AS line", "reason"),
+            .select("file_name", "line", "reason"),
         )
         repeats = small_table(
             spark, DROPPED, [("repeated_track_id", seen.get["n_sound"] - catalog.count())]
@@ -169,4 +170,4 @@ def export_catalog(tracks: DataFrame, out_dir: str) -> DataFrame:
     spark = tracks.sparkSession
     with Output(spark, out_dir).commit() as version:
         write_standard_csv(tracks, version.path("csv"))
-    return read_standard_csv(spark, version.path("csv"), tracks.schema)
+    return read_standard_csv(spark, escaped(version.path("csv")), tracks.schema)

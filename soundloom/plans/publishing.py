@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from soundloom.limits import TASK_ROWS
 from soundloom.operators.joins import lookup, split_by_keys
 from soundloom.operators.ranking import number_rows
+from soundloom.sources.filesystem import escaped
 from soundloom.sources.outputs import Output
 from soundloom.workspace import materialize
 
@@ -56,7 +57,7 @@ def publish_playlists(
 def read_documents(spark: SparkSession, out_dir: str) -> DataFrame:
     """The documents of the last publication that finished."""
     path = Output(spark, out_dir).latest().path("documents")
-    return spark.read.json(path, schema=DOCUMENT_SCHEMA, mode="FAILFAST")
+    return spark.read.json(escaped(path), schema=DOCUMENT_SCHEMA, mode="FAILFAST")
 
 
 def summarize_documents(documents: DataFrame) -> DataFrame:

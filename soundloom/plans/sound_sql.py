@@ -76,9 +76,10 @@ SEEDS = """
 def featured_lists(table: str, condition: str = "true") -> str:
     """The ten rows ``t`` of a table of vectors that are closest to each featured row ``s``."""
     return f"""
-        SELECT s.track_id AS seed_id,
-               {place("s.track_id", score("s.v", "t.v") + " DESC, t.track_id")} AS rank,
-               t.track_id, {score("s.v", "t.v")} AS score
-        FROM {table} s JOIN {table} t ON s.track_id <> t.track_id AND {condition}
-        WHERE s.track_id IN (SELECT track_id FROM featured_tracks)
-        QUALIFY rank <= 10"""
+        SELECT * FROM (
+            SELECT s.track_id AS seed_id,
+                   {place("s.track_id", score("s.v", "t.v") + " DESC, t.track_id")} AS rank,
+                   t.track_id, {score("s.v", "t.v")} AS score
+            FROM {table} s JOIN {table} t ON s.track_id <> t.track_id AND {condition}
+            WHERE s.track_id IN (SELECT track_id FROM featured_tracks))
+        WHERE rank <= 10"""

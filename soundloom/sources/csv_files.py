@@ -22,6 +22,11 @@ _STANDARD_CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Noncharacters, which text does not contain, as separator and quote make each line one field.
+_WHOLE_LINES = {"header": True, "sep": "\uffff", "quote": "\ufffe"}
+
+_BLANK = r"\A[\x00-\x20]++\z"
+
 # A field of Spark's own dialect, with the comma before it.
 _FIELD = r',(?:"(?:[^"\\]++|\\.)*+")?+[^,]*+'
 
@@ -50,36 +55,43 @@ def scan_csv(
     mode: str = "PERMISSIVE",
     *,
     streaming: bool = False,
-    **options: object,
 ) -> DataFrame:
     """Read every CSV file below ``path`` with declared types, bound by position.
 
-    Returns ``file_name``, the columns and ``corrupt_record``, which is the raw text of a line that
-    has the wrong number of fields or an unreadable one. ``PERMISSIVE`` keeps such lines with the
+    Returns ``file_name``, the raw ``line``, the columns and ``corrupt_record``, which repeats a line
+    that has the wrong number of fields or an unreadable one. ``PERMISSIVE`` keeps such lines with the
     fields that could be read, ``DROPMALFORMED`` drops them and ``FAILFAST`` fails on the first.
+    Headers and empty lines are skipped; a stream also skips lines of nothing but white space.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    lines = (
-        (spark.readStream if streaming else spark.read)
-        .schema(ddl({**columns, "corrupt_record": "string"}))
-        .options(
-            header=True,
-            mode=mode,
-            columnNameOfCorruptRecord="corrupt_record",
-            dateFormat="yyyy-MM-dd",
-            enableDateTimeParsingFallback=False,
-            recursiveFileLookup=True,
-        )
-        .options(**options)
-        .csv(path)
-    )
-    # Spark checks only the fields that a query uses, so a line could be malformed for one query
-    # and sound for the next. Passing whole rows through a generator has every field checked.
-    fields = ", ".join(map(quoted, lines.columns))
-    return lines.select(
-        _relative_name(spark, path).alias("file_name"), F.expr(f"inline(array(struct({fields})))")
+    # A typed scan would check only the fields that a query uses, so a line could be malformed for
+    # one query and sound for the next. Whole lines are read instead, and parsed in one expression.
+    reader = spark.readStream if streaming else spark.read
+    lines = reader.options(**_WHOLE_LINES, recursiveFileLookup=True).csv(path, schema="line string")
+    parsed = F.from_csv(
+        "line",
+        ddl({**columns, "corrupt_record": "string"}),
+        {
+            "columnNameOfCorruptRecord": "corrupt_record",
+            "dateFormat": "yyyy-MM-dd",
+            "enableDateTimeParsingFallback": "false",
+        },
     )
+    file_name = _relative_name(spark, path).alias("file_name")
+    rows = lines.select(file_name, "line", F.inline(F.array(parsed)))
+    if mode == "DROPMALFORMED":
+        return rows.where("corrupt_record IS NULL")
+    if not streaming:
+        # The CSV reader passes over lines of white space, which are malformed too. Spark leaves this
+        # scan out of a query that keeps only rows with some value.
+        blank = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").rlike(_BLANK))
+        blank = blank.select(file_name, F.expr("value AS line"), F.expr("value AS corrupt_record"))
+        rows = rows.unionByName(blank, allowMissingColumns=True)
+    if mode == "FAILFAST":
+        failure = "raise_error(concat('MALFORMED line in ', file_name, ': ', line))"
+        rows = rows.where(f"if(corrupt_record IS NULL, true, {failure})")
+    return rows
 
 
 def line_fault(n_columns: int) -> Column:

@@ -14,6 +14,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
+def escaped(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take brackets in it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it exists."""
     filesystem, location = _locate(spark, path)
@@ -22,7 +27,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The names of the folders directly below ``parent`` that hold the named file."""
-    filesystem, pattern = _locate(spark, f"{parent}/*/{file_name}")
+    filesystem, pattern = _locate(spark, f"{escaped(parent)}/*/{file_name}")
     found = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(
         filesystem.globStatus(pattern)
     )

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from soundloom.sources.filesystem import folders_holding, touch
+from soundloom.sources.filesystem import escaped, folders_holding, touch
 
 _MARKER = "_COMMITTED"
 
@@ -40,10 +40,10 @@ class Version:
     def write(self, table: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a Parquet table and return it as read from there."""
         df.write.parquet(self.path(table), partitionBy=partition_by)
-        return self.spark.read.schema(df.schema).parquet(self.path(table))
+        return self.spark.read.schema(df.schema).parquet(escaped(self.path(table)))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.parquet(escaped(self.path(table)))
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ class Output:
     def read_all(self, table: str, versions: Sequence[Version] | None = None) -> DataFrame:
         """The rows that all versions, or the given ones, have added under a table's name."""
         versions = versions or self.versions() or [self.latest()]
-        return self.spark.read.parquet(*[version.path(table) for version in versions])
+        return self.spark.read.parquet(*[escaped(version.path(table)) for version in versions])
 
     @contextmanager
     def commit(self, tag: str = "data", number: int | None = None) -> Iterator[Version]:

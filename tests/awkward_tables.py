@@ -30,6 +30,14 @@ _ODD_TEXTS = [None, "", "  ", " Pad ", 'Say "Hi", Again', "a\\b\\", "two\nlines"
 _ODD_NUMBERS = [None, nan, inf, -inf, -1.0, -0.0, 0.285]
 _IDS = [-5, 0, 2**40, *range(1, 298)]
 
+CSV_HEADER = ",".join(CATALOG)
+
+
+def csv_line(track_id: object, **fields: object) -> str:
+    """A sound line of a catalogue export, with some fields replaced by the given raw text."""
+    usual = [track_id, "Song", "Ada;Bo", "Album", "Pop", "2024-01-31", 50, 200_000, "false", *[0.5] * 9]
+    return ",".join(map(str, (dict(zip(CATALOG, usual)) | fields).values()))
+
 
 def build() -> dict[str, list[dict]]:
     random = Random(7)
