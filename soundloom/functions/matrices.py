@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Entries of a score matrix that are worked on at a time: 2 MiB, which stays in the CPU's cache.
-_CHUNK_ENTRIES = 2**18
+# Entries of a score matrix to work on at a time: 1 MiB, which stays in the CPU's cache.
+_CHUNK_ENTRIES = 2**17
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -48,7 +48,7 @@ def to_units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def row_chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
     """Row ranges that cut an ``n_rows`` by ``n_columns`` matrix into pieces of bounded size."""
-    step = max(8, _CHUNK_ENTRIES // max(n_columns, 1))
+    step = max(32, _CHUNK_ENTRIES // max(n_columns, 1))
     for start in range(0, n_rows, step):
         yield slice(start, min(start + step, n_rows))
 

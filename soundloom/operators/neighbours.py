@@ -9,31 +9,24 @@ Three methods give the same lists, and the sizes of the inputs choose among them
   pass visits only the cells within that angle.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from soundloom.functions.matrices import row_chunks, to_units
 from soundloom.functions.sql_text import quoted
-from soundloom.functions.vectors import SCORE_PLACES, SCORE_STEP
+from soundloom.functions.vectors import SCORE_STEP
 from soundloom.limits import SEARCHED_COPIES
 from soundloom.operators.cells import Cells, worth_indexing
 from soundloom.operators.joins import lookup
 from soundloom.operators.ranking import top_per_group
+from soundloom.operators.shortlists import shortlists
 from soundloom.operators.tiles import Placed, is_few, map_all, map_tiles
 from soundloom.workspace import materialize
 
 # How far an approximate search looks; see Cells.likely_share. It finds about 99% of the true lists.
 _APPROXIMATE_SIGMAS = 2.0
 
-# Stands in for the score of an excluded item, below every cosine.
-_EXCLUDED = -2.0
-
 
 def most_similar(
     queries: DataFrame,
@@ -44,6 +37,7 @@ def most_similar(
     item_id: str,
     vector: str = "vector",
     exclude: DataFrame | None = None,
+    skip_self: bool = False,
     within: str | None = None,
     one_per: str | None = None,
     weight: str | None = None,
@@ -57,6 +51,7 @@ def most_similar(
     Args:
         limit: The length of each list, as a number or an expression over ``queries``.
         exclude: Distinct ``(query_id, item_id)`` pairs that must not be listed.
+        skip_self: Leave out the item with the query's own id. Needs a plain number as ``limit``.
         within: A column of both inputs; a query gets only items with the same value.
         one_per: A column of ``items``; only the best item of each non-null value is listed.
         weight: A positive whole-number column of ``items``. A list then ends before its summed
@@ -64,14 +59,14 @@ def most_similar(
         exact: If false, large inputs skip the cells that are unlikely to matter. Lists stay full
             and scores stay true, but a few of the best items may be missed.
     """
-    if one_per and weight:
-        raise ValueError("one_per and weight cannot be combined")
+    if skip_self + bool(one_per) + bool(weight) > 1:
+        raise ValueError("Only one of skip_self, one_per and weight can be used")
     shared = [f"{quoted(vector)} AS vector", f"{quoted(within) if within else 0} AS pool"]
     family = "string(NULL)"
     if one_per:
         family = f"coalesce(concat('=', {quoted(one_per)}), concat('#', {quoted(item_id)}))"
     queries = materialize(
-        queries.withColumn("_quota", F.lit(limit).cast("bigint"))
+        queries.withColumn("_quota", F.lit(limit + 1 if skip_self else limit).cast("bigint"))
         .selectExpr(f"{quoted(query_id)} AS id", *shared, "_quota AS quota", "-1D AS floor")
         .where("quota > 0 AND pool IS NOT NULL")
     )
@@ -90,6 +85,8 @@ def most_similar(
     found = _Search(exclude, exact, bool(one_per)).candidates(queries, items)
 
     order = [F.desc("score"), "item"]
+    if skip_self:
+        found = found.where("query != item")
     if one_per:
         found = top_per_group(found, ["query", "pool", "family"], order, 1)
     if isinstance(limit, int) and not weight:
@@ -121,12 +118,12 @@ class _Search:
         n_queries = queries.count()
         columns = _result_columns(queries, items)
         if self.excluded is None and is_few(queries, n_queries):
-            return map_all(queries, n_queries, items, _search_tile, columns)
+            return map_all(queries, n_queries, items, shortlists, columns)
         n_items = items.count()
         if not worth_indexing(items, n_queries, n_items):
             links = None if self.excluded is None else self.excluded.withColumn("cell", F.lit(0))
             left, right = Placed.in_one_cell(queries, n_queries), Placed.in_one_cell(items, n_items)
-            return map_tiles(left, right, _search_tile, columns, links)
+            return map_tiles(left, right, shortlists, columns, links)
 
         cells = Cells.fit(items, n_items)
         homes, placed = cells.place(queries), cells.place(items)
@@ -151,7 +148,7 @@ class _Search:
             item_cells = items.rows.selectExpr("id AS linked", "cell")
             links = materialize(lookup(self.excluded, item_cells, "linked"))
 
-        at_home = materialize(map_tiles(queries, items, _search_tile, columns, links))
+        at_home = materialize(map_tiles(queries, items, shortlists, columns, links))
         floors = (
             at_home.where("fills_list")
             .groupBy(F.col("query").alias("id"), "pool")
@@ -164,7 +161,7 @@ class _Search:
             # A query whose list is not full yet has to look everywhere.
             reach = f"if(floor = -1, pi(), acos(floor) * {cells.likely_share(_APPROXIMATE_SIGMAS)})"
         probes = cells.probe(bounded, F.expr(reach), with_home=False)
-        return at_home.union(map_tiles(probes, items, _search_tile, columns, links))
+        return at_home.union(map_tiles(probes, items, shortlists, columns, links))
 
     def _first_copies(self, items: DataFrame, depth: int) -> DataFrame:
         """For each vector, the ``depth`` lowest ids in each of its ``depth`` first families."""
@@ -197,82 +194,3 @@ def _result_columns(queries: DataFrame, items: DataFrame) -> dict[str, str]:
         "score": "double",
         "fills_list": "boolean",
     }
-
-
-def _search_tile(
-    queries: pa.Table, items: pa.Table, excluded: pa.Table | None = None
-) -> Iterator[dict]:
-    """Each query's list as if this tile held all the items."""
-    for pool in pc.unique(queries["pool"]):
-        in_pool = [table.filter(pc.equal(table["pool"], pool)) for table in (queries, items)]
-        if in_pool[1].num_rows:
-            yield _search_pool(in_pool[0].combine_chunks(), in_pool[1].sort_by("id"), excluded)
-
-
-def _search_pool(queries: pa.Table, items: pa.Table, excluded: pa.Table | None) -> dict:
-    query_units, item_units = to_units(queries["vector"]), to_units(items["vector"])
-    quotas, floors = queries["quota"].to_numpy(), queries["floor"].to_numpy()
-    weights = items["weight"].to_numpy()
-    n_items, scale = items.num_rows, 10**SCORE_PLACES
-    barred_rows, barred_columns = _positions(excluded, queries["id"], items["id"])
-    by_family, family_starts = _family_runs(items["family"])
-    # Even the lightest items fill the longest list within this many places.
-    depth = int(np.searchsorted(np.cumsum(np.sort(weights)), quotas.max())) + 1
-    tie_break = np.arange(n_items - 1, -1, -1, dtype=float)
-
-    found = []
-    for chunk in row_chunks(queries.num_rows, n_items):
-        keys = query_units[chunk] @ item_units.T
-        barred = slice(*np.searchsorted(barred_rows, [chunk.start, chunk.stop]))
-        keys[barred_rows[barred] - chunk.start, barred_columns[barred]] = _EXCLUDED
-        promising = np.flatnonzero(keys.max(axis=1) >= floors[chunk] - SCORE_STEP)
-        rows = promising + chunk.start
-
-        # One whole number holds both the rounded score and the item's place in id order.
-        keys = keys[promising]
-        np.rint(np.multiply(keys, scale, out=keys), out=keys)
-        np.add(np.multiply(keys, n_items, out=keys), tie_break, out=keys)
-        if by_family is not None:
-            keys = np.maximum.reduceat(keys.take(by_family, axis=1), family_starts, axis=1)
-        if depth < keys.shape[1]:
-            keys.partition(-depth, axis=1)
-        steps, remainders = np.divmod(np.sort(keys[:, -depth:], axis=1)[:, ::-1], n_items)
-        scores, columns = steps / scale, n_items - 1 - remainders.astype(np.int64)
-
-        room_left = quotas[rows, None] - np.cumsum(weights[columns], axis=1)
-        keep = (room_left + weights[columns] > 0) & (scores >= floors[rows, None])
-        found.append((rows[np.nonzero(keep)[0]], columns[keep], scores[keep], room_left[keep] <= 0))
-
-    rows, columns, scores, fills_list = map(np.concatenate, zip(*found))
-    return {
-        "query": queries["id"].take(rows),
-        "pool": queries["pool"].take(rows),
-        "quota": quotas[rows],
-        "item": items["id"].take(columns),
-        "weight": weights[columns],
-        "family": items["family"].take(columns),
-        "score": scores,
-        "fills_list": fills_list,
-    }
-
-
-def _positions(
-    links: pa.Table | None, query_ids: pa.ChunkedArray, item_ids: pa.ChunkedArray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of the score matrix that links refer to, sorted by row."""
-    if links is None:
-        return np.empty(0, dtype=int), np.empty(0, dtype=int)
-    places = pa.table(
-        {"row": pc.index_in(links["id"], query_ids), "column": pc.index_in(links["linked"], item_ids)}
-    )
-    places = places.drop_null().sort_by("row")
-    return places["row"].to_numpy(), places["column"].to_numpy()
-
-
-def _family_runs(families: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray] | tuple[None, None]:
-    """An order of the items that keeps each family together, and where each family starts."""
-    if families.null_count:
-        return None, None
-    codes = families.combine_chunks().dictionary_encode().indices.to_numpy()
-    order = np.argsort(codes)
-    return order, np.flatnonzero(np.diff(codes[order], prepend=-1))

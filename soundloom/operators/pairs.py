@@ -94,11 +94,13 @@ def linked_groups(df: DataFrame, *, id_col: str, col: str = "vector", min_score:
     forest = partial(_forest_in_tile, cut=cut)
     remaining = originals.select("id", "vector")
     while (hub := _crowd_member(remaining, cut)) is not None:
-        near_hub = dot("vector", "hub", len(hub)) >= cut
-        marked = remaining.withColumn("hub", F.lit(hub))
-        crowd, remaining = (materialize(marked.where(c).drop("hub")) for c in (near_hub, ~near_hub))
+        to_hub = dot("vector", "hub", len(hub)).alias("to_hub")
+        scored = materialize(remaining.withColumn("hub", F.lit(hub)).select("id", "vector", to_hub))
+        crowd, remaining = scored.where(F.col("to_hub") >= cut), scored.where(F.col("to_hub") < cut)
+        # Only a row within two links of the hub can be linked to a member of its crowd.
+        fringe = remaining.where(F.col("to_hub") >= math.cos(2 * angles(cut)) - SCORE_STEP)
         links.append(crowd.select("id", F.lit(crowd.agg(F.min("id")).first()[0])))
-        links.append(_map_close(crowd, remaining, cut, forest, {}))
+        links.append(_map_close(fringe, crowd, cut, forest, {}))
     links.append(_map_close(remaining, None, cut, forest, {}))
 
     roots = connected_components(reduce(DataFrame.union, links)).toDF("id", "group_id")

@@ -10,7 +10,6 @@ from soundloom.functions.vectors import as_vector, vector_mean, vector_size
 from soundloom.operators.joins import lookup
 from soundloom.operators.neighbours import most_similar
 from soundloom.operators.prepare import project
-from soundloom.operators.ranking import top_per_group
 from soundloom.workspace import materialize
 
 
@@ -48,18 +47,17 @@ def similar_items(
     queries = items
     if seeds is not None:
         queries = lookup(items, project(seeds, [id_col]).distinct(), id_col, "left_semi")
-    found = most_similar(
+    return most_similar(
         queries.withColumnRenamed(id_col, "seed_id"),
         items,
-        k + 1,
+        k,
         query_id="seed_id",
         item_id=id_col,
         vector=col,
+        skip_self=True,
         within=cluster_col,
         exact=exact,
     )
-    others = found.where(f"seed_id != {quoted(id_col)}")
-    return top_per_group(others, ["seed_id"], ["rank"], k, "rank")
 
 
 def build_playlists(

@@ -26,7 +26,7 @@ _COMPARISONS_PER_TASK = 2**31
 
 
 class Placed(NamedTuple):
-    """Rows with an ``id`` and a ``cell`` number, and the count of rows in each cell."""
+    """Rows with an ``id``, a ``vector`` and a ``cell`` number, and the count of rows in each cell."""
 
     rows: DataFrame
     sizes: np.ndarray
@@ -76,6 +76,8 @@ def map_tiles(
     has_links = links is not None
     if has_links:
         link_rows = tiled(links, f"{row('id')} + {column('linked')}", "1", "1")
+        # Spark converts a long run of null arrays to Arrow far more slowly than one of empty arrays.
+        link_rows = link_rows.withColumn("vector", F.array())
         left_rows = left_rows.unionByName(link_rows, allowMissingColumns=True)
 
     schema = arrow_schema(columns)

@@ -14,7 +14,9 @@ from soundloom.sources.outputs import Output
 from soundloom.workspace import materialize
 
 _PAIR = ["listener_id", "track_id"]
-_PAIRS_PER_BLOCK = 2_000_000
+
+# Pairs in one of the blocks into which ALS cuts its work.
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 25_000, 2_000_000
 
 
 def recommend_from_listening(
@@ -64,7 +66,8 @@ def _factorize(ratings: DataFrame, n_factors: int, seed: int) -> tuple[DataFrame
     n_pairs = ratings.count()
     if not n_pairs:
         return tuple(ratings.selectExpr(name, "array(0F) AS vector") for name in ("user", "item"))
-    n_blocks = max(4, n_pairs // _PAIRS_PER_BLOCK)
+    n_cores = ratings.sparkSession.sparkContext.defaultParallelism
+    n_blocks = 1 + max(min(n_cores - 1, n_pairs // _SMALLEST_BLOCK), n_pairs // _LARGEST_BLOCK)
     model = ALS(
         rank=n_factors,
         maxIter=5,
