@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from soundloom import queries
-from soundloom.plans import flows, ingest
+from soundloom.plans import deliveries, flows, ingest
 from soundloom.schema import FEATURES
 from soundloom.sources.outputs import Output
 from soundloom.streaming import catalog
@@ -38,6 +38,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             return ingest.load_catalog(spark, args.csv, f"{args.out}/catalog").read("dropped")
         case "load-strict":
             return ingest.load_flawless_files(spark, args.csv, f"{args.out}/flawless")
+        case "merge":
+            tracks = Output(spark, f"{args.out}/catalog").latest().read("catalog")
+            files = deliveries.landed_files(spark, args.csv)
+            return deliveries.merge_deliveries(tracks, files, f"{args.out}/merged")
         case "preprocess":
             return flows.preprocess_catalog(spark, args.csv, args.out)
         case "cluster":
@@ -79,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     csv_command("inspect", "show the columns, inferred types and a first row", stores=False)
     csv_command("load", "store one row per track, setting bad lines aside")
     csv_command("load-strict", "store only the files without any fault")
+    csv_command("merge", "merge distributors' new files into a copy of the loaded catalogue")
     csv_command("preprocess", "store cleaned text and standardized features")
     cluster = csv_command("cluster", "store a k-means model and each track's cluster")
     similar = csv_command("similar", "store the most similar tracks for some seed tracks")

@@ -64,6 +64,15 @@ def cosine_score(left: str, right: str, size: int) -> Column:
     return F.expr(f"round({cosine}, {SCORE_PLACES})")
 
 
+def is_finite_vector(name: str) -> Column:
+    """True if there are elements and none of them is null, NaN or infinite."""
+    vector = quoted(name)
+    # array_contains is null for an array with a null element and no match.
+    return F.expr(f"""
+        array_contains({vector}, float('nan')) IS FALSE
+        AND array_min({vector}) > float('-inf') AND array_max({vector}) < float('inf')""")
+
+
 def is_nonzero(name: str) -> Column:
     """True if any element differs from 0."""
     return F.expr(f"array_min({quoted(name)}) != 0 OR array_max({quoted(name)}) != 0")

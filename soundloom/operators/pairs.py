@@ -15,7 +15,9 @@ from soundloom.functions.sql_text import quoted
 from soundloom.functions.vectors import (
     SCORE_PLACES,
     SCORE_STEP,
+    as_vector,
     dot,
+    is_finite_vector,
     is_nonzero,
     vector_size,
     with_unit_length,
@@ -119,15 +121,20 @@ def _unrounded(min_score: float) -> float:
 def _block_pairs(
     left: DataFrame, right: DataFrame | None, id_col: str, col: str, block_cols: Sequence[str]
 ) -> DataFrame:
+    size = vector_size(left, col)
+    vector = F.when((F.array_size(quoted(col)) == size) & is_finite_vector(col), F.col(quoted(col)))
+    vector = vector.otherwise(F.raise_error("Vectors must be finite and must have equal lengths"))
+
     def side(df: DataFrame, name: str) -> DataFrame:
-        names = {id_col: f"{name}_id", col: name} | {block: block for block in block_cols}
-        return with_unit_length(project(df, names), name)
+        row_id = F.col(quoted(id_col)).alias(f"{name}_id")
+        rows = df.select(row_id, as_vector(vector, name, size), *map(quoted, block_cols))
+        return with_unit_length(rows, name)
 
     other = left if right is None else right
     pairs = join_blocks(side(left, "left"), side(other, "right"), block_cols)
     if right is None:
         pairs = pairs.where("left_id < right_id")
-    score = F.round(dot("left", "right", vector_size(left, col)), SCORE_PLACES)
+    score = F.round(dot("left", "right", size), SCORE_PLACES)
     return pairs.select("left_id", "right_id", *map(quoted, block_cols), score.alias("score"))
 
 

@@ -68,9 +68,15 @@ def silhouettes(
 
 
 def silhouette(
-    df: DataFrame, col: str, cluster_col: str, id_col: str, distance: str = "squaredEuclidean"
+    df: DataFrame, col: str, cluster_col: str, distance: str = "squaredEuclidean", id_col: str | None = None
 ) -> DataFrame:
-    """One row with the mean ``silhouette`` of a clustering, from -1 to 1."""
+    """One row with the mean ``silhouette`` of a clustering, from -1 to 1.
+
+    Naming a unique ``id_col`` spares numbering the rows.
+    """
+    if id_col is None:
+        id_col = "_row"
+        df = materialize(project(df, [col, cluster_col]).withColumn(id_col, F.monotonically_increasing_id()))
     scores = silhouettes(df, col, cluster_col, id_col, distance)
     return scores.agg(F.avg("silhouette").alias("silhouette"))
 

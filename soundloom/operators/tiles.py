@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from soundloom.functions.sql_text import arrow_schema, ddl
 from soundloom.limits import BROADCAST_VECTORS, TILE_ROWS
+from soundloom.sources.tables import small_table
 
 Kernel = Callable[..., Iterable[Mapping[str, object]]]
 
@@ -59,6 +60,8 @@ def map_tiles(
     side = TILE_ROWS.of(left.rows)
     n_rows, n_columns = -(-left.sizes // side), -(-right.sizes // (4 * side))
     n_tiles = n_rows * n_columns
+    if not n_tiles.any():
+        return small_table(left.rows.sparkSession, columns, [])
     first, height, width = map(_by_cell, (np.cumsum(n_tiles) - n_tiles, n_rows, n_columns))
 
     def row(name: str) -> str:
@@ -92,11 +95,11 @@ def map_tiles(
 
     # Spark would size the tasks by their input, which says little about the arithmetic in them.
     n_tasks = max(
-        1,
         min(n_tiles.sum(), left.rows.sparkSession.sparkContext.defaultParallelism),
         (left.sizes @ n_columns + right.sizes @ n_rows) // _ROWS_PER_TASK,
         left.sizes.astype(float) @ right.sizes // _COMPARISONS_PER_TASK,
     )
+    # toDF gives fresh column identities, as both sides may come from one DataFrame.
     left_tiles, right_tiles = (
         df.toDF(*df.columns).repartitionById(int(n_tasks), "_tile").groupBy("_tile")
         for df in (left_rows, right_rows)
@@ -117,6 +120,8 @@ def map_all(
     A few left rows travel to the right side, which is then scanned without a shuffle. More are
     tiled.
     """
+    if not n_left:
+        return small_table(left.sparkSession, columns, [])
     if not is_few(left, n_left):
         return map_tiles(
             Placed.in_one_cell(left, n_left),
@@ -129,7 +134,7 @@ def map_all(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if few.num_rows and batch.num_rows:
+            if batch.num_rows:
                 for part in kernel(few, pa.Table.from_batches([batch])):
                     yield from _gather([part], schema).to_batches()
 

@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from soundloom.functions.numbers import finite
 from soundloom.functions.sql_text import double_literal

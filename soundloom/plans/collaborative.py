@@ -28,11 +28,10 @@ def recommend_from_listening(
     ``listener_factors`` and ``track_factors``. The ``report`` counts the recommendations that were
     listened to later, beside those of recommending everyone the most widely heard tracks.
     """
-    is_later = f"played_at >= timestamp_ntz'{cutoff}' AS is_later"
-    listens = materialize(
-        plays.where(F.col("ms_played") >= MIN_LISTEN_MS).selectExpr(*_PAIR, is_later).dropna().distinct()
-    )
-    heard, heard_later = (listens.where(part).drop("is_later") for part in ("NOT is_later", "is_later"))
+    listens = plays.where(F.col("ms_played") >= MIN_LISTEN_MS).dropna(subset=_PAIR)
+    is_later = F.expr(f"played_at >= timestamp_ntz'{cutoff}'")
+    heard = materialize(listens.where(~is_later).select(_PAIR).distinct())
+    heard_later = listens.where(is_later).select(_PAIR).distinct()
 
     # ALS needs ids that fit an int. The tracks' numbers are also their places in the charts.
     tracks = materialize(
@@ -43,8 +42,8 @@ def recommend_from_listening(
 
     with Output(plays.sparkSession, out_dir).commit() as version:
         users, items = _factorize(ratings, n_factors, seed)
-        tastes = version.write("listener_factors", users.join(listeners, "user").select("listener_id", "vector"))
-        sounds = version.write("track_factors", items.join(tracks, "item").select("track_id", "vector"))
+        tastes = version.write("listener_factors", users.join(listeners, "user").drop("user", "count"))
+        sounds = version.write("track_factors", items.join(tracks, "item").drop("item"))
         learned = version.write(
             "recommendations",
             highest_products(tastes, sounds, k, query_id="listener_id", item_id="track_id", exclude=heard),

@@ -1,6 +1,6 @@
 """Distributors' CSV deliveries, each of which has its own columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundloom.functions.text import clean_text
@@ -11,6 +11,19 @@ from soundloom.sources.outputs import Output
 from soundloom.workspace import materialize
 
 
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The UTF-8 files below a folder as ``(file_id, landed_at, csv_text)``, as the jobs here take them.
+
+    A file's id follows from its path and its time of writing, so a replaced file is a new delivery.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.selectExpr(
+        "xxhash64(path, modificationTime) AS file_id",
+        "timestampadd(MICROSECOND, unix_micros(modificationTime), timestamp_ntz'1970-01-01') AS landed_at",
+        "make_valid_utf8(string(content)) AS csv_text",
+    )
+
+
 def read_deliveries(files: DataFrame) -> DataFrame:
     """Every delivered record under the catalogue's columns, with its ``file_id`` and ``is_ragged``."""
     return read_records(files, "csv_text", CATALOG, ["file_id"]).drop("place")

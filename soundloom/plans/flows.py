@@ -132,10 +132,10 @@ def _model_stage(features: Version, out_dir: str, k: int, seed: int) -> Version:
         vectors = features.read("features").select("track_id", "vector")
         centres = fit_kmeans(vectors, "vector", k, seed).centres
         ClusterModel(Scaler.from_frame(features.read("scaler")), centres).save(version)
-        clusters = version.write(
-            "clusters", assign_clusters(vectors, "vector", centres).drop("runner_up")
-        )
-        version.write("silhouette", silhouette(clusters, "vector", "cluster", "track_id"))
+        # The tracks are labelled by the model as it was stored, which is what later runs will load.
+        labelled = assign_clusters(vectors, "vector", ClusterModel.load(version).centres)
+        clusters = version.write("clusters", labelled.drop("runner_up"))
+        version.write("silhouette", silhouette(clusters, "vector", "cluster", id_col="track_id"))
 
     output = Output(features.spark, f"{out_dir}/model")
     return output.build_once(fingerprint(features.tag, k, seed), build)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from soundloom.functions.matrices import row_chunks, to_matrix
 from soundloom.functions.numbers import deviation, finite
 from soundloom.functions.text import clean_text, genre_label
-from soundloom.functions.vectors import is_nonzero, vector_mean, vector_sum, with_unit_length
+from soundloom.functions.vectors import is_nonzero, vector_sum, with_unit_length
 from soundloom.operators.joins import lookup
 from soundloom.operators.prepare import finite_totals, means_of_totals
 from soundloom.operators.ranking import top_per_group

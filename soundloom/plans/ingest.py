@@ -39,9 +39,10 @@ def inspect_csv(spark: SparkSession, path: str) -> DataFrame:
     first_file = list_files(spark, path).where("length > 0").agg(F.min("path")).first()[0]
     if first_file is None:
         raise FileNotFoundError(f"There is no CSV content at {path}")
-    names = schema_report(read_csv(spark, first_file, infer=False)).drop("data_type")
+    header = read_csv(spark, escaped(first_file), infer=False)
+    names = schema_report(header).drop("data_type")
 
-    fields = [f"field_{i}" for i in range(len(names.collect()))]
+    fields = [f"field_{i}" for i in range(len(header.columns))]
     rows = read_csv(spark, path, schema=ddl(dict.fromkeys(fields, "string")), recursiveFileLookup=True)
     cells = F.posexplode(F.array(*fields))
     types = (
@@ -135,7 +136,7 @@ def load_flawless_files(spark: SparkSession, path: str, out_dir: str) -> DataFra
         if earlier:
             loaded_before = output.read_all("report", earlier).where("accepted")
             new_files = new_files.join(loaded_before, "file_name", "left_anti")
-        rows = lines.select("file_name", *CATALOG)
+        rows = scan_csv(spark, path, CATALOG, "DROPMALFORMED").select("file_name", *CATALOG)
         version.write("rows", lookup(rows, new_files, "file_name", "left_semi"))
 
     loaded = output.read_all("rows").groupBy("file_name").agg(F.count("*").alias("n_loaded"))

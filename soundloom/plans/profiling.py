@@ -10,10 +10,9 @@ from pyspark.sql import types as T
 from soundloom.functions.numbers import all_finite, finite
 from soundloom.functions.sql_text import quoted, string_literal
 from soundloom.functions.text import genre_label
-from soundloom.functions.vectors import is_nonzero, unpacked
+from soundloom.functions.vectors import is_finite_vector, is_nonzero, unpacked
 from soundloom.operators.ranking import average_ranks, first_rows
 from soundloom.operators.scaling import Scaler, correlation_matrix
-from soundloom.plans.sound import timbre_is_finite
 from soundloom.schema import FEATURE_RANGES, FEATURES, NUMERIC_COLUMNS, TIMBRE_SIZE
 from soundloom.sources.outputs import Output
 from soundloom.workspace import materialize
@@ -68,7 +67,7 @@ def validate_tracks(tracks: DataFrame, track_timbre: DataFrame, out_dir: str) ->
     """
     timbre_problem = (
         F.when(F.array_size("timbre") != TIMBRE_SIZE, "wrong_length")
-        .when(~timbre_is_finite(), "not_finite")
+        .when(~is_finite_vector("timbre"), "not_finite")
         .when(~is_nonzero("timbre"), "zero_vector")
     )
     timbres = track_timbre.dropna(subset="timbre").select(

@@ -1,7 +1,6 @@
 """Which tracks sound alike."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from soundloom.functions.text import clean_text, lead_artist
 from soundloom.functions.vectors import cosine_score

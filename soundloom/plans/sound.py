@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundloom.functions.numbers import all_finite
-from soundloom.functions.vectors import as_vector, is_nonzero, with_unit_length
+from soundloom.functions.vectors import as_vector, is_finite_vector, is_nonzero, with_unit_length
 from soundloom.operators.scaling import Scaler
 from soundloom.schema import FEATURES, TIMBRE_SIZE
 
@@ -31,17 +31,9 @@ def track_vectors(tracks: DataFrame, *keep: Column | str, scaler: Scaler | None
     return tracks.where(all_finite(*scaler.columns)).select("track_id", *keep, scaler.vector())
 
 
-def timbre_is_finite() -> Column:
-    """True if ``timbre`` has elements and none is null, NaN or infinite."""
-    # array_contains is null for an array with a null element and no match.
-    return F.expr("""
-        array_contains(timbre, float('nan')) IS FALSE
-        AND array_min(timbre) > float('-inf') AND array_max(timbre) < float('inf')""")
-
-
 def timbre_vectors(track_timbre: DataFrame) -> DataFrame:
     """``(track_id, vector)`` for the timbres of full length with only finite elements."""
-    valid = track_timbre.where((F.array_size("timbre") == TIMBRE_SIZE) & timbre_is_finite())
+    valid = track_timbre.where((F.array_size("timbre") == TIMBRE_SIZE) & is_finite_vector("timbre"))
     vector = as_vector(F.expr("cast(timbre AS array<double>)"), "vector", TIMBRE_SIZE)
     return valid.select("track_id", vector)
 

@@ -104,12 +104,13 @@ def _sound(random: Random) -> dict:
 
 def _track(random: Random, track_id: int | None) -> dict:
     names = [random.choice(["Ada", " ADA ", f"Act {random.randrange(70)}"]), f"Éa {random.randrange(40)}"]
+    odd_genres = [None, "", "all"]
     return {
         "track_id": track_id,
         "title": _mostly(random, random.choice(["Hit", "HIT ", f"Song {random.randrange(90)}"]), _ODD_TEXTS),
         "artists": _mostly(random, ";".join(names[: random.randint(1, 2)]), [None, "", " ; ", ";Cy;;cy"]),
         "album": _mostly(random, random.choice(["Box Set", f"Album {random.randrange(9)}"]), _ODD_TEXTS),
-        "genre": _mostly(random, random.choice(["Pop", " pop", f"G{random.randrange(30)}"]), [None, "", "all"]),
+        "genre": _mostly(random, random.choice(["Pop", " pop", f"G{random.randrange(30)}"]), odd_genres),
         "release_date": _mostly(random, date(random.randint(1995, 2012), 1, 2), [None, date(1901, 1, 1)]),
         "popularity": _mostly(random, random.randrange(20), [None, -1]),
         "duration_ms": _mostly(random, random.choice([180_000, 240_000, 300_000]), [None, 0, -1, 4_000_000]),
@@ -129,7 +130,8 @@ def _timbres(random: Random) -> list[dict]:
     crowd, chain = near(zero, 1), [near(zero, 1)]
     for _ in range(40):
         chain.append(near(chain[-1], 0.28))
-    vectors = [None, [], zero, zero, crowd[1:], [*crowd, 1.0], *[[bad, *crowd[1:]] for bad in (None, nan, inf)]]
+    vectors = [None, [], zero, zero, crowd[1:], [*crowd, 1.0]]
+    vectors += [[bad, *crowd[1:]] for bad in (None, nan, inf)]
     vectors += [crowd, crowd, [4 * x for x in crowd], *chain]
     vectors += [near(crowd, random.choice([0.05, 0.3])) for _ in range(100)]
     vectors += [near(zero, 1) for _ in range(150)]
@@ -193,9 +195,10 @@ def _entries(random: Random) -> list[dict]:
 
 def _play(random: Random, play_id: int) -> dict:
     played_at = _time(random)
+    listener_id = random.choice([1, random.randrange(25), random.randrange(25)])
     return {
         "play_id": play_id,
-        "listener_id": _mostly(random, random.choice([1, random.randrange(25), random.randrange(25)]), [None]),
+        "listener_id": _mostly(random, listener_id, [None]),
         "track_id": _track_id(random),
         "played_at": _mostly(random, played_at, [None]),
         "received_at": played_at + timedelta(hours=random.choice([0, 1, 24, 25])),

@@ -1,6 +1,8 @@
 """Comparing results, and brute-force versions of the vector work."""
 
+import importlib
 import math
+import pkgutil
 from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -9,8 +11,19 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
+import soundloom
+from soundloom import queries
 from soundloom.plans.sound_sql import TIMBRES, VECTORS
 
+# The DuckDB SQL of each query that has some, by the query's name.
+SQL = {
+    name.lower(): text
+    for module in pkgutil.walk_packages(soundloom.__path__, "soundloom.")
+    if module.name.endswith("_sql")
+    for name, text in vars(importlib.import_module(module.name)).items()
+    if name.isupper() and callable(getattr(queries, name.lower(), None))
+}
+
 
 def duck(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""

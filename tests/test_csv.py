@@ -45,7 +45,7 @@ def test_inspect_fits_types_to_all_files(spark, tmp_path):
     assert (report[0].first_value, report[7].first_value) in [("007", "1"), ("8", "NA")]
 
 
-def test_inspect_of_a_header_alone_and_of_a_missing_path(spark, tmp_path, capsys):
+def test_inspect_of_a_header_alone_and_of_a_missing_path(spark, tmp_path):
     path = write(tmp_path / "a.csv", "only")
     assert ingest.inspect_csv(spark, path).collect() == [(0, "only", "string", True, None)]
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
@@ -73,8 +73,8 @@ def test_load_accounts_for_every_line_and_runs_again_only_on_new_files(spark, tm
     first = ingest.load_catalog(spark, str(folder), out)
     assert first.read("catalog").select("track_id", "title").collect() == [(1, ' Z"')]
     assert sorted(row.line for row in first.read("quarantine").collect()) == sorted(bad)
-    reasons = ["repeated_track_id", "too_few_fields", "too_many_fields", "unreadable_value", "missing_track_id"]
-    assert dict(first.read("dropped").collect()) == dict.fromkeys(reasons, 1)
+    reasons = ["too_few_fields", "too_many_fields", "unreadable_value", "missing_track_id"]
+    assert dict(first.read("dropped").collect()) == dict.fromkeys([*reasons, "repeated_track_id"], 1)
 
     assert ingest.load_catalog(spark, str(folder), out) == first
     write(folder / "b.csv", CSV_HEADER, csv_line(2))

@@ -76,8 +76,8 @@ def roc_area(labels, predictions):
 @on_both
 def test_feature_quantiles_approx(run):
     result, data_dir, _ = run
-    sql = f"SELECT {GENRE} AS genre, feature, list(value ORDER BY value) AS xs FROM cells WHERE isfinite(value)"
-    exact = duck(data_dir, f"WITH {FEATURE_CELLS} {sql} GROUP BY 1, 2").to_pandas()
+    sql = f"SELECT {GENRE} AS genre, feature, list(value ORDER BY value) AS xs FROM cells"
+    exact = duck(data_dir, f"WITH {FEATURE_CELLS} {sql} WHERE isfinite(value) GROUP BY 1, 2").to_pandas()
     assert len(result) == len(exact)
     for row in exact.merge(result, how="left").itertuples():
         assert row.n_values == len(row.xs)
@@ -144,7 +144,8 @@ def test_cluster_stability(run):
     together = [labels[:, None] == labels for labels in fits]
     overlaps = [(a & b).sum(axis=1) / (a | b).sum(axis=1) for a, b in zip(together, np.roll(together, 1, 0))]
     assert np.allclose(result.stability, np.mean(overlaps, axis=0)) and result.stability.min() < 1
-    assert max(support.cost_around_means(points, labels) for labels in fits) < 1.2 * support.best_cost(points, 10)
+    costs = [support.cost_around_means(points, labels) for labels in fits]
+    assert max(costs) < 1.2 * support.best_cost(points, 10)
 
 
 @on_both
@@ -232,8 +233,9 @@ def test_genre_prediction(run, spark):
     assert accuracy > (nearest == test.genre).mean() and result.confidence.between(0, 1).all()
     assert output.latest().read("report").first().accuracy == pytest.approx(accuracy)
     model = PipelineModel.load(output.latest().path("model"))
-    again = model.transform(usable(read_table(spark, data_dir, "tracks"))).select("track_id", "predicted_genre")
-    assert set(zip(result.track_id, result.predicted_genre)) <= set(again.collect())
+    again = model.transform(usable(read_table(spark, data_dir, "tracks")))
+    predicted_again = again.select("track_id", "predicted_genre").collect()
+    assert set(zip(result.track_id, result.predicted_genre)) <= set(predicted_again)
 
 
 @on_sample
@@ -261,7 +263,7 @@ def test_skip_prediction(run, spark):
 @on_sample
 def test_listener_recommendations_learned(run):
     result, data_dir, output = run
-    sql = "SELECT DISTINCT listener_id, track_id, played_at >= '2024-02-15' FROM plays WHERE ms_played >= 30000"
+    sql = "SELECT listener_id, track_id, played_at >= '2024-02-15' FROM plays WHERE ms_played >= 30000"
     listens = list(zip(*duck(data_dir, sql).drop_null().to_pydict().values()))
     heard, later = ({row[:2] for row in listens if row[2] == part} for part in (False, True))
     audience = Counter(track for _, track in heard)

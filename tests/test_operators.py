@@ -28,10 +28,11 @@ def plan(df):
 
 
 def test_lookup_spreads_a_hot_key_over_tasks(tight):
-    facts = tight.range(3000).selectExpr("id AS fact", "CASE WHEN id > 9 THEN if(id < 2000, 0, id) END AS key")
+    facts = tight.range(3000).selectExpr("id AS fact", "if(id < 10, NULL, if(id < 2000, 0, id)) AS key")
     dimension = tight.range(2500).selectExpr("int(id) AS key", "id * 2 AS twice")
     joined = lookup(facts, dimension, "key", "left")
-    assert joined.selectExpr("count(*)", "count(twice)", "every(twice = key * 2)").first() == (3000, 2490, True)
+    summary = joined.selectExpr("count(*)", "count(twice)", "every(twice = key * 2)")
+    assert summary.first() == (3000, 2490, True)
     assert "hashpartitioning(key" in plan(joined) and "_salt" in plan(joined)
 
 
@@ -52,10 +53,11 @@ def test_ties_and_zero_vectors_in_recommendations(spark):
 
 
 @pytest.mark.parametrize("bad", [None, [1.0], [1.0, None], [1.0, float("nan")]])
-def test_a_bad_vector_is_an_error(spark, bad):
+@pytest.mark.parametrize("block_cols", [[], ["album"]])
+def test_a_bad_vector_is_an_error(spark, bad, block_cols):
     df = small_table(spark, {"id": "int", "vector": "array<double>"}, [(1, [1.0, 2.0]), (2, bad)])
     with pytest.raises(Exception, match="Vectors must"):
-        cosine_pairs(df, id_col="id").collect()
+        cosine_pairs(df.selectExpr("*", "id div 9 AS album"), id_col="id", block_cols=block_cols).collect()
 
 
 def test_a_threshold_join_of_two_inputs_is_exact(session):
@@ -90,7 +92,7 @@ def test_kmeans_does_not_depend_on_partitioning_and_scores_as_in_mllib(spark):
     for distance in ("squaredEuclidean", "cosine"):
         evaluator = ClusteringEvaluator(predictionCol="cluster", distanceMeasure=distance)
         expected = evaluator.evaluate(labelled.withColumn("features", array_to_vector(F.col("vector"))))
-        assert silhouette(labelled, "vector", "cluster", "id", distance).first()[0] == pytest.approx(expected)
+        assert silhouette(labelled, "vector", "cluster", distance).first()[0] == pytest.approx(expected)
 
 
 def test_kmeans_finds_rare_vectors_among_copies(tight):

@@ -81,7 +81,8 @@ def test_the_flow_from_csv_to_playlists_resumes_and_matches_brute_force(spark, t
     model = ClusterModel.load(Output(spark, f"{out}/model").latest())
     reloaded = model.assign(read_catalog(spark, str(path))).select("track_id", "cluster")
     assert sorted(reloaded.collect()) == list(enumerate(labels))
-    assert dict(Output(spark, f"{out}/features").latest().read("dropped").collect())["feature_not_finite"] == 1
+    dropped = Output(spark, f"{out}/features").latest().read("dropped")
+    assert dict(dropped.collect())["feature_not_finite"] == 1
 
     seeds = spark.sql("SELECT 7L AS playlist_id, explode(array(0L, 3L, 3L, 99L, NULL)) AS track_id")
     for _ in range(2):
@@ -99,3 +100,15 @@ def test_the_command_line_stores_a_named_query(spark, awkward_dir, tmp_path, cap
     assert "playlist_continuation" in capsys.readouterr().out
     cli.main(["query", "top_tracks_preview", awkward_dir, str(tmp_path)])
     assert Output(spark, f"{tmp_path}/top_tracks_preview/result").latest().read("rows").count() == 100
+
+
+def test_the_command_line_merges_each_landed_file_once(spark, tmp_path):
+    export, landed, out = tmp_path / "export.csv", tmp_path / "landed", str(tmp_path / "out")
+    export.write_text(f"{CSV_HEADER}\n{csv_line(1)}")
+    landed.mkdir()
+    (landed / "a.csv").write_bytes('\ufeffTITLE,track_id\r\n"Café ""B""",1\r\n'.encode())
+    cli.main(["load", str(export), out])
+    for _ in range(2):
+        cli.main(["merge", str(landed), out])
+    merged = Output(spark, f"{out}/merged").latest().read("catalog")
+    assert merged.select("title", "genre", "n_records").collect() == [('Café "B"', "Pop", 1)]

@@ -31,7 +31,8 @@ def test_names_with_dots_and_spaces_are_taken_literally(spark):
 
 def test_split_keeps_empty_pieces_and_null(spark):
     df = spark.sql("SELECT * FROM VALUES ('Ada;Bo'), ('Cy;;'), (NULL) t(artists)")
-    assert column(prepare.split_column(df, "artists", ";"), "artists") == [["Ada", "Bo"], ["Cy", "", ""], None]
+    pieces = column(prepare.split_column(df, "artists", ";"), "artists")
+    assert pieces == [["Ada", "Bo"], ["Cy", "", ""], None]
 
 
 def test_lower_casing_uses_the_full_unicode_mapping(spark):
@@ -67,7 +68,8 @@ def test_standardize_agrees_with_mllib(spark, with_mean, with_std):
 
 def test_cluster_profile_leaves_out_values_that_are_not_finite(spark):
     df = spark.createDataFrame([(0, 0.5), (0, 0.75), (0, nan), (1, None)], "cluster int, energy double")
-    assert sorted(prepare.cluster_profile(df, "cluster", ["energy"], 2).collect()) == [(0, 3, 0.63), (1, 1, None)]
+    profile = prepare.cluster_profile(df, "cluster", ["energy"], 2)
+    assert sorted(profile.collect()) == [(0, 3, 0.63), (1, 1, None)]
 
 
 def test_normalizing_again_and_again_keeps_the_plan_small(spark):

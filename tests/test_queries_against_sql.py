@@ -1,22 +1,11 @@
 """Every query whose result SQL can state, compared with DuckDB."""
 
-import importlib
-import pkgutil
 from functools import partial
 
 import pytest
 
-import soundloom
 from soundloom import queries
-from tests.support import assert_same_rows, duck, run_together
-
-SQL = {
-    name.lower(): text
-    for module in pkgutil.walk_packages(soundloom.__path__, "soundloom.")
-    if module.name.endswith("_sql")
-    for name, text in vars(importlib.import_module(module.name)).items()
-    if name.isupper() and callable(getattr(queries, name.lower(), None))
-}
+from tests.support import SQL, assert_same_rows, duck, run_together
 
 
 def compare(session, data_dir, name):

@@ -46,7 +46,8 @@ def resumed(spark, tmp_path_factory):
             result = query(spark.newSession(), str(folder / "data"), str(folder / "out"))
         return result.toArrow(), str(folder / "out")
 
-    return run_together({query: partial(run, query, tmp_path_factory.mktemp("run")) for query in STREAMED_TABLE})
+    jobs = {query: partial(run, query, tmp_path_factory.mktemp("run")) for query in STREAMED_TABLE}
+    return run_together(jobs)
 
 
 @pytest.mark.parametrize(
@@ -110,7 +111,8 @@ def test_a_stop_just_before_or_after_a_commit_counts_the_batch_once(spark, tmp_p
     out, touch = str(tmp_path / "out"), outputs.touch
 
     def run():
-        log.start(plays, lambda batch: {"total": batch.selectExpr("count(*) n")}, out, None).awaitTermination()
+        stream = log.start(plays, lambda batch: {"total": batch.selectExpr("count(*) AS n")}, out, None)
+        stream.awaitTermination()
 
     def stop_at_second_batch(session, path):
         if committed or "/00000001-" not in path:
