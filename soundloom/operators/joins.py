@@ -16,11 +16,14 @@ _MAX_SALTED_KEYS = 100_000
 # Sampled rows expected of a key that just fills a task.
 _SAMPLES_PER_TASK = 100
 
+# What a row takes in memory beyond its values.
+_ROW_BYTES = 16
+
 
 def size_in_bytes(df: DataFrame) -> int:
     """The measured size of the rows in memory, which file sizes and plan estimates do not bound."""
     sizes = " + ".join(_bytes(quoted(field.name), field.dataType) for field in df.schema)
-    return df.selectExpr(f"coalesce(sum(16L + {sizes}), 0)").first()[0]
+    return df.selectExpr(f"coalesce(sum({_ROW_BYTES}L + {sizes}), 0)").first()[0]
 
 
 def lookup(
@@ -28,24 +31,28 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one row, or only a few, for each key.
 
-    The dimension is measured and broadcast if it is small. Otherwise both sides are shuffled, and
-    each key with more facts than a task should take is salted over as many tasks as it needs.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Either side may be computed
-    twice, so materialize one that is expensive.
+    A side that measures small is broadcast: the dimension, or for an inner join also the facts.
+    Otherwise both are shuffled, and each key with more facts than a task should take is salted over
+    as many tasks as it needs. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Either side may be computed more than once, so materialize one that is expensive.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if size_in_bytes(dimension) <= BROADCAST_BYTES.of(facts):
+    keys, most_bytes = [on] if isinstance(on, str) else list(on), BROADCAST_BYTES.of(facts)
+    if size_in_bytes(dimension) <= most_bytes:
         return facts.join(F.broadcast(dimension), keys, how)
 
-    key_hash = F.xxhash64(*map(quoted, keys))
-    task_rows = TASK_ROWS.of(facts)
+    key_hash, task_rows = F.xxhash64(*map(quoted, keys)), TASK_ROWS.of(facts)
     rate = min(1.0, _SAMPLES_PER_TASK / task_rows)
-    hot_keys = materialize(
-        facts.sample(rate, seed=0)
-        .groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / (rate * task_rows)).alias("_salts"))
+    estimates = materialize(
+        facts.sample(rate, seed=0).groupBy(key_hash.alias("_key")).agg((F.count("*") / rate).alias("rows"))
+    )
+    may_be_small = estimates.selectExpr("nvl(sum(rows), 0)").first()[0] * _ROW_BYTES <= most_bytes
+    if how == "inner" and may_be_small and size_in_bytes(facts) <= most_bytes:
+        return F.broadcast(facts).join(dimension, keys)
+
+    hot_keys = (
+        estimates.selectExpr("_key", f"ceil(rows / {task_rows}) AS _salts")
         .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
+        .orderBy(F.desc("_salts"), "_key")
         .limit(_MAX_SALTED_KEYS)
     )
 
@@ -57,21 +64,15 @@ def lookup(
             .drop("_key", "_salts")
         )
 
+    # Equal keys must be of one type to hash alike.
+    as_in_facts = {key: F.col(quoted(key)).try_cast(facts.schema[key].dataType) for key in keys}
+    dimension = salted(dimension.withColumns(as_in_facts), "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     # The salt does not depend on the order of rows, so a retried task sends each row the same
     # way. The partition number in it spreads rows that are wholly identical.
     facts = salted(facts, "pmod(xxhash64(*, spark_partition_id()), coalesce(_salts, 1))")
-    dimension = salted(
-        dimension.withColumns({k: F.col(quoted(k)).try_cast(facts.schema[k].dataType) for k in keys}),
-        "explode(sequence(0L, coalesce(_salts, 1) - 1))",
-    )
     return facts.join(dimension.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """:func:`lookup` in a large ``table``, which is first cut down to the keys that ``rows`` use."""
-    return lookup(rows, materialize(split_by_keys(table, rows, key)[0]), key)
-
-
 def split_by_keys(df: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose key occurs in ``others``, and the rest. Few keys leave ``df`` unshuffled."""
     keys = materialize(others.select(quoted(key)).distinct())

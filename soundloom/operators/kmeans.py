@@ -6,7 +6,6 @@ depend on the partitioning, and then improve any number of models together on al
 """
 
 from collections.abc import Sequence
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -17,25 +16,14 @@ from pyspark.sql import functions as F
 
 from soundloom.functions.matrices import row_chunks, squared_distances, to_matrix
 from soundloom.functions.sql_text import quoted
-from soundloom.functions.vectors import vector_size, with_unit_length
-from soundloom.limits import TILE_ROWS
-from soundloom.operators.joins import lookup
-from soundloom.operators.lloyd import Fit, point_blocks, refine, starting_centres
-from soundloom.operators.ranking import top_per_group
-from soundloom.operators.sampling import row_fraction, sample_vectors
+from soundloom.functions.vectors import with_unit_length
+from soundloom.operators.lloyd import MIN_GAIN, TRIES, Fit, point_blocks, refine, starting_centres
+from soundloom.operators.sampling import sample_vectors
 from soundloom.operators.silhouette import mean_silhouettes
-from soundloom.workspace import materialize
 
 DISTANCES = ("euclidean", "cosine")
 
 _SAMPLE_PER_CENTRE = 100
-_TRIES = 3
-
-# A fit ends when another pass over all rows would lower its cost by less than this share.
-_MIN_GAIN = 1e-3
-
-# Bounds the centres that are sent to the tasks at once when many large groups are fitted.
-_GROUPS_PER_WAVE = 4096
 
 
 class Candidate(NamedTuple):
@@ -54,7 +42,7 @@ def fit_kmeans(df: DataFrame, col: str, k: int, seed: int = 42, distance: str =
     spherical = distance == "cosine"
     if spherical:
         df = with_unit_length(df, col)
-    return _fit(df, col, [(k, range(seed, seed + _TRIES))], spherical)[0]
+    return _fit(df, col, [(k, range(seed, seed + TRIES))], spherical)[0]
 
 
 def fit_independently(df: DataFrame, col: str, k: int, seeds: Sequence[int]) -> list[Fit]:
@@ -77,7 +65,7 @@ def choose_k(df: DataFrame, col: str, ks: Sequence[int], seed: int = 42) -> list
         raise ValueError("A silhouette needs at least two clusters")
     sample, weights = _sample(df, col, max(ks))
     starts = {
-        k: starting_centres(sample, weights, k, range(seed, seed + _TRIES))
+        k: starting_centres(sample, weights, k, range(seed, seed + TRIES))
         for k in sorted(ks)
         if k <= len(sample)
     }
@@ -85,7 +73,7 @@ def choose_k(df: DataFrame, col: str, ks: Sequence[int], seed: int = 42) -> list
     if not starts:
         return []
     with point_blocks(df, col) as points:
-        fits = refine(points, list(starts.values()), min_gain=_MIN_GAIN)
+        fits = refine(points, list(starts.values()), min_gain=MIN_GAIN)
         scores = mean_silhouettes(points, fits)
     best = list(starts)[scores.index(max(scores))]
     return [Candidate(k, fit, score, k == best) for k, fit, score in zip(starts, fits, scores)]
@@ -122,61 +110,6 @@ def assign_clusters(df: DataFrame, col: str, centres: np.ndarray) -> DataFrame:
     return df.select("*", F.inline(F.array(nearest(quoted(col)))))
 
 
-def fit_per_group(df: DataFrame, col: str, group_col: str, k: int, seed: int = 42) -> DataFrame:
-    """Fit a model of its own to each non-null group: ``(<group_col>, centres)``.
-
-    A small group is fitted in one task. A large one is started there from a bounded sample, and is
-    then improved on all its rows across the cluster, in passes shared with the other large groups.
-    """
-    group, most = quoted(group_col), TILE_ROWS.of(df)
-    large = materialize(df.groupBy(group).agg(F.count("*").alias("_size")).where(f"_size > {most}"))
-    drawn = (
-        lookup(df.withColumn("_draw", row_fraction(seed)), large, group_col, "left")
-        .where(f"{group} IS NOT NULL AND (_size IS NULL OR _draw * _size < {most})")
-        .groupBy(group, quoted(col))
-        .agg(F.count("*").alias("_times"))
-    )
-
-    def fit_sample(rows: pa.Table) -> pa.Table:
-        sample, first = np.unique(to_matrix(rows[col]), axis=0, return_inverse=True)
-        weights = np.bincount(first, rows["_times"].to_numpy())
-        centres = starting_centres(sample, weights, k, range(seed, seed + _TRIES))
-        return pa.table({group_col: rows[group_col][:1], "centres": [centres.tolist()]})
-
-    schema = f"{group} {dict(df.dtypes)[group_col]}, centres array<array<double>>"
-    models = materialize(drawn.groupBy(group).applyInArrow(fit_sample, schema))
-
-    # A sample of a group that is nearly all copies can miss its few other vectors.
-    short = lookup(models.where(F.size("centres") < k), large, group_col, "left_semi")
-    if not short.isEmpty():
-        distinct = lookup(df, short.select(group), group_col).select(group, quoted(col)).distinct()
-        extra = top_per_group(distinct, [group_col], [quoted(col)], k).withColumn("_times", F.lit(1))
-        models = materialize(drawn.union(extra).groupBy(group).applyInArrow(fit_sample, schema))
-
-    fitted = lookup(models, large, group_col, "left_anti")
-    started = lookup(models, large, group_col, "left_semi")
-    for wave in batched(started.toLocalIterator(), _GROUPS_PER_WAVE):
-        names = [row[0] for row in wave]
-        numbers = df.sparkSession.createDataFrame(
-            pa.table({group_col: names, "_model": range(len(names))})
-        )
-        with point_blocks(df.join(F.broadcast(numbers), group_col), col, "_model") as points:
-            fits = refine(points, [np.array(row[1]) for row in wave], min_gain=_MIN_GAIN)
-        refined = pa.table({group_col: names, "centres": [fit.centres.tolist() for fit in fits]})
-        fitted = fitted.union(materialize(df.sparkSession.createDataFrame(refined, schema)))
-    return fitted
-
-
-def assign_per_group(df: DataFrame, col: str, group_col: str, models: DataFrame) -> DataFrame:
-    """Add ``cluster`` and the squared ``distance`` under each row's :func:`fit_per_group` model."""
-    distance = " + ".join(
-        f"pow({quoted(col)}[{i}] - centre[{i}], 2)" for i in range(vector_size(df, col))
-    )
-    scored = f"transform(centres, (centre, i) -> struct({distance} AS distance, i AS cluster))"
-    nearest = F.expr(f"inline(array(array_min({scored})))")
-    return lookup(df, models, group_col).select("*", nearest).drop("centres")
-
-
 def _fit(
     df: DataFrame, col: str, plans: list[tuple[int, Sequence[int]]], spherical: bool = False
 ) -> list[Fit]:
@@ -186,7 +119,7 @@ def _fit(
         return [Fit(sample, weights, sample, weights, 0) for _ in plans]
     starts = [starting_centres(sample, weights, k, seeds, spherical) for k, seeds in plans]
     with point_blocks(df, col) as points:
-        return refine(points, starts, min_gain=_MIN_GAIN, spherical=spherical)
+        return refine(points, starts, min_gain=MIN_GAIN, spherical=spherical)
 
 
 def _sample(df: DataFrame, col: str, k: int) -> tuple[np.ndarray, np.ndarray]:

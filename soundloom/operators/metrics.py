@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundloom.operators.prepare import project
-from soundloom.sources.tables import small_table
+from soundloom.sources.summaries import small_table
 
 # Probabilities in one of this many steps count as tied for the ROC area, which spares a sort.
 _ROC_STEPS = 10_000

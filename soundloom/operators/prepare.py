@@ -6,27 +6,22 @@ they go in backticks, as usual.
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundloom.functions.numbers import finite
 from soundloom.functions.sql_text import quoted
 from soundloom.functions.vectors import as_vector
+from soundloom.sources.summaries import small_table
 
 INVALID_POLICIES = ("error", "skip", "keep")
 
 
 def schema_report(df: DataFrame) -> DataFrame:
     """The schema as a table: ``(position, name, data_type, nullable)``."""
-    fields = df.schema.fields
-    report = {
-        "position": pa.array(range(len(fields)), pa.int32()),
-        "name": pa.array([field.name for field in fields], pa.string()),
-        "data_type": pa.array([field.dataType.simpleString() for field in fields], pa.string()),
-        "nullable": pa.array([field.nullable for field in fields], pa.bool_()),
-    }
-    return df.sparkSession.createDataFrame(pa.table(report))
+    columns = {"position": "int", "name": "string", "data_type": "string", "nullable": "boolean"}
+    rows = [(i, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(df.schema)]
+    return small_table(df.sparkSession, columns, rows)
 
 
 def project(df: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from soundloom.functions.sql_text import arrow_schema, ddl
 from soundloom.limits import BROADCAST_VECTORS, TILE_ROWS
-from soundloom.sources.tables import small_table
+from soundloom.sources.summaries import small_table
 
 Kernel = Callable[..., Iterable[Mapping[str, object]]]
 
@@ -62,6 +62,8 @@ def map_tiles(
     n_tiles = n_rows * n_columns
     if not n_tiles.any():
         return small_table(left.rows.sparkSession, columns, [])
+    if n_tiles.sum() > np.iinfo(np.int32).max:
+        raise ValueError(f"There are too many tiles to number; raise {TILE_ROWS.key}")
     first, height, width = map(_by_cell, (np.cumsum(n_tiles) - n_tiles, n_rows, n_columns))
 
     def row(name: str) -> str:

@@ -15,7 +15,7 @@ from soundloom.operators.scaling import Scaler
 from soundloom.plans.playlists import playlist_seeds
 from soundloom.plans.sound import fit_scaler, track_vectors
 from soundloom.schema import FEATURES
-from soundloom.sources.tables import small_table
+from soundloom.sources.summaries import small_table
 from soundloom.workspace import materialize
 
 _SIZE = len(FEATURES)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from soundloom.functions.numbers import all_finite
 from soundloom.functions.text import clean_text, lead_artist
 from soundloom.functions.vectors import unpacked
-from soundloom.operators.joins import attach
+from soundloom.operators.joins import lookup
 from soundloom.operators.kmeans import assign_clusters, fit_kmeans
 from soundloom.operators.neighbours import most_similar
 from soundloom.operators.recommend import list_members, mean_vectors, similar_items
@@ -28,7 +28,7 @@ from soundloom.plans.ingest import DROPPED, load_catalog
 from soundloom.plans.sound import Z_COLUMNS, fit_scaler, track_vectors
 from soundloom.schema import FEATURES
 from soundloom.sources.outputs import Output, Version, fingerprint
-from soundloom.sources.tables import small_table
+from soundloom.sources.summaries import small_table
 from soundloom.workspace import materialize
 
 
@@ -69,7 +69,7 @@ def similar_tracks_from_csv(
         catalog = loaded.read("catalog")
         scaler = Scaler.fit(catalog.where(all_finite(*features)), features)
         lists = similar_items(track_vectors(catalog, scaler=scaler), seeds, "track_id", k=length)
-        titled = attach(materialize(lists), catalog.select("track_id", "title"), "track_id")
+        titled = lookup(materialize(lists), catalog.select("track_id", "title"), "track_id")
         version.write("lists", titled.select("seed_id", "rank", "track_id", "title", "score"))
 
     tag = fingerprint(loaded.tag, seeds, tuple(features), length)

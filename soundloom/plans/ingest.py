@@ -20,7 +20,7 @@ from soundloom.sources.csv_files import (
 )
 from soundloom.sources.filesystem import escaped
 from soundloom.sources.outputs import Output, Version, fingerprint
-from soundloom.sources.tables import small_table
+from soundloom.sources.summaries import small_table
 
 # For a first look at an export: dates and flags stay text, and features take half the space.
 RAW_COLUMNS = CATALOG | dict.fromkeys(FEATURES, "float")

@@ -3,11 +3,9 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from soundloom.functions.matrices import to_vectors
 from soundloom.functions.numbers import all_finite
 from soundloom.functions.periods import week_start
 from soundloom.functions.text import genre_label
@@ -20,6 +18,7 @@ from soundloom.operators.silhouette import silhouettes
 from soundloom.plans.sound import Z_COLUMNS, fit_scaler, track_vectors
 from soundloom.schema import FEATURES
 from soundloom.sources.outputs import Version
+from soundloom.sources.summaries import small_table
 from soundloom.workspace import materialize
 
 # Moods are set by hand and travel with every task as a model; far more means a wrong input.
@@ -47,9 +46,9 @@ class MoodModel:
         return cls._from_vectors(Scaler.from_frame(version.read("scaler")), version.read("moods"))
 
     def save(self, version: Version) -> None:
-        moods = pa.table({"mood_id": pa.array(self.ids, pa.int64()), "vector": to_vectors(self.centres)})
+        columns = {"mood_id": "bigint", "vector": "array<double>"}
+        version.write("moods", small_table(version.spark, columns, zip(self.ids, self.centres)))
         version.write("scaler", self.scaler.to_frame(version.spark))
-        version.write("moods", version.spark.createDataFrame(moods))
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add ``vector``, the nearest ``mood_id``, the ``distance`` to it and ``second_mood_id``.
@@ -163,14 +162,12 @@ def refine_moods(tracks: DataFrame, moods: DataFrame) -> DataFrame:
     """Run k-means from the moods, to see where the catalogue would move each of them."""
     model = MoodModel.fit(tracks, moods)
     fit = fit_from(track_vectors(tracks, scaler=model.scaler), "vector", model.centres)
-    centres = {
-        "mood_id": pa.array(model.ids, pa.int64()),
-        "n_tracks": fit.sizes.astype(np.int64),
-        "cost": fit.costs,
-        "n_rounds": np.full(len(model.ids), fit.iterations, dtype=np.int32),
-        **dict(zip(Z_COLUMNS, fit.centres.T)),
-    }
-    return tracks.sparkSession.createDataFrame(pa.table(centres))
+    columns = {"mood_id": "bigint", "n_tracks": "bigint", "cost": "double", "n_rounds": "int"}
+    rows = [
+        (mood_id, int(size), cost, fit.iterations, *centre)
+        for mood_id, size, cost, centre in zip(model.ids, fit.sizes, fit.costs, fit.centres)
+    ]
+    return small_table(tracks.sparkSession, columns | dict.fromkeys(Z_COLUMNS, "double"), rows)
 
 
 def mood_audience(plays: DataFrame, tracks: DataFrame, moods: DataFrame) -> DataFrame:

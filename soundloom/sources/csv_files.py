@@ -12,10 +12,12 @@ from soundloom.sources.filesystem import depth
 MODES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")
 
 # RFC 4180 doubles its quotes, whereas Spark escapes them with a backslash. A fixed line separator
-# stops the parser from rewriting line breaks inside values.
+# stops the parser from rewriting line breaks inside values. Unless it is told what escapes the
+# escape character, it takes NUL for that and drops it from values.
 _STANDARD_CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,

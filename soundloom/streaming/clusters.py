@@ -1,6 +1,8 @@
 """Applying the mood clusters to the change feed, and letting them follow it."""
 
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +17,50 @@ from soundloom.plans.moods import MoodModel
 from soundloom.plans.sound import Z_COLUMNS, usable
 from soundloom.plans.updates import upserts
 from soundloom.sources.outputs import Output
-from soundloom.sources.tables import small_table
+from soundloom.sources.summaries import small_table
 from soundloom.streaming.sinks import BatchLog, start
 
 _TAGS = "update_id bigint, track_id bigint, mood_id bigint, distance double"
-_CENTRES = {"week": "date", "mood_id": "bigint", "weight": "bigint"} | dict.fromkeys(Z_COLUMNS, "double")
+_CENTRES = {
+    "week": "date",
+    "total_weight": "bigint",
+    "mood_id": "bigint",
+    "weight": "bigint",
+    **dict.fromkeys(Z_COLUMNS, "double"),
+}
+
+
+class _Centres(NamedTuple):
+    """The centres after a week, or at the start, with the number of vectors that each averages."""
+
+    week: date | None
+    weights: np.ndarray
+    points: np.ndarray
+
+    @classmethod
+    def before(cls, stored: DataFrame, week: date) -> "_Centres":
+        earlier = _last_week(stored.where(F.isnull("week") | (F.col("week") < week)))
+        rows = earlier.orderBy("mood_id").select("week", "weight", F.array(*Z_COLUMNS)).collect()
+        weeks, weights, points = zip(*rows)
+        return cls(weeks[0], np.array(weights), np.array(points))
+
+    def after(self, week: date, vectors: DataFrame) -> "_Centres":
+        sums, weights = self.points * self.weights[:, None], self.weights.copy()
+        given = (
+            assign_clusters(vectors, "vector", self.points)
+            .groupBy("cluster")
+            .agg(F.count("*"), vector_sum("vector", len(Z_COLUMNS)))
+        )
+        for cluster, n_vectors, total in given.collect():
+            weights[cluster] += n_vectors
+            sums[cluster] += total
+        return _Centres(week, weights, sums / weights[:, None])
+
+    def rows(self, mood_ids: Sequence[int]) -> list[tuple]:
+        return [
+            (self.week, int(self.weights.sum()), mood_id, int(weight), *point)
+            for mood_id, weight, point in zip(mood_ids, self.weights, self.points)
+        ]
 
 
 def _newest_revisions(centres: DataFrame) -> DataFrame:
@@ -59,26 +100,16 @@ def start_cluster_centres(
 
     def tables_of(batch: DataFrame) -> dict[str, DataFrame]:
         spark = batch.sparkSession
-        since = batch.agg(F.min("week")).first()[0] or date.max
-        weights, centres, vectors = np.ones(len(model.ids)), model.centres, batch
-        history = []
-        if _LOG.is_empty(spark, out_dir):
-            history.append((None, weights, centres))
-        else:
-            weekly = _LOG.read(spark, out_dir, "centres")
-            before = _last_week(weekly.where(F.isnull("week") | (F.col("week") < since)))
-            state = np.array(before.orderBy("mood_id").select("weight", *Z_COLUMNS).collect())
-            weights, centres = state[:, 0], state[:, 1:]
+        state, vectors = _Centres(None, np.ones(len(model.ids)), model.centres), batch
+        if not _LOG.is_empty(spark, out_dir):
+            since = batch.agg(F.min("week")).first()[0] or date.max
+            state = _Centres.before(_LOG.read(spark, out_dir, "centres"), since)
             vectors = _LOG.read(spark, out_dir, "vectors").where(F.col("week") >= since).union(batch)
+        rows = state.rows(model.ids)
         for (week,) in sorted(vectors.select("week").distinct().collect()):
-            weights, centres = _absorb(vectors.where(F.col("week") == week), weights, centres)
-            history.append((week, weights, centres))
-        rows = [
-            (week, mood_id, int(weight), *centre, int(all_weights.sum()))
-            for week, all_weights, all_centres in history
-            for mood_id, weight, centre in zip(model.ids, all_weights, all_centres)
-        ]
-        return {"vectors": batch, "centres": small_table(spark, _CENTRES | {"total_weight": "bigint"}, rows)}
+            state = state.after(week, vectors.where(F.col("week") == week))
+            rows += state.rows(model.ids)
+        return {"vectors": batch, "centres": small_table(spark, _CENTRES, rows)}
 
     return _LOG.start(arrivals.select("week", model.scaler.vector()), tables_of, out_dir, interval)
 
@@ -101,18 +132,3 @@ def _fixed_model(tracks: DataFrame, moods: DataFrame, out_dir: str) -> MoodModel
 
 def _last_week(centres: DataFrame) -> DataFrame:
     return top_per_group(centres, ["mood_id"], [F.desc("week")], 1)
-
-
-def _absorb(
-    vectors: DataFrame, weights: np.ndarray, centres: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    sums, weights = centres * weights[:, None], weights.copy()
-    given = (
-        assign_clusters(vectors, "vector", centres)
-        .groupBy("cluster")
-        .agg(F.count("*"), vector_sum("vector", centres.shape[1]))
-    )
-    for cluster, n_vectors, total in given.dropna().collect():
-        weights[cluster] += n_vectors
-        sums[cluster] += total
-    return weights, sums / weights[:, None]

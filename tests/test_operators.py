@@ -7,14 +7,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from soundloom import queries
+from soundloom.limits import BROADCAST_BYTES
 from soundloom.operators.components import connected_components
+from soundloom.operators.grouped_kmeans import fit_per_group
 from soundloom.operators.joins import lookup
-from soundloom.operators.kmeans import assign_clusters, choose_k, fit_kmeans, fit_per_group
+from soundloom.operators.kmeans import assign_clusters, choose_k, fit_kmeans
 from soundloom.operators.pairs import cosine_pairs
 from soundloom.operators.products import highest_products
 from soundloom.operators.recommend import build_playlists, similar_items
 from soundloom.operators.silhouette import silhouette
-from soundloom.sources.tables import small_table
+from soundloom.sources.summaries import small_table
 from tests.support import scores
 
 
@@ -36,6 +38,14 @@ def test_lookup_spreads_a_hot_key_over_tasks(tight):
     assert "hashpartitioning(key" in plan(joined) and "_salt" in plan(joined)
 
 
+def test_lookup_sends_a_few_facts_to_a_large_dimension(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.key, 1000)
+    joined = lookup(session.range(5), session.range(3, 100_000).selectExpr("id", "-id AS negated"), "id")
+    assert sorted(joined.collect()) == [(3, -3), (4, -4)]
+    assert "hashpartitioning" not in plan(joined)
+
+
 def test_components_of_a_long_shuffled_chain(session):
     nodes = np.random.default_rng(0).permutation(130).tolist()
     edges = [*zip(nodes, nodes[1:]), (500, 501), (501, 500), (700, 700)]
