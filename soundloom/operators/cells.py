@@ -6,6 +6,7 @@ skip every cell whose plane is farther away than that. This holds for any choice
 affect the speed and never an exact result.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,13 +42,14 @@ class Cells:
     centres: np.ndarray
 
     @classmethod
-    def fit(cls, items: DataFrame, n_items: int) -> "Cells":
+    def fit(cls, items: DataFrame, n_items: int, coarseness: int = 1) -> "Cells":
         """Choose centres that give cells of roughly equal size.
 
         Their number grows with the square root of the items, which balances the cost of choosing
-        cells against that of searching them.
+        cells against that of searching them. It is divided by ``coarseness`` for work that visits
+        many cells, as each visit shuffles a row.
         """
-        wanted = int(min(n_items / CELL_ROWS.of(items), 2 * n_items**0.5, _MAX_CELLS))
+        wanted = math.ceil(min(n_items / CELL_ROWS.of(items), 2 * n_items**0.5, _MAX_CELLS) / coarseness)
         size = min(_SAMPLE_PER_CELL * wanted, _MAX_SAMPLE)
         sample = unit_rows(sample_vectors(items.select("id", "vector"), "vector", n_items, size)[0])
         centres = sample[sample.any(axis=1)][:wanted]

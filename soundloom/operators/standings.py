@@ -33,7 +33,7 @@ def count_ahead(
     columns = {"id": dict(queries.dtypes)["id"], "n_ahead": "bigint"}
 
     if worth_indexing(items, n_queries, n_items):
-        cells = Cells.fit(items, n_items)
+        cells = Cells.fit(items, n_items, coarseness=4)
         placed = cells.place(items)
         routed = materialize(_route(queries, cells, placed))
         probes = routed.withColumn("cell", F.explode("undecided")).drop("undecided", "n_ahead")
@@ -73,7 +73,9 @@ def _count_tile(queries: pa.Table, items: pa.Table) -> Iterator[dict]:
     counts = np.zeros(queries.num_rows, dtype=np.int64)
     for rows in row_chunks(queries.num_rows, items.num_rows):
         scores = query_units[rows] @ item_units.T
-        higher = scores >= target_scores[rows] + SCORE_STEP / 2
-        at_least = scores >= target_scores[rows] - SCORE_STEP / 2
-        counts[rows] = np.count_nonzero(higher | (at_least & (ids < targets[rows, None])), axis=1)
+        ahead = scores >= target_scores[rows] + SCORE_STEP / 2
+        tied = (scores >= target_scores[rows] - SCORE_STEP / 2) ^ ahead
+        with_ties = np.flatnonzero(tied.any(axis=1))
+        ahead[with_ties] |= tied[with_ties] & (ids < targets[rows][with_ties, None])
+        counts[rows] = np.bitwise_count(np.packbits(ahead, axis=1)).sum(axis=1)
     yield {"id": queries["id"], "n_ahead": counts}

@@ -136,6 +136,7 @@ def read_standard_csv(spark: SparkSession, path: str, schema: StructType | str)
 
 def _relative_name(spark: SparkSession, root: str, file_path: str = "_metadata.file_path") -> Column:
     """A file's path below ``root``. A subfolder of ``part-`` files counts as one file."""
-    below_root = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{0,{depth(spark, root)}}}/(.+?)(?:/part-\d[^/]*)?$"
-    encoded = F.regexp_extract(file_path, below_root, 1)
+    up_to_root = rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{0,{depth(spark, root)}}}/"
+    below_root = r"([^/]++(?:/(?!part-\d[^/]*+$)[^/]++)*+)"
+    encoded = F.regexp_extract(file_path, up_to_root + below_root, 1)
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
