@@ -9,7 +9,8 @@ def _java_class(spark: SparkSession, name: str):
     return getattr(spark.sparkContext._jvm, name)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as that file system takes it."""
     location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
@@ -21,13 +22,13 @@ def escaped(path: str) -> str:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it exists."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     filesystem.create(location, False).close()
 
 
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The names of the folders directly below ``parent`` that hold the named file."""
-    filesystem, pattern = _locate(spark, f"{escaped(parent)}/*/{file_name}")
+    filesystem, pattern = locate(spark, f"{escaped(parent)}/*/{file_name}")
     found = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(
         filesystem.globStatus(pattern)
     )
@@ -38,5 +39,5 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
 
 def depth(spark: SparkSession, path: str) -> int:
     """The number of names in the absolute form of a path."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.makeQualified(location).depth()

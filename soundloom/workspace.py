@@ -2,11 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from soundloom.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Makes Spark delete a query's shuffle files when it ends, and not at some later garbage collection.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -33,3 +42,34 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and continue from a reliable checkpoint of it."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and continue from a Parquet table of it in the shared folder.
+
+    This suits large intermediate results better than a checkpoint: the table is smaller, is read
+    by column, and the shuffle files that led to it are freed at once.
+    """
+    return _written(df, new_folder(df.sparkSession, "table"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """A ``store`` whose tables last only for the block, in a folder of the block's own."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda df: _written(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files, location = filesystem.locate(spark, folder)
+        files.delete(location, True)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    spark = df.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(filesystem.escaped(path))
