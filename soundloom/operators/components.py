@@ -1,29 +1,25 @@
 """Connected components of an undirected graph."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundloom.limits import TASK_ROWS
 from soundloom.operators.joins import lookup
-from soundloom.workspace import materialize
+from soundloom.workspace import Store, materialize, scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for a table of two node columns, where ``root`` is a component's least node.
 
-    Roots themselves have no row. A graph small enough for one task is solved there. A larger one
-    alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which need only about logarithmically many passes even for long
-    chains, and which never gather a node's neighbours.
+    Roots themselves have no row. This alternates the large-star and small-star steps of Kiveris et
+    al., "Connected Components in MapReduce and Beyond" (2014), which need only about logarithmically
+    many passes even for long chains, and which never gather a node's neighbours.
     """
-    edges = materialize(_downward(edges))
-    if edges.count() <= TASK_ROWS.of(edges):
-        return materialize(edges.groupBy(F.lit("all")).applyInArrow(_solve, edges.schema))
-    while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges
+    with scratch(edges.sparkSession) as keep:
+        edges = keep(_downward(edges))
+        while not _is_forest_of_stars(edges):
+            edges = keep(_small_star(keep(_large_star(edges, keep)), keep))
+        return materialize(edges)
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -39,15 +35,6 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return labels
 
 
-def _solve(edges: pa.Table) -> pa.Table:
-    ends = np.concatenate([edges["node"].to_numpy(), edges["root"].to_numpy()])
-    nodes, indexes = np.unique(ends, return_inverse=True)
-    own = np.arange(len(nodes))
-    labels = merge_labels(own, *np.split(indexes, 2))
-    moved = labels != own
-    return pa.table({"node": nodes[moved], "root": nodes[labels[moved]]}, schema=edges.schema)
-
-
 def _downward(edges: DataFrame) -> DataFrame:
     """Distinct edges that lead from a ``node`` to a lower ``root``."""
     ordered = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
@@ -55,18 +42,18 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, keep: Store) -> DataFrame:
     """Attach each node's higher neighbours to the lowest node around it."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
+    lowest = keep(_lowest_neighbours(edges)).withColumnRenamed("node", "root")
     return _downward(lookup(edges, lowest, "root", "left").selectExpr("node", "nvl(lowest, root)"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, keep: Store) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
-    lowest = _lowest_neighbours(edges)
+    lowest = keep(_lowest_neighbours(edges))
     return _downward(lookup(edges, lowest, "node").select("root", "lowest").union(lowest))
 
 
