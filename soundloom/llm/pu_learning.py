@@ -12,22 +12,23 @@ import numpy as np
 
 
 class Examples(NamedTuple):
-    """A sparse matrix of zeros and ones: example ``rows[i]`` has feature ``columns[i]``."""
+    """A sparse matrix: example ``rows[i]`` has ``values[i]`` of feature ``columns[i]``."""
 
     count: int
     rows: np.ndarray
     columns: np.ndarray
+    values: np.ndarray
 
     def probabilities(self, weights: np.ndarray) -> np.ndarray:
         """The score of each example. The last weight is the bias."""
-        margins = np.bincount(self.rows, weights[self.columns], self.count) + weights[-1]
+        margins = np.bincount(self.rows, weights[self.columns] * self.values, self.count) + weights[-1]
         return 0.5 + 0.5 * np.tanh(margins / 2)
 
     def loss_as_negatives(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean sigmoid loss if all examples were negative, and its gradient."""
         scores = self.probabilities(weights)
         slopes = scores * (1 - scores) / self.count
-        gradient = np.bincount(self.columns, slopes[self.rows], len(weights) - 1)
+        gradient = np.bincount(self.columns, slopes[self.rows] * self.values, len(weights) - 1)
         return scores.mean(), np.append(gradient, slopes.sum())
 
 
@@ -44,9 +45,9 @@ def non_negative_risk(
 
 
 def fit_weights(
-    positives: Examples, unlabelled: Examples, prior: float, start: np.ndarray, penalty: float, steps: int = 600
+    positives: Examples, unlabelled: Examples, prior: float, start: np.ndarray, penalty: float, steps: int = 400
 ) -> np.ndarray:
-    """Minimise the risk and ``penalty`` times the sum of the weights by Adam, from ``start``.
+    """Minimise by Adam the risk plus ``penalty`` times the weights' squared distance from ``start``.
 
     Weights stay at or above zero, so a feature is only ever evidence for the class and padding a
     text cannot lower its score. The bias stays below zero, so a text without evidence is negative.
@@ -55,9 +56,9 @@ def fit_weights(
     best, lowest = weights, np.inf
     for step in range(1, steps + 1):
         risk, gradient = non_negative_risk(positives, unlabelled, prior, weights)
-        if (cost := risk + penalty * weights[:-1].sum()) < lowest:
+        if (cost := risk + penalty * np.square(weights - start).sum()) < lowest:
             best, lowest = weights, cost
-        gradient[:-1] += penalty
+        gradient += 2 * penalty * (weights - start)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         weights = weights - 0.1 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-12)
         weights = np.append(weights[:-1].clip(min=0), min(weights[-1], -1.0))

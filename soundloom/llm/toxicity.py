@@ -7,23 +7,28 @@ from functools import cached_property, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundloom.llm.arrays import mix, run_starts
-from soundloom.llm.batches import Columns, lists_by_row, per_text, rows_from_texts, slices, text_bytes
+from soundloom.llm.batches import Columns, entries, lists_by_row, per_text, rows_from_texts, slices, text_bytes
 from soundloom.llm.documents import with_fields
 from soundloom.llm.pu_learning import Examples, fit_weights
 from soundloom.llm.words import FOLDED, Words
 from soundloom.workspace import scratch
 
 # A word's first bytes stand for its stem, so that inflected forms share their evidence in any language.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 8)
 
 # Features that each confirmed document puts forward for the model.
-_NOMINEES = 6
+_NOMINEES = 8
+
+# The risk is not convex and is flat once its negative part is cut off, so the start matters. A feature
+# starts with a weight that decides a text by itself only if its surprise is far beyond what chance
+# gives the luckiest of all candidates. The penalty is in units of the risk of one confirmed text.
+_START_WEIGHT, _START_BIAS, _HALF_SURPRISE = 6.0, -4.0, 15.0
+_PENALTY = 0.003
 
 
 @dataclass
@@ -37,13 +42,14 @@ class Vocabulary:
         return pd.Index(self.features)
 
     def examples(self, texts: pa.Array) -> Examples:
-        """Which of the features each text has."""
+        """The features that each text has, valued by the logarithm of how often."""
         rows, features = _features(texts)
         columns = self._index.get_indexer(features)
         known = np.flatnonzero(columns >= 0)
         cells = np.sort(rows[known] << 32 | columns[known])
-        cells = cells[run_starts(cells)]
-        return Examples(len(texts), cells >> 32, cells & 0xFFFFFFFF)
+        firsts = run_starts(cells)
+        values = 1 + np.log(np.diff(firsts, append=len(cells)))
+        return Examples(len(texts), cells[firsts] >> 32, cells[firsts] & 0xFFFFFFFF, values)
 
 
 @dataclass
@@ -101,15 +107,15 @@ def fit_toxicity(
         shared = broadcast(candidates)
         surprise = _surprise(in_confirmed / n_confirmed, _document_counts(corpus, shared) / n_corpus, n_confirmed)
         nominees = rows_from_texts(confirmed, partial(_nominate, shared, broadcast(surprise)), {"column": "bigint"})
-        vocabulary = Vocabulary(candidates.features[np.sort(nominees.distinct().toArrow()["column"].to_numpy())])
+        chosen = np.sort(nominees.distinct().toArrow()["column"].to_numpy())
+        vocabulary = Vocabulary(candidates.features[chosen])
 
         shared = broadcast(vocabulary)
         positives = _collected(confirmed, shared, max_confirmed)
         unlabelled = _collected(_sample(corpus, n_corpus, max_unlabelled), shared, max_unlabelled)
-    start = np.append(np.ones(len(vocabulary.features)), -4.0)
-    # A weight that decides a text by itself must explain more than one confirmed text to pay its way.
-    penalty = 0.1 * prior / n_confirmed
-    return ToxicityModel(vocabulary, fit_weights(positives, unlabelled, prior, start, penalty))
+    start = np.append(_START_WEIGHT * surprise[chosen] / (surprise[chosen] + _HALF_SURPRISE), _START_BIAS)
+    weights = fit_weights(positives, unlabelled, prior, start, _PENALTY * prior / n_confirmed)
+    return ToxicityModel(vocabulary, weights)
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -168,7 +174,7 @@ def _surprise(among_confirmed: np.ndarray, in_corpus: np.ndarray, n_confirmed: i
 
 
 def _nominate(vocabulary: Broadcast, surprise: Broadcast, batch: pa.RecordBatch) -> Columns:
-    _, rows, columns = vocabulary.value.examples(batch["text"])
+    _, rows, columns, _ = vocabulary.value.examples(batch["text"])
     telling = np.flatnonzero(surprise.value[columns])
     rows, columns = rows[telling], columns[telling]
     columns = columns[np.lexsort((-surprise.value[columns], rows))]
@@ -177,9 +183,9 @@ def _nominate(vocabulary: Broadcast, surprise: Broadcast, batch: pa.RecordBatch)
 
 def _collected(texts: DataFrame, vocabulary: Broadcast, limit: int) -> Examples:
     def listed(batch: pa.RecordBatch) -> Columns:
-        count, rows, columns = vocabulary.value.examples(batch["text"])
-        return {"columns": lists_by_row(rows, count, columns.astype(np.int32))}
+        count, rows, columns, values = vocabulary.value.examples(batch["text"])
+        return {"features": lists_by_row(rows, count, {"column": columns, "value": values})}
 
-    found = rows_from_texts(texts, listed, {"columns": "array<int>"})
-    lists = found.orderBy(F.rand(0)).limit(limit).toArrow()["columns"].combine_chunks()
-    return Examples(len(lists), pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy())
+    found = rows_from_texts(texts, listed, {"features": "array<struct<column: bigint, value: double>>"})
+    lists = found.orderBy(F.rand(0)).limit(limit).toArrow()["features"].combine_chunks()
+    return Examples(len(lists), *entries(lists, "column", "value"))

@@ -15,7 +15,7 @@ def text_of(i):
 
 def test_the_risk_is_unbiased_and_cut_off_at_zero():
     def examples(count, with_feature):
-        return Examples(count, np.arange(with_feature), np.zeros(with_feature, int))
+        return Examples(count, np.arange(with_feature), np.zeros(with_feature, int), np.ones(with_feature))
 
     weights, positives, unlabelled = np.array([3.0, -2.0]), examples(10, 10), examples(100, 20)
     on_toxic, on_clean = 1 / (1 + np.exp([-1.0, 2.0]))
