@@ -65,11 +65,19 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    spark = df.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    with _shuffle_cleanup(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(filesystem.escaped(path))
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    # Only whoever turned the setting on turns it off, so threads that share a session cannot leave it on.
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:
-        df.write.parquet(path)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(filesystem.escaped(path))
+        spark.conf.set(_SHUFFLE_CLEANUP, False)
