@@ -10,8 +10,8 @@ from soundloom.functions.sql_text import quoted
 from soundloom.limits import BROADCAST_BYTES, TASK_ROWS, TILE_ROWS
 from soundloom.workspace import materialize
 
-# Bounds the broadcast list of salted keys. Any further keys are joined without salt.
-_MAX_SALTED_KEYS = 100_000
+# Bounds the broadcast list of hot keys. If it is full, all other keys are salted like its last.
+_LISTED_KEYS = 100_000
 
 # Sampled rows expected of a key that just fills a task.
 _SAMPLES_PER_TASK = 100
@@ -27,17 +27,18 @@ def size_in_bytes(df: DataFrame) -> int:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner", size: int | None = None
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one row, or only a few, for each key.
 
     A side that measures small is broadcast: the dimension, or for an inner join also the facts.
     Otherwise both are shuffled, and each key with more facts than a task should take is salted over
     as many tasks as it needs. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-    Either side may be computed more than once, so materialize one that is expensive.
+    Either side may be computed more than once, so materialize one that is expensive. A caller that
+    has measured the dimension, or a table that contains it, can pass that ``size``.
     """
     keys, most_bytes = [on] if isinstance(on, str) else list(on), BROADCAST_BYTES.of(facts)
-    if size_in_bytes(dimension) <= most_bytes:
+    if (size_in_bytes(dimension) if size is None else size) <= most_bytes:
         return facts.join(F.broadcast(dimension), keys, how)
 
     key_hash, task_rows = F.xxhash64(*map(quoted, keys)), TASK_ROWS.of(facts)
@@ -45,16 +46,19 @@ def lookup(
     estimates = materialize(
         facts.sample(rate, seed=0).groupBy(key_hash.alias("_key")).agg((F.count("*") / rate).alias("rows"))
     )
-    may_be_small = estimates.selectExpr("nvl(sum(rows), 0)").first()[0] * _ROW_BYTES <= most_bytes
-    if how == "inner" and may_be_small and size_in_bytes(facts) <= most_bytes:
+    n_facts, n_hot = estimates.selectExpr("nvl(sum(rows), 0)", f"count_if(rows > {task_rows})").first()
+    if how == "inner" and n_facts * _ROW_BYTES <= most_bytes and size_in_bytes(facts) <= most_bytes:
         return F.broadcast(facts).join(dimension, keys)
+    if not n_hot:
+        return facts.join(dimension.hint("merge"), keys, how)
 
-    hot_keys = (
+    hot_keys = materialize(
         estimates.selectExpr("_key", f"ceil(rows / {task_rows}) AS _salts")
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_key")
-        .limit(_MAX_SALTED_KEYS)
+        .limit(_LISTED_KEYS)
     )
+    unlisted = hot_keys.agg(F.min("_salts")).first()[0] if n_hot > _LISTED_KEYS else 1
 
     def salted(df: DataFrame, salt: str) -> DataFrame:
         return (
@@ -66,10 +70,10 @@ def lookup(
 
     # Equal keys must be of one type to hash alike.
     as_in_facts = {key: F.col(quoted(key)).try_cast(facts.schema[key].dataType) for key in keys}
-    dimension = salted(dimension.withColumns(as_in_facts), "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    dimension = salted(dimension.withColumns(as_in_facts), f"explode(sequence(0L, nvl(_salts, {unlisted}) - 1))")
     # The salt does not depend on the order of rows, so a retried task sends each row the same
     # way. The partition number in it spreads rows that are wholly identical.
-    facts = salted(facts, "pmod(xxhash64(*, spark_partition_id()), coalesce(_salts, 1))")
+    facts = salted(facts, f"pmod(xxhash64(*, spark_partition_id()), nvl(_salts, {unlisted}))")
     return facts.join(dimension.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
