@@ -1,90 +1,88 @@
-"""A k-means model for each group of a table, however many or large the groups are."""
+"""A k-means model for each group of a table, however many or large the groups are.
 
-from collections.abc import Sequence
-from itertools import batched
+The models are a table too. Each step joins the rows to their group's centres and aggregates, so no
+group is ever gathered and no model reaches the driver.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from soundloom.functions.matrices import to_matrix
-from soundloom.functions.sql_text import ddl, quoted
-from soundloom.functions.vectors import vector_size
-from soundloom.limits import TILE_ROWS
-from soundloom.operators.joins import lookup
-from soundloom.operators.lloyd import MIN_GAIN, TRIES, point_blocks, refine, starting_centres
+from soundloom.functions.sql_text import quoted
+from soundloom.functions.vectors import squared_distance, vector_mean, vector_size
+from soundloom.operators.joins import lookup, size_in_bytes
+from soundloom.operators.lloyd import MAX_ITERATIONS, TOLERANCE, TRIES
 from soundloom.operators.prepare import project
 from soundloom.operators.ranking import top_per_group
-from soundloom.operators.sampling import row_fraction
-from soundloom.sources.summaries import small_table
 from soundloom.workspace import materialize
 
-# Bounds the centres that are sent to the tasks at once when many large groups are fitted.
-_GROUPS_PER_WAVE = 4096
+_MODEL = ["key", "attempt"]
 
 
 def fit_per_group(df: DataFrame, col: str, group_col: str, k: int, seed: int = 42) -> DataFrame:
     """Fit ``k`` centres, or one per distinct vector, to each non-null group: ``(<group_col>, centres)``.
 
-    A small group is fitted in one task. A large one is started there from a bounded sample, and is
-    then improved on all its rows across the cluster, in passes shared with the other large groups.
+    Every group gets a few independent k-means++ starts from all its rows. Each is improved on all
+    rows until it settles or has had its 20 iterations, and the cheapest is kept.
     """
-    names = {group_col: "key", col: "vector", "_draw": "draw"}
-    rows = project(df.withColumn("_draw", row_fraction(seed)), names).where("key IS NOT NULL")
-    most = TILE_ROWS.of(df)
-    large = materialize(rows.groupBy("key").count().where(F.col("count") > most))
-    sample = (
-        lookup(rows, large, "key", "left")
-        .where(f"count IS NULL OR draw * count < {most}")
-        .groupBy("key", "vector", F.isnotnull("count").alias("is_large"))
-        .agg(F.count("*").alias("times"))
-    )
-    models = _fit_samples(sample, k, seed)
-
-    # A sample of a group that is nearly all copies can miss its few other vectors.
-    short = models.where(f"is_large AND size(centres) < {k}").select("key")
-    if not short.isEmpty():
-        distinct = lookup(rows, short, "key").select("key", "vector").distinct()
-        more = top_per_group(distinct, ["key"], ["vector"], k).selectExpr("*", "true", "1")
-        models = _fit_samples(sample.union(more), k, seed)
-
-    fitted = models.where("NOT is_large").drop("is_large")
-    for wave in batched(models.where("is_large").toLocalIterator(), _GROUPS_PER_WAVE):
-        fitted = fitted.union(_improve_on_all_rows(rows, wave))
-    return fitted.toDF(group_col, "centres")
+    names = {group_col: "key", col: "vector", "_hash": "hash"}
+    rows = materialize(project(df.selectExpr("*", f"xxhash64({seed}, *) AS _hash"), names).where("key IS NOT NULL"))
+    rows = rows.withColumn("attempt", F.expr(f"explode(sequence(1, {TRIES}))"))
+    models, finished = _starts(rows, k), []
+    most_bytes = size_in_bytes(models)
+    for _ in range(MAX_ITERATIONS):
+        moved = materialize(_moved(lookup(rows, models.select(*_MODEL, "centres"), _MODEL, size=most_bytes)))
+        finished.append(moved.where("settled"))
+        models = moved.where("NOT settled")
+        if models.isEmpty():
+            break
+    best = top_per_group(reduce(DataFrame.union, finished, models), ["key"], ["cost", "attempt"], 1)
+    return best.select("key", "centres").toDF(group_col, "centres")
 
 
 def assign_per_group(df: DataFrame, col: str, group_col: str, models: DataFrame) -> DataFrame:
     """Add ``cluster`` and the squared ``distance`` under each row's :func:`fit_per_group` model."""
-    distance = " + ".join(
-        f"pow({quoted(col)}[{i}] - centre[{i}], 2)" for i in range(vector_size(df, col))
-    )
-    scored = f"transform(centres, (centre, i) -> struct({distance} AS distance, i AS cluster))"
-    nearest = F.expr(f"inline(array(array_min({scored})))")
-    return lookup(df, models, group_col).select("*", nearest).drop("centres")
-
+    return lookup(df, models, group_col).select("*", _nearest(df, col)).drop("centres")
 
-def _fit_samples(sample: DataFrame, k: int, seed: int) -> DataFrame:
-    def fit(rows: pa.Table) -> pa.Table:
-        # Sorted, so that the order in which the rows arrive does not affect the random choices.
-        points, indexes = np.unique(to_matrix(rows["vector"]), axis=0, return_inverse=True)
-        weights = np.bincount(indexes, rows["times"].to_numpy())
-        centres = starting_centres(points, weights, k, range(seed, seed + TRIES))
-        return rows.select(["key", "is_large"])[:1].append_column("centres", pa.array([centres.tolist()]))
 
-    schema = ddl(_model_columns(sample) | {"is_large": "boolean"})
-    return materialize(sample.groupBy("key").applyInArrow(fit, schema))
-
-
-def _improve_on_all_rows(rows: DataFrame, models: Sequence[Row]) -> DataFrame:
-    spark, columns = rows.sparkSession, _model_columns(rows)
-    keys = [model.key for model in models]
-    numbers = small_table(spark, {"model": "int", "key": columns["key"]}, enumerate(keys))
-    with point_blocks(rows.join(F.broadcast(numbers), "key"), "vector", "model") as points:
-        fits = refine(points, [np.array(model.centres) for model in models], min_gain=MIN_GAIN)
-    return materialize(small_table(spark, columns, zip(keys, [fit.centres.tolist() for fit in fits])))
-
-
-def _model_columns(rows: DataFrame) -> dict[str, str]:
-    return {"key": dict(rows.dtypes)["key"], "centres": "array<array<double>>"}
+def _nearest(df: DataFrame, col: str) -> Column:
+    distance = " + ".join(f"pow({quoted(col)}[{i}] - centre[{i}], 2)" for i in range(vector_size(df, col)))
+    scored = f"transform(centres, (centre, i) -> struct({distance} AS distance, i AS cluster))"
+    return F.expr(f"inline(array(array_min({scored})))")
+
+
+def _starts(rows: DataFrame, k: int) -> DataFrame:
+    """Draw one row of each group after the other, with odds in proportion to its squared distance."""
+    scored = rows.selectExpr("*", "1D AS distance", "cast(array() AS array<array<double>>) AS centres")
+    for step in range(k):
+        wait = f"-ln((pmod(xxhash64(hash, attempt, {step}), {2**52}) + 0.5D) / {2**52})"
+        drawn = f"min_by(vector, try_divide({wait}, distance))"
+        models = materialize(
+            scored.groupBy(*_MODEL).agg(F.expr(f"array_compact(array_append(first(centres), {drawn})) AS centres"))
+        )
+        if step + 1 < k:
+            scored = lookup(rows, models, _MODEL).select("*", _nearest(rows, "vector"))
+    return models
+
+
+def _moved(rows: DataFrame) -> DataFrame:
+    """One iteration. A model that would lose a cluster by it keeps its centres and counts as settled."""
+    size = vector_size(rows, "vector")
+    clusters = (
+        rows.select("*", _nearest(rows, "vector"))
+        .groupBy(*_MODEL, "centres", "cluster")
+        .agg(vector_mean("vector", size).alias("mean"), F.sum("distance").alias("cost"))
+        .withColumn("centre", F.expr("centres[cluster]"))
+    )
+    is_whole = F.count("*") == F.size("centres")
+    means = F.expr("sort_array(collect_list(struct(cluster, mean))).mean")
+    return (
+        clusters.groupBy(*_MODEL, "centres")
+        .agg(
+            F.when(is_whole, means).otherwise(F.col("centres")).alias("moved"),
+            F.sum("cost").alias("cost"),
+            (~is_whole | (F.max(squared_distance("mean", "centre", size)) <= TOLERANCE**2)).alias("settled"),
+        )
+        .select(*_MODEL, F.col("moved").alias("centres"), "cost", "settled")
+    )

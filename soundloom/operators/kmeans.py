@@ -1,8 +1,8 @@
 """K-means on vector columns: fitting, choosing k, and labelling rows.
 
 MLlib's ``KMeans`` fits one model per pass, cannot start from given centres, and gives different
-results for different partitionings. These operators pick their starts from a sample that does not
-depend on the partitioning, and then improve any number of models together on all rows.
+results for different partitionings. These operators draw their starts from all rows, in a way that
+does not depend on the partitioning, and then improve any number of models in shared passes.
 """
 
 from collections.abc import Sequence
@@ -17,14 +17,12 @@ from pyspark.sql import functions as F
 from soundloom.functions.matrices import row_chunks, squared_distances, to_matrix
 from soundloom.functions.sql_text import quoted
 from soundloom.functions.vectors import with_unit_length
-from soundloom.operators.lloyd import MIN_GAIN, TRIES, Fit, point_blocks, refine, starting_centres
-from soundloom.operators.sampling import sample_vectors
+from soundloom.operators.lloyd import TRIES, Fit, point_blocks, refine
+from soundloom.operators.seeding import draw_candidates, starting_centres
 from soundloom.operators.silhouette import mean_silhouettes
 
 DISTANCES = ("euclidean", "cosine")
 
-_SAMPLE_PER_CENTRE = 100
-
 
 class Candidate(NamedTuple):
     """One number of clusters that :func:`choose_k` tried."""
@@ -42,12 +40,12 @@ def fit_kmeans(df: DataFrame, col: str, k: int, seed: int = 42, distance: str =
     spherical = distance == "cosine"
     if spherical:
         df = with_unit_length(df, col)
-    return _fit(df, col, [(k, range(seed, seed + TRIES))], spherical)[0]
+    return _fit(df, col, k, [seed], spherical)[0]
 
 
 def fit_independently(df: DataFrame, col: str, k: int, seeds: Sequence[int]) -> list[Fit]:
-    """Fit ``k`` centres from one random start for each seed, in shared passes."""
-    return _fit(df, col, [(k, [seed]) for seed in seeds])
+    """Fit ``k`` centres from random starts of its own for each seed, in shared passes."""
+    return _fit(df, col, k, seeds)
 
 
 def fit_from(df: DataFrame, col: str, centres: np.ndarray) -> Fit:
@@ -63,17 +61,13 @@ def choose_k(df: DataFrame, col: str, ks: Sequence[int], seed: int = 42) -> list
     """
     if min(ks) < 2:
         raise ValueError("A silhouette needs at least two clusters")
-    sample, weights = _sample(df, col, max(ks))
-    starts = {
-        k: starting_centres(sample, weights, k, range(seed, seed + TRIES))
-        for k in sorted(ks)
-        if k <= len(sample)
-    }
-    starts = {k: centres for k, centres in starts.items() if len(centres) == k}
-    if not starts:
-        return []
     with point_blocks(df, col) as points:
-        fits = refine(points, list(starts.values()), min_gain=MIN_GAIN)
+        ((drawn, weights),) = draw_candidates(points, max(ks), [seed])
+        starts = {k: starting_centres(drawn, weights, k, _tries(seed)) for k in sorted(ks) if k <= len(drawn)}
+        starts = {k: centres for k, centres in starts.items() if len(centres) == k}
+        if not starts:
+            return []
+        fits = refine(points, list(starts.values()))
         scores = mean_silhouettes(points, fits)
     best = list(starts)[scores.index(max(scores))]
     return [Candidate(k, fit, score, k == best) for k, fit, score in zip(starts, fits, scores)]
@@ -110,23 +104,14 @@ def assign_clusters(df: DataFrame, col: str, centres: np.ndarray) -> DataFrame:
     return df.select("*", F.inline(F.array(nearest(quoted(col)))))
 
 
-def _fit(
-    df: DataFrame, col: str, plans: list[tuple[int, Sequence[int]]], spherical: bool = False
-) -> list[Fit]:
-    """One fit for each number of clusters and its seeds."""
-    sample, weights = _sample(df, col, max(k for k, _ in plans))
-    if not len(sample):
-        return [Fit(sample, weights, sample, weights, 0) for _ in plans]
-    starts = [starting_centres(sample, weights, k, seeds, spherical) for k, seeds in plans]
+def _fit(df: DataFrame, col: str, k: int, seeds: Sequence[int], spherical: bool = False) -> list[Fit]:
     with point_blocks(df, col) as points:
-        return refine(points, starts, min_gain=MIN_GAIN, spherical=spherical)
+        candidates = draw_candidates(points, k, seeds)
+        if not len(candidates[0][0]):
+            return [Fit(drawn, weights, drawn, weights, 0) for drawn, weights in candidates]
+        starts = [starting_centres(*drawn, k, _tries(seed), spherical) for drawn, seed in zip(candidates, seeds)]
+        return refine(points, starts, spherical=spherical)
 
 
-def _sample(df: DataFrame, col: str, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """A weighted sample that holds ``k`` distinct vectors if ``df`` does."""
-    n_rows, size = df.count(), _SAMPLE_PER_CENTRE * k
-    sample, weights = sample_vectors(df, col, n_rows, size)
-    if len(sample) < k and n_rows > size:
-        # Copies have crowded the sample, so draw from the distinct vectors of all rows.
-        return sample_vectors(df, col, 0, size)
-    return sample, weights
+def _tries(seed: int) -> range:
+    return range(seed * TRIES, (seed + 1) * TRIES)

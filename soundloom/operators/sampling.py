@@ -1,4 +1,4 @@
-"""Bounded samples from which starting points are chosen. No result is computed from one alone."""
+"""Bounded samples that only make a search faster. No result depends on one."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
