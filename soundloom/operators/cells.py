@@ -1,130 +1,215 @@
 """An index that tells which vectors need comparing under cosine similarity.
 
-Each vector belongs to the cell of the centre that it is most similar to. Everything in another cell
-lies beyond the plane halfway between the two centres, so a search within some angle of a vector can
-skip every cell whose plane is farther away than that. This holds for any choice of centres: they
-affect the speed and never an exact result.
+A cell is split among some centres, and each vector goes to the one that it is most similar to.
+Everything in another part lies beyond the plane halfway between the two centres, so a search within
+some angle of a vector can skip every part whose plane is farther away than that. This holds for any
+choice of centres: they affect the speed and never an exact result.
+
+Cells are split level by level until they are small, so the index grows with the data and a row
+passes a logarithmic number of centres. The centres of each level are a table, and are fitted in the
+tasks on a bounded sample of the cell that they split.
 """
 
 import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from soundloom.functions.matrices import angles, row_chunks, to_lists, to_units, unit_rows
-from soundloom.limits import CELL_ROWS, DIRECT_COMPARISONS
-from soundloom.operators.sampling import sample_vectors
-from soundloom.operators.tiles import Placed
+from soundloom.functions.matrices import angles, row_chunks, to_lists, to_matrix, to_units, to_vectors, unit_rows
+from soundloom.functions.sql_text import arrow_schema, ddl
+from soundloom.limits import BROADCAST_BYTES, CELL_ROWS, DIRECT_COMPARISONS, TILE_ROWS
+from soundloom.operators.joins import lookup, size_in_bytes
+from soundloom.operators.sampling import row_fraction
+from soundloom.operators.tiles import map_tiles
+from soundloom.sources.outputs import Version
 from soundloom.workspace import materialize
 
-# The centres travel to every task, so their number is bounded. Beyond it cells grow, and each is
-# cut into more tiles.
-_MAX_CELLS = 2**14
-_MAX_SAMPLE = 2**17
-_SAMPLE_PER_CELL = 32
+# Adds columns to the rows of one cell, given the table of the parts that the cell is split into.
+Router = Callable[[pa.Table, pa.Table], Mapping[str, object]]
+
+_SAMPLE_PER_PART = 32
 _FIT_ITERATIONS = 5
 
 _ROUNDING = 1e-14
 
 
 def worth_indexing(df: DataFrame, n_left: int, n_right: int) -> bool:
-    """Whether cells on the right side would beat comparing the two sides outright."""
+    """Whether cells on the right side would make an exact search faster than comparing outright."""
     return n_left * n_right > DIRECT_COMPARISONS.of(df) and n_right >= 4 * CELL_ROWS.of(df)
 
 
+def likely_share(sigmas: float) -> Column:
+    """The share of a search angle that covers most neighbours, for approximate searches.
+
+    A neighbour at angle ``a`` in an arbitrary direction is displaced by only about
+    ``a / sqrt(dimensions)`` towards any one plane, so it seldom lies beyond a plane that is
+    ``sigmas`` times as far away.
+    """
+    return F.expr(f"least(1, {sigmas} / sqrt(size(vector)))")
+
+
+@dataclass(frozen=True)
+class Level:
+    """A table in which each ``cell`` has its parts: their ``id`` as a cell, and their unit ``vector``."""
+
+    parts: DataFrame
+
+    def route(self, rows: DataFrame, router: Router, added: Mapping[str, str]) -> DataFrame:
+        """Add the router's columns. A level that measures small travels to the rows; else both are shuffled."""
+        columns = dict(rows.dtypes) | dict(added)
+
+        def kernel(members: pa.Table, parts: pa.Table) -> list[dict]:
+            found = router(members, parts.sort_by("id"))
+            return [{name: found[name] if name in added else members[name] for name in columns}]
+
+        if (shared := self._shared) is None:
+            return map_tiles(rows, self.parts, kernel, columns)
+        schema = arrow_schema(columns)
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parents = shared.value["cell"].to_numpy()
+            for batch in batches:
+                members = pa.table(batch).sort_by("cell")
+                cells, starts = np.unique(members["cell"].to_numpy(), return_index=True)
+                for cell, (start, stop) in zip(cells, pairwise([*starts, len(members)])):
+                    parts = shared.value[parents.searchsorted(cell) : parents.searchsorted(cell, "right")]
+                    if len(parts):
+                        yield from pa.table(kernel(members[start:stop], parts)[0], schema=schema).to_batches()
+
+        return rows.mapInArrow(run, ddl(columns))
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Move rows into the nearest part of their cell, and note their angle to it as ``offset``."""
+        return self.route(rows, _nearest_part, {"cell": "bigint", "offset": "double"})
+
+    @cached_property
+    def _shared(self):
+        if size_in_bytes(self.parts) > BROADCAST_BYTES.of(self.parts):
+            return None
+        return self.parts.sparkSession.sparkContext.broadcast(self.parts.toArrow().sort_by("cell"))
+
+
 @dataclass(frozen=True)
 class Cells:
-    """Unit centres for tables with an ``id`` and a ``vector`` column."""
+    """The levels of an index, and its ``items`` in the cells of the last.
 
-    centres: np.ndarray
+    All tables have an ``id``, a ``vector`` and a ``cell``. Rows start in a cell of the caller's
+    choice, and only ever meet items that started in the same one.
+    """
 
-    @classmethod
-    def fit(cls, items: DataFrame, n_items: int, coarseness: int = 1) -> "Cells":
-        """Choose centres that give cells of roughly equal size.
+    levels: tuple[Level, ...]
+    items: DataFrame
 
-        Their number grows with the square root of the items, which balances the cost of choosing
-        cells against that of searching them. It is divided by ``coarseness`` for work that visits
-        many cells, as each visit shuffles a row.
-        """
-        wanted = math.ceil(min(n_items / CELL_ROWS.of(items), 2 * n_items**0.5, _MAX_CELLS) / coarseness)
-        size = min(_SAMPLE_PER_CELL * wanted, _MAX_SAMPLE)
-        sample = unit_rows(sample_vectors(items.select("id", "vector"), "vector", n_items, size)[0])
-        centres = sample[sample.any(axis=1)][:wanted]
-        if not len(centres):
-            centres = np.eye(1, sample.shape[1])
-        for _ in range(_FIT_ITERATIONS):
-            sums = np.zeros_like(centres)
-            np.add.at(sums, cls(centres).homes(sample), sample)
-            centres = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
-        return cls(np.unique(centres, axis=0))
-
-    def homes(self, units: np.ndarray) -> np.ndarray:
-        chunks = row_chunks(len(units), len(self.centres))
-        return np.concatenate([(units[rows] @ self.centres.T).argmax(axis=1) for rows in chunks])
-
-    def likely_share(self, sigmas: float) -> float:
-        """The share of a search angle that covers most neighbours, for approximate searches.
-
-        A neighbour at angle ``a`` in an arbitrary direction is displaced by only about
-        ``a / sqrt(dimensions)`` towards any one plane, so it seldom lies beyond a plane that is
-        ``sigmas`` times as far away.
-        """
-        return min(1.0, sigmas / self.centres.shape[1] ** 0.5)
+    @classmethod
+    def fit(cls, items: DataFrame, n_items: int, cell_rows: int | None = None, measured: bool = False) -> "Cells":
+        """Split cells down to about ``cell_rows`` items. If ``measured``, parts get a ``size`` and a ``radius``."""
+        cell_rows = cell_rows or CELL_ROWS.of(items)
+        # The parts of a cell must fit one tile, so that a row sees them all at once.
+        fan_out, levels = max(2, TILE_ROWS.of(items) // 2), []
+        for levels_left in range(math.ceil(math.log(max(n_items / cell_rows, 2), fan_out)), 0, -1):
+            wanted = f"least(ceil(pow(count(*) / {cell_rows}, 1 / {levels_left})), {4 * fan_out})"
+            level = Level(_fit_parts(items, wanted))
+            items = materialize(level.place(items))
+            if measured:
+                extents = items.groupBy(F.col("cell").alias("id")).agg(F.count("*"), F.max("offset"))
+                level = Level(materialize(level.parts.join(extents.toDF("id", "size", "radius"), "id")))
+            levels.append(level)
+        return cls(tuple(levels), items.drop("offset"))
 
-    def place(self, df: DataFrame) -> Placed:
-        """Put every row into its own cell."""
+    @classmethod
+    def load(cls, version: Version) -> "Cells":
+        parts = version.read("parts")
+        depths = range((parts.agg(F.max("depth")).first()[0] or 0) + 1)
+        return cls(tuple(Level(parts.where(f"depth = {depth}")) for depth in depths), version.read("items"))
 
-        @F.arrow_udf("int")
-        def home(vectors: pa.Array) -> pa.Array:
-            return pa.array(self.homes(to_units(vectors)), pa.int32())
+    def save(self, version: Version) -> None:
+        parts = [level.parts.withColumn("depth", F.lit(depth)) for depth, level in enumerate(self.levels)]
+        version.write("parts", reduce(DataFrame.union, parts))
+        version.write("items", self.items)
 
-        return Placed.counted(materialize(df.withColumn("cell", home("vector"))), len(self.centres))
+    def place(self, df: DataFrame) -> DataFrame:
+        """Put every row into its own cell."""
+        for level in self.levels:
+            df = materialize(level.place(df).drop("offset"))
+        return df
 
-    def probe(self, placed: DataFrame, reach: Column, with_home: bool = True) -> Placed:
-        """Copy placed rows into each cell that may hold a vector within the angle ``reach``.
+    def probe(self, df: DataFrame, reach: Column, first_reach: Column | None = None) -> DataFrame:
+        """Copy rows into each cell that may hold a vector within the angle ``reach``.
 
-        The copies keep the number of their own cell in ``home``.
+        With ``first_reach``, a row leaves its own cells only across planes within that angle.
         """
-        centres = self.centres
-
-        @F.arrow_udf("array<int>")
-        def in_reach(vectors: pa.Array, cells: pa.Array, reaches: pa.Array) -> pa.Array:
-            units, homes = to_units(vectors), cells.to_numpy()
-            sines = np.sin(np.minimum(reaches.to_numpy(), np.pi / 2))
-            found = []
-            for rows in row_chunks(len(units), len(centres)):
-                own = homes[rows, None]
-                scores = units[rows] @ centres.T
-                # The sine of the angle to a plane is the lead of the own centre over the other,
-                # divided by the gap between them.
-                leads = np.take_along_axis(scores, own, axis=1) - scores
-                gaps = np.sqrt(np.abs(2 - 2 * centres[homes[rows]] @ centres.T) + _ROUNDING)
-                near = leads <= sines[rows, None] * gaps + _ROUNDING
-                np.put_along_axis(near, own, with_home, axis=1)
-                found.append(true_columns(near))
-            return pa.concat_arrays(found)
-
-        routed = materialize(placed.withColumn("cells", in_reach("vector", "cell", reach)))
-        copies = routed.withColumnRenamed("cell", "home").withColumn("cell", F.explode("cells"))
-        return Placed.counted(copies.drop("cells"), len(centres))
-
-    def radii(self, placed: DataFrame) -> np.ndarray:
-        """The widest angle between each centre and the placed rows of its cell."""
-        centres = self.centres
-
-        @F.arrow_udf("double")
-        def offset(vectors: pa.Array, cells: pa.Array) -> pa.Array:
-            return pa.array(angles((to_units(vectors) * centres[cells.to_numpy()]).sum(axis=1)))
-
-        radii = np.zeros(len(centres))
-        for cell, radius in placed.groupBy("cell").agg(F.max(offset("vector", "cell"))).collect():
-            radii[cell] = radius
-        return radii
-
-
-def true_columns(mask: np.ndarray) -> pa.ListArray:
-    """For each row of a boolean matrix, the list of columns that are true."""
-    return to_lists(np.nonzero(mask)[1].astype(np.int32), mask.sum(axis=1))
+        rows = df.withColumn("reach", reach if first_reach is None else first_reach)
+        for level in self.levels:
+            routed = materialize(level.route(rows, _parts_in_reach, {"own": "bigint", "parts": "array<bigint>"}))
+            stays = F.col("cell") == F.col("own")
+            rows = (
+                routed.withColumn("cell", F.explode("parts"))
+                .withColumn("reach", F.when(stays, F.col("reach")).otherwise(reach))
+                .drop("own", "parts")
+            )
+        return rows.drop("reach")
+
+
+def chosen_parts(mask: np.ndarray, parts: pa.Table) -> pa.ListArray:
+    """For each row of a boolean matrix, the ids of the parts whose columns are true."""
+    return to_lists(parts["id"].to_numpy()[np.nonzero(mask)[1]], mask.sum(axis=1))
+
+
+def _fit_parts(items: DataFrame, wanted: str) -> DataFrame:
+    """Centres for each cell, as many as the aggregate ``wanted`` says."""
+    rows = items.select("id", "vector", "cell")
+    sizes = materialize(rows.groupBy("cell").agg(F.count("*").alias("size"), F.expr(wanted).alias("wanted")))
+    sample = lookup(rows.withColumn("draw", row_fraction(0)), sizes, "cell").where(
+        f"draw * size < {_SAMPLE_PER_PART} * (wanted + 1)"
+    )
+    centres = sample.groupBy("cell").applyInArrow(_spherical_means, "cell bigint, vector array<double>")
+    return materialize(centres.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _spherical_means(sample: pa.Table) -> pa.Table:
+    units = to_units(sample.sort_by("draw")["vector"])
+    units = units[np.sort(np.unique(units, axis=0, return_index=True)[1])]
+    centres = units[units.any(axis=1)][: sample["wanted"][0].as_py()]
+    if not len(centres):
+        centres = np.eye(1, units.shape[1])
+    for _ in range(_FIT_ITERATIONS):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, _homes(units, centres), units)
+        centres = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
+    centres = np.unique(centres, axis=0)
+    return pa.table({"cell": np.full(len(centres), sample["cell"][0].as_py()), "vector": to_vectors(centres)})
+
+
+def _homes(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    chunks = row_chunks(len(units), len(centres))
+    return np.concatenate([(units[rows] @ centres.T).argmax(axis=1) for rows in chunks])
+
+
+def _nearest_part(members: pa.Table, parts: pa.Table) -> dict:
+    units, centres = to_units(members["vector"]), to_matrix(parts["vector"])
+    homes = _homes(units, centres)
+    return {"cell": parts["id"].take(homes), "offset": angles((units * centres[homes]).sum(axis=1))}
+
+
+def _parts_in_reach(members: pa.Table, parts: pa.Table) -> dict:
+    """The ``parts`` within each row's reach, and its ``own`` unless rounding could make that another."""
+    units, centres = to_units(members["vector"]), to_matrix(parts["vector"])
+    sines = np.sin(np.minimum(members["reach"].to_numpy(), np.pi / 2))
+    found, homes, tied = [], [], []
+    for rows in row_chunks(len(units), len(centres)):
+        scores = units[rows] @ centres.T
+        homes.append(scores.argmax(axis=1))
+        # The sine of the angle to a plane is the lead of the own centre over the other, divided by
+        # the gap between them.
+        leads = scores.max(axis=1, keepdims=True) - scores
+        gaps = np.sqrt(np.abs(2 - 2 * centres[homes[-1]] @ centres.T) + _ROUNDING)
+        found.append(chosen_parts(leads <= sines[rows, None] * gaps + _ROUNDING, parts))
+        tied.append(np.count_nonzero(leads <= _ROUNDING, axis=1) > 1)
+    own = pa.array(np.concatenate(homes), mask=np.concatenate(tied))
+    return {"own": parts["id"].take(own), "parts": pa.concat_arrays(found)}

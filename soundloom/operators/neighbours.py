@@ -1,30 +1,32 @@
 """The most similar items for each of many queries, by cosine.
 
-Three methods give the same lists, and the sizes of the inputs choose among them:
+Three methods give the same exact lists, and the sizes of the inputs choose among them:
 
 * a few queries are sent to the items, which are scanned once;
 * two moderate inputs are compared tile by tile;
 * large inputs go through the index of :mod:`soundloom.operators.cells`. Each query first searches
   its own cell. The last score on that list bounds how far away a better item can be, and a second
   pass visits only the cells within that angle.
+
+An approximate search takes the third way at every size, and shortens the angle.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundloom.functions.sql_text import quoted
 from soundloom.functions.vectors import SCORE_STEP
 from soundloom.limits import SEARCHED_COPIES
-from soundloom.operators.cells import Cells, worth_indexing
+from soundloom.operators.cells import Cells, likely_share, worth_indexing
 from soundloom.operators.joins import lookup
-from soundloom.operators.ranking import top_per_group
+from soundloom.operators.ranking import running_totals, top_per_group
 from soundloom.operators.shortlists import shortlists
-from soundloom.operators.tiles import Placed, is_few, map_all, map_tiles
+from soundloom.operators.tiles import is_few, map_all, map_tiles
 from soundloom.workspace import materialize
 
-# How far an approximate search looks; see Cells.likely_share. It finds about 99% of the true lists.
+# How far an approximate search looks; see likely_share. It finds about 99% of the true lists.
 _APPROXIMATE_SIGMAS = 2.0
 
 
@@ -42,6 +44,7 @@ def most_similar(
     one_per: str | None = None,
     weight: str | None = None,
     exact: bool = True,
+    index: Cells | None = None,
 ) -> DataFrame:
     """List items for each query by rounded cosine, descending, and then by id.
 
@@ -56,33 +59,28 @@ def most_similar(
         one_per: A column of ``items``; only the best item of each non-null value is listed.
         weight: A positive whole-number column of ``items``. A list then ends before its summed
             weight would exceed ``limit``, and the result has that running sum as ``total``.
-        exact: If false, large inputs skip the cells that are unlikely to matter. Lists stay full
+            Weights may be any bigint, and ``limit`` up to 2^47.
+        exact: If false, the search skips the cells that are unlikely to matter. Lists stay full
             and scores stay true, but a few of the best items may be missed.
+        index: The result of :func:`index_items` for these items, to spare fitting one.
     """
     if skip_self + bool(one_per) + bool(weight) > 1:
         raise ValueError("Only one of skip_self, one_per and weight can be used")
-    shared = [f"{quoted(vector)} AS vector", f"{quoted(within) if within else 0} AS pool"]
-    family = "string(NULL)"
-    if one_per:
-        family = f"coalesce(concat('=', {quoted(one_per)}), concat('#', {quoted(item_id)}))"
+    if index and (within or one_per or weight):
+        raise ValueError("A prepared index has no columns for within, one_per or weight")
     queries = materialize(
         queries.withColumn("_quota", F.lit(limit + 1 if skip_self else limit).cast("bigint"))
-        .selectExpr(f"{quoted(query_id)} AS id", *shared, "_quota AS quota", "-1D AS floor")
+        .selectExpr(*_located(query_id, vector, within), "_quota AS quota", "-1D AS floor")
         .where("quota > 0 AND pool IS NOT NULL")
     )
-    items = items.selectExpr(
-        f"{quoted(item_id)} AS id",
-        *shared,
-        f"bigint({quoted(weight) if weight else 1}) AS weight",
-        f"{family} AS family",
-    )
+    items = _offers(items, item_id, vector, within, one_per, weight)
     if exclude is not None:
         exclude = exclude.select(
             F.col(quoted(query_id)).cast(queries.schema["id"].dataType).alias("id"),
             F.col(quoted(item_id)).cast(items.schema["id"].dataType).alias("linked"),
         ).dropna()
 
-    found = _Search(exclude, exact, bool(one_per)).candidates(queries, items)
+    found = _Search(exclude, exact, bool(one_per), bool(within)).candidates(queries, items, index)
 
     order = [F.desc("score"), "item"]
     if skip_self:
@@ -92,17 +90,48 @@ def most_similar(
     if isinstance(limit, int) and not weight:
         listed = top_per_group(found, ["query", "pool"], order, limit, "rank")
     else:
-        window = Window.partitionBy("query", "pool").orderBy(*order)
-        listed = found.withColumns(
-            {"rank": F.row_number().over(window), "total": F.sum("weight").over(window)}
-        ).where("total <= quota")
+        totals = {"rank": F.lit(1), "total": F.col("weight").cast("decimal(28, 0)")}
+        listed = running_totals(materialize(found), ["query", "pool"], order, totals).where("total <= quota")
     return listed.selectExpr(
         f"query AS {quoted(query_id)}",
         *([f"pool AS {quoted(within)}"] if within else []),
-        "rank",
+        "int(rank) AS rank",
         f"item AS {quoted(item_id)}",
         "score",
-        *(["total"] if weight else []),
+        *(["bigint(total) AS total"] if weight else []),
+    )
+
+
+def index_items(items: DataFrame, item_id: str, vector: str = "vector") -> Cells:
+    """An index for :func:`most_similar` that can be stored and searched many times."""
+    return Cells.fit(_offers(items, item_id, vector), items.count())
+
+
+def _located(id_col: str, vector: str, within: str | None) -> list[str]:
+    """Each pool starts as a cell of its own, so its rows never meet those of another."""
+    pool = quoted(within) if within else 0
+    return [f"{quoted(id_col)} AS id", f"{quoted(vector)} AS vector", f"{pool} AS pool", f"{_root(pool)} AS cell"]
+
+
+def _root(pool: object) -> str:
+    return f"xxhash64(string({pool}))"
+
+
+def _offers(
+    items: DataFrame,
+    item_id: str,
+    vector: str,
+    within: str | None = None,
+    one_per: str | None = None,
+    weight: str | None = None,
+) -> DataFrame:
+    family = "string(NULL)"
+    if one_per:
+        family = f"coalesce(concat('=', {quoted(one_per)}), concat('#', {quoted(item_id)}))"
+    return items.selectExpr(
+        *_located(item_id, vector, within),
+        f"bigint({quoted(weight) if weight else 1}) AS weight",
+        f"{family} AS family",
     )
 
 
@@ -113,54 +142,59 @@ class _Search:
     excluded: DataFrame | None
     exact: bool
     has_families: bool
+    has_pools: bool
 
-    def candidates(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+    def candidates(self, queries: DataFrame, items: DataFrame, cells: Cells | None) -> DataFrame:
         n_queries = queries.count()
         columns = _result_columns(queries, items)
-        if self.excluded is None and is_few(queries, n_queries):
+        if self.exact and self.excluded is None and is_few(queries, n_queries):
             return map_all(queries, n_queries, items, shortlists, columns)
         n_items = items.count()
-        if not worth_indexing(items, n_queries, n_items):
-            links = None if self.excluded is None else self.excluded.withColumn("cell", F.lit(0))
-            left, right = Placed.in_one_cell(queries, n_queries), Placed.in_one_cell(items, n_items)
-            return map_tiles(left, right, shortlists, columns, links)
-
-        cells = Cells.fit(items, n_items)
-        homes, placed = cells.place(queries), cells.place(items)
-        depth = SEARCHED_COPIES.of(items)
-        copies = placed.rows.groupBy(F.xxhash64("pool", "vector")).count()
+        if self.exact and not worth_indexing(items, n_queries, n_items):
+            if self.has_pools:
+                return map_tiles(queries, items, shortlists, columns, self._links(items))
+            links = None if self.excluded is None else self.excluded.withColumn("cell", F.expr(_root(0)))
+            return map_tiles(queries, items, shortlists, columns, links, (n_queries, n_items))
+
+        cells = cells or Cells.fit(items, n_items)
+        homes, depth = cells.place(queries), SEARCHED_COPIES.of(items)
+        copies = cells.items.groupBy(F.xxhash64("pool", "vector")).count()
         if copies.where(F.col("count") > 2 * depth).isEmpty():
-            return self._search_cells(cells, homes, placed)
+            return self._search_cells(cells, homes, cells.items)
 
         # No cell can split copies of one vector, and each query near them would have to score them
         # all. Since ties go to the lowest id, most queries can only ever list the first few.
-        first = materialize(self._first_copies(placed.rows, depth))
-        spare = materialize(placed.rows.join(first, ["id", "pool"], "left_anti"))
-        needy = materialize(self._may_outlast(homes.rows, first, depth))
-        first, spare, needy = (Placed.counted(df, len(homes.sizes)) for df in (first, spare, needy))
+        first = materialize(self._first_copies(cells.items, depth))
         found = self._search_cells(cells, homes, first)
-        return found.union(self._search_cells(cells, needy, spare)) if needy.sizes.any() else found
-
-    def _search_cells(self, cells: Cells, queries: Placed, items: Placed) -> DataFrame:
-        columns = _result_columns(queries.rows, items.rows)
-        links = None
-        if self.excluded is not None:
-            item_cells = items.rows.selectExpr("id AS linked", "cell")
-            links = materialize(lookup(self.excluded, item_cells, "linked"))
-
+        needy = materialize(self._may_outlast(homes, first, depth))
+        if needy.isEmpty():
+            return found
+        spare = materialize(cells.items.join(first, ["id", "pool"], "left_anti"))
+        return found.union(self._search_cells(cells, needy, spare))
+
+    def _links(self, items: DataFrame) -> DataFrame | None:
+        """The excluded pairs, each in the cell of its item."""
+        if self.excluded is None:
+            return None
+        return materialize(lookup(self.excluded, items.selectExpr("id AS linked", "cell"), "linked"))
+
+    def _search_cells(self, cells: Cells, queries: DataFrame, items: DataFrame) -> DataFrame:
+        columns, links = _result_columns(queries, items), self._links(items)
         at_home = materialize(map_tiles(queries, items, shortlists, columns, links))
         floors = (
             at_home.where("fills_list")
             .groupBy(F.col("query").alias("id"), "pool")
             .agg(F.max("score").alias("floor"))
         )
-        bounded = queries.rows.drop("floor").join(floors, ["id", "pool"], "left").fillna(-1, "floor")
+        bounded = queries.drop("floor").join(floors, ["id", "pool"], "left").fillna(-1, "floor")
         if self.exact:
-            reach = f"acos(greatest(floor - {SCORE_STEP}, -1))"
+            reach = F.expr(f"acos(greatest(floor - {SCORE_STEP}, -1))")
         else:
             # A query whose list is not full yet has to look everywhere.
-            reach = f"if(floor = -1, pi(), acos(floor) * {cells.likely_share(_APPROXIMATE_SIGMAS)})"
-        probes = cells.probe(bounded, F.expr(reach), with_home=False)
+            share = F.when(F.col("floor") > -1, likely_share(_APPROXIMATE_SIGMAS)).otherwise(1)
+            reach = F.acos("floor") * share
+        from_the_top = bounded.withColumnRenamed("cell", "home").withColumn("cell", F.expr(_root("pool")))
+        probes = cells.probe(from_the_top, reach).where("cell != home").drop("home")
         return at_home.union(map_tiles(probes, items, shortlists, columns, links))
 
     def _first_copies(self, items: DataFrame, depth: int) -> DataFrame:

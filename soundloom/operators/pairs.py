@@ -23,15 +23,15 @@ from soundloom.functions.vectors import (
     with_unit_length,
 )
 from soundloom.limits import DIRECT_COMPARISONS
-from soundloom.operators.cells import Cells, worth_indexing
+from soundloom.operators.cells import Cells, likely_share, worth_indexing
 from soundloom.operators.components import connected_components, merge_labels
 from soundloom.operators.joins import join_blocks, lookup
 from soundloom.operators.prepare import project
 from soundloom.operators.sampling import sample_vectors
-from soundloom.operators.tiles import Kernel, map_all, map_tiles
+from soundloom.operators.tiles import Kernel, in_one_cell, map_all, map_tiles
 from soundloom.workspace import materialize
 
-# How far an approximate join looks; see Cells.likely_share. It misses under 1% of the pairs right
+# How far an approximate join looks; see likely_share. It misses under 1% of the pairs right
 # at the threshold, fewer above it, and none whose angle is within the share that is searched.
 _APPROXIMATE_SIGMAS = 2.5
 
@@ -56,8 +56,8 @@ def cosine_pairs(
     with the lower id on the left. ``score`` is the rounded cosine, and 0 with a zero vector.
 
     ``block_cols`` restricts the pairs to rows that agree in those columns. A positive ``min_score``
-    lets large inputs skip most comparisons. With ``exact=False`` a join of two inputs skips more,
-    at the price of a few of the pairs that only just reach it.
+    lets large inputs skip most comparisons. With ``exact=False`` a join of two inputs of any size skips
+    more, at the price of a few of the pairs that only just reach it.
     """
     if block_cols:
         pairs = _block_pairs(left, right, id_col, col, block_cols)
@@ -151,26 +151,23 @@ def _map_close(
     n_left = left.count()
     columns = {"left_id": dict(left.dtypes)["id"], "right_id": dict(items.dtypes)["id"]}
     columns |= more_columns
-    if cut > 0:
-        n_items = n_left if right is None else right.count()
-        if worth_indexing(items, n_left, n_items):
-            cells = Cells.fit(items, n_items)
-            placed = cells.place(items)
-            reach = float(angles(cut - SCORE_STEP))
-            if right is None:
-                # Both rows of a pair search, and one is within half their angle of the plane
-                # between their cells.
-                probes = cells.probe(placed.rows, F.lit(reach / 2))
-            else:
-                share = 1.0 if exact else cells.likely_share(_APPROXIMATE_SIGMAS)
-                probes = cells.probe(cells.place(left).rows, F.lit(reach * share))
-            return map_tiles(probes, placed, partial(kernel, centres=cells.centres), columns)
-    return map_all(left, n_left, items, partial(kernel, centres=None), columns)
-
-
-def _pairs_in_tile(
-    left: pa.Table, right: pa.Table, *, cut: float, once: bool, centres: np.ndarray | None
-) -> Iterator[dict]:
+    n_items = n_left if right is None or cut <= 0 else right.count()
+    if cut <= 0 or exact and not worth_indexing(items, n_left, n_items):
+        return map_all(left, n_left, items, kernel, columns)
+
+    cells, reach = Cells.fit(in_one_cell(items), n_items), F.lit(float(angles(cut - SCORE_STEP)))
+    if right is not None:
+        probes = cells.probe(in_one_cell(left), reach if exact else reach * likely_share(_APPROXIMATE_SIGMAS))
+        return map_tiles(probes, cells.items, kernel, columns)
+    # Both rows of a pair search, and one is within half their angle of the plane between their
+    # cells. As both may be, a pair from two cells can be found twice.
+    visitors = cells.probe(in_one_cell(cells.items.withColumnRenamed("cell", "home")), reach, reach / 2)
+    across = map_tiles(visitors.where("cell != home"), cells.items, kernel, columns)
+    at_home = map_tiles(cells.items, cells.items, kernel, columns)
+    return at_home.union(across.dropDuplicates(["left_id", "right_id"]))
+
+
+def _pairs_in_tile(left: pa.Table, right: pa.Table, *, cut: float, once: bool) -> Iterator[dict]:
     left_units, right_units = to_units(left["vector"]), to_units(right["vector"])
     left_ids, right_ids = left["id"].combine_chunks(), right["id"].combine_chunks()
     for chunk in row_chunks(left.num_rows, right.num_rows):
@@ -180,20 +177,15 @@ def _pairs_in_tile(
             continue
         rows, columns = hits // right.num_rows + chunk.start, hits % right.num_rows
         ids, scores = (left_ids.take(rows), right_ids.take(columns)), cosines[hits]
-        if once:
-            # A pair can meet in the cells of both its rows. It is reported by the row nearer to
-            # the plane between them, which is sure to have crossed it, or else by the lower id.
-            nearer = np.zeros(len(hits))
-            if centres is not None:
-                across = centres[right["cell"][0].as_py()] - centres[left["home"].to_numpy()[rows]]
-                nearer = ((left_units[rows] + right_units[columns]) * across).sum(axis=1)
-            reports = np.where(nearer == 0, pc.less(*ids), nearer > 0)
-            ids = [end(*ids).filter(reports) for end in (pc.min_element_wise, pc.max_element_wise)]
-            scores = scores[reports]
+        if once and "home" in left.column_names:
+            ids = pc.min_element_wise(*ids), pc.max_element_wise(*ids)
+        elif once:
+            ordered = pc.less(*ids).to_numpy(zero_copy_only=False)
+            ids, scores = [end.filter(ordered) for end in ids], scores[ordered]
         yield {"left_id": ids[0], "right_id": ids[1], "score": scores.round(SCORE_PLACES) + 0.0}
 
 
-def _forest_in_tile(left: pa.Table, right: pa.Table, *, cut: float, **_: object) -> Iterator[dict]:
+def _forest_in_tile(left: pa.Table, right: pa.Table, *, cut: float) -> Iterator[dict]:
     """At most one link per row, connecting the same rows as all the tile's pairs would."""
     left_units, right_units = to_units(left["vector"]), to_units(right["vector"])
     labels = np.arange(right.num_rows)

@@ -1,6 +1,6 @@
 """Ranks and running totals that never put a whole group into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +32,14 @@ def top_per_group(
 def running_total(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], value: Column, out: str
 ) -> DataFrame:
-    """Add the sum of ``value`` over each group's rows up to and including the current one.
+    """Add the sum of ``value`` over each group's rows up to and including the current one."""
+    return running_totals(df, by, order, {out: value})
+
+
+def running_totals(
+    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], values: Mapping[str, Column]
+) -> DataFrame:
+    """Add a running total of each of ``values``, under its name.
 
     The rows are sorted into ranges. Each range is summed by itself and then shifted by the total
     of the ranges before it. The ``by`` columns must not be null, and may be none at all.
@@ -45,20 +52,18 @@ def running_total(
     earlier_ranges = (
         Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = materialize(
-        ranged.groupBy(*groups, "_range")
-        .agg(F.sum(value).alias("_total"))
-        .select(*groups, "_range", F.sum("_total").over(earlier_ranges).alias("_offset"))
-    )
+    shifts = [F.sum(F.sum(value)).over(earlier_ranges).alias(name) for name, value in values.items()]
+    offsets = materialize(ranged.groupBy(*groups, "_range").agg(F.struct(*shifts).alias("_offsets")))
     so_far = (
         Window.partitionBy(*groups, "_range")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    total = F.coalesce("_offset", F.lit(0)) + F.sum(value).over(so_far)
-    return lookup(ranged, offsets, [*by, "_range"]).select(
-        *map(quoted, df.columns), total.alias(out)
+    totals = (
+        (F.coalesce(F.col("_offsets")[name], F.lit(0)) + F.sum(value).over(so_far)).alias(name)
+        for name, value in values.items()
     )
+    return lookup(ranged, offsets, [*by, "_range"]).select(*map(quoted, df.columns), *totals)
 
 
 def number_rows(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from soundloom.functions.sql_text import quoted
 from soundloom.functions.vectors import as_vector, vector_mean, vector_size
+from soundloom.operators.cells import Cells
 from soundloom.operators.joins import lookup
 from soundloom.operators.neighbours import most_similar
 from soundloom.operators.prepare import project
@@ -37,12 +38,13 @@ def similar_items(
     k: int = 10,
     cluster_col: str | None = None,
     exact: bool = True,
+    index: Cells | None = None,
 ) -> DataFrame:
     """The ``k`` other items closest to each seed: ``(seed_id, rank, <id_col>, score)``.
 
     ``seeds`` names items in ``id_col``; repeats count once and unknown ids are ignored. Without
     it, every item is a seed. With ``cluster_col``, a seed gets only items of its own cluster, and
-    that column is returned too.
+    that column is returned too. For ``exact`` and ``index``, see ``most_similar``.
     """
     queries = items
     if seeds is not None:
@@ -57,6 +59,7 @@ def similar_items(
         skip_self=True,
         within=cluster_col,
         exact=exact,
+        index=index,
     )
 
 

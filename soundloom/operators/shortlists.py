@@ -27,7 +27,8 @@ def shortlists(queries: pa.Table, items: pa.Table, excluded: pa.Table | None = N
 def _search_pool(queries: pa.Table, items: pa.Table, excluded: pa.Table | None) -> dict:
     query_units, item_units = to_units(queries["vector"]), to_units(items["vector"])
     quotas, floors = queries["quota"].to_numpy(), queries["floor"].to_numpy()
-    weights, n_items = items["weight"].to_numpy(), items.num_rows
+    # Any weight beyond the quotas ends a list alike, and cutting it there keeps the sums in range.
+    weights, n_items = items["weight"].to_numpy().clip(max=quotas.max()), items.num_rows
     id_ranks = pc.rank(items["id"]).to_numpy().astype(np.int64) - 1
     has_families = not items["family"].null_count
     families = pc.rank(items["family"], tiebreaker="dense" if has_families else "first")
@@ -69,7 +70,7 @@ def _search_pool(queries: pa.Table, items: pa.Table, excluded: pa.Table | None)
         "pool": queries["pool"].take(rows),
         "quota": quotas[rows],
         "item": items["id"].take(columns),
-        "weight": weights[columns],
+        "weight": items["weight"].take(columns),
         "family": items["family"].take(columns),
         "score": steps / _SCALE,
         "fills_list": fills_list,

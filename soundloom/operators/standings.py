@@ -1,5 +1,6 @@
 """Where a given item stands in a query's ranking, found by counting instead of sorting."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -7,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundloom.functions.matrices import angles, row_chunks, to_units
+from soundloom.functions.matrices import angles, row_chunks, to_matrix, to_units
 from soundloom.functions.vectors import SCORE_STEP
-from soundloom.operators.cells import Cells, true_columns, worth_indexing
+from soundloom.limits import CELL_ROWS
+from soundloom.operators.cells import Cells, chosen_parts, worth_indexing
 from soundloom.operators.prepare import project
-from soundloom.operators.tiles import Placed, map_all, map_tiles
+from soundloom.operators.tiles import in_one_cell, map_all, map_tiles
 from soundloom.workspace import materialize
 
 
@@ -22,8 +24,8 @@ def count_ahead(
 
     A query names its target in ``item_id`` and the target's rounded cosine in ``score``. Items rank
     by that score, descending, and then by id. In a large input, cells that lie wholly before the
-    target are counted by their size and those wholly behind it are skipped, so only the cells at
-    the target's own angle are scored.
+    target are counted by their size and those wholly behind it are skipped, at each level of the
+    index, so only the smallest cells at the target's own angle are scored.
     """
     queries = materialize(
         project(queries, {query_id: "id", vector: "vector", item_id: "target", "score": "score"})
@@ -32,38 +34,33 @@ def count_ahead(
     n_queries, n_items = queries.count(), items.count()
     columns = {"id": dict(queries.dtypes)["id"], "n_ahead": "bigint"}
 
+    counts = queries.selectExpr("id", "0L AS n_ahead")
     if worth_indexing(items, n_queries, n_items):
-        cells = Cells.fit(items, n_items, coarseness=4)
-        placed = cells.place(items)
-        routed = materialize(_route(queries, cells, placed))
-        probes = routed.withColumn("cell", F.explode("undecided")).drop("undecided", "n_ahead")
-        scored = map_tiles(Placed.counted(probes, len(placed.sizes)), placed, _count_tile, columns)
-        counts = scored.union(routed.select(*columns))
+        # Each visit to a cell shuffles a row, so cells grow with the items, if far more slowly.
+        cell_rows = max(4 * CELL_ROWS.of(items), math.isqrt(n_items))
+        cells, probes = Cells.fit(in_one_cell(items), n_items, cell_rows, measured=True), in_one_cell(queries)
+        for level in cells.levels:
+            routed = materialize(level.route(probes, _sort_parts, {"n_ahead": "bigint", "parts": "array<bigint>"}))
+            counts = counts.union(routed.select(*columns))
+            probes = routed.withColumn("cell", F.explode("parts")).drop("parts", "n_ahead")
+        scored = map_tiles(probes, cells.items, _count_tile, columns)
     else:
         scored = map_all(queries, n_queries, items, _count_tile, columns)
-        counts = scored.union(queries.selectExpr("id", "0L"))
-    return counts.groupBy(F.col("id").alias(query_id)).agg(F.sum("n_ahead").alias("n_ahead"))
+    return counts.union(scored).groupBy(F.col("id").alias(query_id)).agg(F.sum("n_ahead").alias("n_ahead"))
 
 
-def _route(queries: DataFrame, cells: Cells, items: Placed) -> DataFrame:
-    """Add ``n_ahead`` for the cells wholly before the target, and list the ``undecided`` cells."""
-    centres, sizes, radii = cells.centres, items.sizes, cells.radii(items.rows)
-
-    @F.arrow_udf("struct<n_ahead: bigint, undecided: array<int>>")
-    def sort_cells(vectors: pa.Array, target_scores: pa.Array) -> pa.Array:
-        units, scores = to_units(vectors), target_scores.to_numpy()[:, None]
-        counts, undecided = [], []
-        for rows in row_chunks(len(units), len(centres)):
-            to_centres = angles(units[rows] @ centres.T)
-            ahead = to_centres + radii < angles(scores[rows] + SCORE_STEP)
-            behind = to_centres - radii > angles(scores[rows] - SCORE_STEP)
-            counts.append(ahead @ sizes)
-            undecided.append(true_columns(~(ahead | behind)))
-        return pa.StructArray.from_arrays(
-            [np.concatenate(counts), pa.concat_arrays(undecided)], ["n_ahead", "undecided"]
-        )
-
-    return queries.select("*", F.inline(F.array(sort_cells("vector", "score"))))
+def _sort_parts(queries: pa.Table, parts: pa.Table) -> dict:
+    """``n_ahead`` for the parts wholly before each target, and the ``parts`` that are still undecided."""
+    units, scores = to_units(queries["vector"]), queries["score"].to_numpy()[:, None]
+    centres, sizes, radii = to_matrix(parts["vector"]), parts["size"].to_numpy(), parts["radius"].to_numpy()
+    counts, undecided = [], []
+    for rows in row_chunks(len(units), len(centres)):
+        to_centres = angles(units[rows] @ centres.T)
+        ahead = to_centres + radii < angles(scores[rows] + SCORE_STEP)
+        behind = to_centres - radii > angles(scores[rows] - SCORE_STEP)
+        counts.append(ahead @ sizes)
+        undecided.append(chosen_parts(~(ahead | behind), parts))
+    return {"n_ahead": np.concatenate(counts), "parts": pa.concat_arrays(undecided)}
 
 
 def _count_tile(queries: pa.Table, items: pa.Table) -> Iterator[dict]:

@@ -7,9 +7,7 @@ what is worth keeping, so the pairs themselves never become Spark rows.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -17,7 +15,9 @@ from pyspark.sql import functions as F
 
 from soundloom.functions.sql_text import arrow_schema, ddl
 from soundloom.limits import BROADCAST_VECTORS, TILE_ROWS
+from soundloom.operators.joins import lookup
 from soundloom.sources.summaries import small_table
+from soundloom.workspace import materialize
 
 Kernel = Callable[..., Iterable[Mapping[str, object]]]
 
@@ -25,62 +25,41 @@ Kernel = Callable[..., Iterable[Mapping[str, object]]]
 _ROWS_PER_TASK = 1_000_000
 _COMPARISONS_PER_TASK = 2**31
 
-
-class Placed(NamedTuple):
-    """Rows with an ``id``, a ``vector`` and a ``cell`` number, and the count of rows in each cell."""
-
-    rows: DataFrame
-    sizes: np.ndarray
-
-    @classmethod
-    def counted(cls, rows: DataFrame, n_cells: int) -> "Placed":
-        sizes = np.zeros(n_cells, dtype=np.int64)
-        for cell, size in rows.groupBy("cell").count().collect():
-            sizes[cell] = size
-        return cls(rows, sizes)
-
-    @classmethod
-    def in_one_cell(cls, rows: DataFrame, n_rows: int) -> "Placed":
-        return cls(rows.withColumn("cell", F.lit(0)), np.array([n_rows]))
+# What the row that describes the grid of one cell takes in memory.
+_GRID_BYTES = 40
 
 
 def map_tiles(
-    left: Placed,
-    right: Placed,
+    left: DataFrame,
+    right: DataFrame,
     kernel: Kernel,
     columns: Mapping[str, str],
     links: DataFrame | None = None,
+    sizes: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Run ``kernel(left_rows, right_rows)`` so that two rows of one cell meet exactly once.
 
-    The kernel yields mappings from the names in ``columns`` to arrays. ``links`` are rows of
-    ``(cell, id, linked)`` that name a left and a right row. Each goes to the one tile where those
-    two meet, and the kernel gets them as a third table.
+    Both sides have an ``id`` and a ``cell``. The kernel yields mappings from the names in ``columns``
+    to arrays. ``links`` are rows of ``(cell, id, linked)`` that name a left and a right row. Each
+    goes to the one tile where those two meet, and the kernel gets them as a third table. If all rows
+    are in one cell, their known ``sizes`` spare counting them.
     """
-    side = TILE_ROWS.of(left.rows)
-    n_rows, n_columns = -(-left.sizes // side), -(-right.sizes // (4 * side))
-    n_tiles = n_rows * n_columns
-    if not n_tiles.any():
-        return small_table(left.rows.sparkSession, columns, [])
-    if n_tiles.sum() > np.iinfo(np.int32).max:
-        raise ValueError(f"There are too many tiles to number; raise {TILE_ROWS.key}")
-    first, height, width = map(_by_cell, (np.cumsum(n_tiles) - n_tiles, n_rows, n_columns))
-
-    def row(name: str) -> str:
-        return f"int(pmod(xxhash64({name}), {height})) * {width}"
-
-    def column(name: str) -> str:
-        return f"int(pmod(xxhash64({name}), {width}))"
-
-    def tiled(df: DataFrame, start: str, count: str, step: str) -> DataFrame:
-        tiles = f"sequence({first} + {start}, {first} + {start} + ({count} - 1) * {step}, {step})"
-        return df.withColumn("_tile", F.expr(f"explode(if({height} * {width} > 0, {tiles}, NULL))"))
-
-    left_rows = tiled(left.rows, row("id"), width, "1")
-    right_rows = tiled(right.rows, column("id"), height, width)
+    with_grid, n_tasks = _grids(left, right, sizes)
+    if not n_tasks:
+        return small_table(left.sparkSession, columns, [])
+
+    def tiled(df: DataFrame, row: str | None, column: str | None) -> DataFrame:
+        """Rows go to the row or column of the grid that the named id picks, and without one to all."""
+        df = with_grid(df)
+        for name, by in (("_row", row), ("_column", column)):
+            places = f"pmod(xxhash64({by}), {name}s)" if by else f"explode(sequence(0L, {name}s - 1))"
+            df = df.withColumn(name, F.expr(places))
+        return df.withColumn("_tile", F.expr("_row * _columns + _column")).drop("_row", "_rows", "_column", "_columns")
+
+    left_rows, right_rows = tiled(left, "id", None), tiled(right, None, "id")
     has_links = links is not None
     if has_links:
-        link_rows = tiled(links, f"{row('id')} + {column('linked')}", "1", "1")
+        link_rows = tiled(links, "id", "linked")
         # Spark converts a long run of null arrays to Arrow far more slowly than one of empty arrays.
         link_rows = link_rows.withColumn("vector", F.array())
         left_rows = left_rows.unionByName(link_rows, allowMissingColumns=True)
@@ -95,20 +74,18 @@ def map_tiles(
         parts = kernel(*tables) if tables[0].num_rows and tables[1].num_rows else ()
         return _gather(parts, schema)
 
-    # Spark would size the tasks by their input, which says little about the arithmetic in them.
-    n_tasks = max(
-        min(n_tiles.sum(), left.rows.sparkSession.sparkContext.defaultParallelism),
-        (left.sizes @ n_columns + right.sizes @ n_rows) // _ROWS_PER_TASK,
-        left.sizes.astype(float) @ right.sizes // _COMPARISONS_PER_TASK,
-    )
     # toDF gives fresh column identities, as both sides may come from one DataFrame.
     left_tiles, right_tiles = (
-        df.toDF(*df.columns).repartitionById(int(n_tasks), "_tile").groupBy("_tile")
+        df.toDF(*df.columns).repartition(n_tasks, "cell", "_tile").groupBy("cell", "_tile")
         for df in (left_rows, right_rows)
     )
     return left_tiles.cogroup(right_tiles).applyInArrow(run, ddl(columns))
 
 
+def in_one_cell(df: DataFrame) -> DataFrame:
+    return df.withColumn("cell", F.lit(0).cast("bigint"))
+
+
 def is_few(df: DataFrame, n_rows: int) -> bool:
     """Whether :func:`map_all` would send this left side whole to every task."""
     return n_rows <= BROADCAST_VECTORS.of(df)
@@ -125,12 +102,7 @@ def map_all(
     if not n_left:
         return small_table(left.sparkSession, columns, [])
     if not is_few(left, n_left):
-        return map_tiles(
-            Placed.in_one_cell(left, n_left),
-            Placed.in_one_cell(right, right.count()),
-            kernel,
-            columns,
-        )
+        return map_tiles(in_one_cell(left), in_one_cell(right), kernel, columns, sizes=(n_left, right.count()))
 
     few, schema = left.toArrow(), arrow_schema(columns)
 
@@ -143,9 +115,39 @@ def map_all(
     return right.mapInArrow(run, ddl(columns))
 
 
-def _by_cell(values: np.ndarray) -> str:
-    """SQL for the entry of ``values`` that belongs to a row's cell."""
-    return f"from_json('{values.tolist()}', 'array<int>')[cell]"
+def _grids(
+    left: DataFrame, right: DataFrame, sizes: tuple[int, int] | None
+) -> tuple[Callable[[DataFrame], DataFrame], int]:
+    """A function that adds the ``_rows`` and ``_columns`` of tiles in a row's cell, and a number of tasks.
+
+    Spark would size the tasks by their input, which says little about the arithmetic in them.
+    """
+    side, spark = TILE_ROWS.of(left), left.sparkSession
+    if sizes:
+        counts = spark.sql(f"VALUES (0L, {sizes[0]}L, {sizes[1]}L) AS counts(cell, n_left, n_right)")
+    else:
+        both = left.selectExpr("cell", "true AS is_left").union(right.selectExpr("cell", "false"))
+        counts = materialize(
+            both.groupBy("cell").agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
+        )
+    grids = counts.selectExpr("*", f"ceil(n_left / {side}) AS _rows", f"ceil(n_right / {4 * side}) AS _columns")
+    loads = [
+        "_rows * _columns",
+        "int(_rows * _columns > 1)",
+        f"(n_left * _columns + n_right * _rows) / {_ROWS_PER_TASK}",
+        f"double(n_left) * n_right / {_COMPARISONS_PER_TASK}",
+    ]
+    n_tiles, n_split, *needs = grids.selectExpr(*(x if sizes else f"nvl(sum({x}), 0)" for x in loads)).first()
+    split = grids.where("_rows * _columns > 1").select("cell", "_rows", "_columns")
+
+    def with_grid(df: DataFrame) -> DataFrame:
+        if n_split and not sizes:
+            return lookup(df, split, "cell", "left", n_split * _GRID_BYTES).fillna(1, ["_rows", "_columns"])
+        _, n_rows, n_columns = split.first() if n_split else (0, 1, 1)
+        return df.selectExpr("*", f"{n_rows}L AS _rows", f"{n_columns}L AS _columns")
+
+    # More tasks than tiles, so that hashing seldom gives one task two of a few.
+    return with_grid, int(max(min(4 * n_tiles - 3, spark.sparkContext.defaultParallelism), *needs))
 
 
 def _gather(parts: Iterable[Mapping[str, object]], schema: pa.Schema) -> pa.Table:
