@@ -5,8 +5,8 @@ the longest baskets are hardly paired at all:
 
 * Only pairs that share two baskets matter, so two items need not be paired in a basket that is the
   longest of them both. They will meet in another, and that one is added to their count.
-* The few giant baskets become bits of a mask on each item, and two masks give their share of a
-  count. Items with equal masks and equal numbers of baskets tie as neighbours, so only the lowest
+* Each item lists the giant baskets that it is in, and two such lists give the giants' share of a
+  count. Items with equal lists and equal numbers of baskets tie as neighbours, so only the lowest
   ids among them are paired there.
 
 What is left is paired in blocks of bounded size and counted before it is shuffled.
@@ -23,8 +23,6 @@ from soundloom.operators.prepare import project
 from soundloom.operators.ranking import top_per_group
 from soundloom.workspace import materialize
 
-_MASK_BITS = 63
-
 
 def frequent_neighbours(entries: DataFrame, basket_col: str, item_col: str, k: int) -> DataFrame:
     """``(<item_col>, rank, neighbour_id, n_shared, score)`` from distinct basket entries.
@@ -34,34 +32,28 @@ def frequent_neighbours(entries: DataFrame, basket_col: str, item_col: str, k: i
     """
     entries = project(entries, {basket_col: "basket", item_col: "item"})
     lengths = materialize(entries.groupBy("basket").agg(F.count("*").alias("length")))
-    giants = (
-        lengths.where(F.col("length") > TILE_ROWS.of(entries))
-        .orderBy(F.desc("length"), "basket")
-        .take(_MASK_BITS)
-    )
-    bits = [F.when(F.col("basket") == row.basket, 1 << i) for i, row in enumerate(giants)]
-    lengths = lengths.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("bigint"))
+    is_giant = f"length > {TILE_ROWS.of(entries)}"
     entries = lookup(entries, lengths, "basket")
     items = materialize(
         entries.groupBy("item")
         .agg(
             F.count("*").alias("degree"),
-            F.bit_or("bit").alias("mask"),
-            F.expr("max(struct(bit, length, basket)).basket AS longest"),
+            F.expr(f"sort_array(collect_list(if({is_giant}, basket, NULL))) AS giants"),
+            F.expr("max(struct(length, basket)).basket AS longest"),
         )
         .where("degree >= 2")
     )
     entries = materialize(lookup(entries, items, "item"))
 
-    ordinary = entries.where("bit = 0")
+    ordinary = entries.where(f"NOT {is_giant}")
     met = _paired(ordinary.where("basket != longest"), ordinary).where(
         "a.item < b.item OR basket = b.longest"
     )
     meetings = _meetings(met, counts=1)
-    if len(giants) > 1:
-        in_giants = "bit_count(mask) >= 2"
-        first_of_equals = top_per_group(items.where(in_giants), ["mask", "degree"], ["item"], k + 1)
-        members = entries.where(f"bit != 0 AND {in_giants}")
+    if lengths.where(is_giant).count() > 1:
+        in_giants = "size(giants) >= 2"
+        first_of_equals = top_per_group(items.where(in_giants), ["giants", "degree"], ["item"], k + 1)
+        members = entries.where(f"{is_giant} AND {in_giants}")
         offered = materialize(members.join(first_of_equals, "item", "left_semi"))
         met = _paired(members, offered).where("a.item != b.item")
         meetings = meetings.union(_meetings(met, counts=0))
@@ -82,7 +74,7 @@ def frequent_neighbours(entries: DataFrame, basket_col: str, item_col: str, k: i
 
 def _paired(left: DataFrame, right: DataFrame) -> DataFrame:
     sides = (
-        df.selectExpr("basket", f"struct(item, degree, mask, longest) AS {name}")
+        df.selectExpr("basket", f"struct(item, degree, giants, longest) AS {name}")
         for df, name in ((left, "a"), (right, "b"))
     )
     return join_blocks(*sides, ["basket"])
@@ -94,6 +86,6 @@ def _meetings(pairs: DataFrame, counts: int) -> DataFrame:
         "least(a.item, b.item) AS low",
         "greatest(a.item, b.item) AS high",
         "double(a.degree) * b.degree AS degrees",
-        "bit_count(a.mask & b.mask) + int(a.longest = b.longest AND a.mask = 0) AS unpaired",
+        "if(size(a.giants) = 0, int(a.longest = b.longest), size(array_intersect(a.giants, b.giants))) AS unpaired",
         f"{counts} AS counts",
     )

@@ -4,30 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundloom.operators.prepare import project
-from soundloom.sources.summaries import small_table
-
-# Probabilities in one of this many steps count as tied for the ROC area, which spares a sort.
-_ROC_STEPS = 10_000
+from soundloom.operators.ranking import running_total
 
 
 def classification_report(df: DataFrame, label_col: str, probability_col: str) -> DataFrame:
-    """One row with ``n_rows``, ``roc_area`` and ``log_loss`` over the rows with a boolean label."""
+    """One row with ``n_rows``, the exact ``roc_area`` and ``log_loss`` over the rows with a boolean label."""
     steps = (
         project(df, {label_col: "label", probability_col: "p"})
         .dropna()
-        .groupBy(F.floor(F.col("p") * _ROC_STEPS))
-        .agg(F.count_if("label"), F.count("*"), F.expr("-sum(ln(if(label, p, 1 - p)))"))
-        .collect()
+        .groupBy("p")
+        .agg(
+            F.expr("count_if(label) AS n_true"),
+            F.expr("count_if(NOT label) AS n_false"),
+            F.expr("-sum(ln(if(label, p, 1 - p))) AS loss"),
+        )
     )
-    positives = negatives = ordered_pairs = total_loss = 0
-    for _, n_true, n_rows, loss in sorted(steps):
-        ordered_pairs += n_true * (negatives + (n_rows - n_true) / 2)
-        positives, negatives = positives + n_true, negatives + n_rows - n_true
-        total_loss += loss
-    report = (
-        positives + negatives,
-        ordered_pairs / (positives * negatives) if positives and negatives else None,
-        total_loss / (positives + negatives) if steps else None,
+    return running_total(steps, [], ["p"], F.col("n_false"), "false_so_far").selectExpr(
+        "nvl(sum(n_true + n_false), 0) AS n_rows",
+        "try_divide(sum(n_true * (false_so_far - n_false / 2)), double(sum(n_true)) * sum(n_false)) AS roc_area",
+        "sum(loss) / sum(n_true + n_false) AS log_loss",
     )
-    columns = {"n_rows": "bigint", "roc_area": "double", "log_loss": "double"}
-    return small_table(df.sparkSession, columns, [report])
