@@ -15,6 +15,7 @@ from soundloom.limits import TASK_ROWS
 from soundloom.operators.joins import lookup
 from soundloom.operators.prepare import project
 from soundloom.operators.ranking import number_rows, top_per_group
+from soundloom.operators.shrinking_set import ShrinkingSet
 from soundloom.workspace import materialize
 
 
@@ -195,23 +196,13 @@ def _walk_pages(rows: DataFrame) -> DataFrame:
 
 def _walk(units: np.ndarray, start: int, horizon: float) -> tuple[np.ndarray, np.ndarray]:
     """The greedy order of rows sorted by id, and the score of each step."""
-    scale = 10**SCORE_PLACES
-    order, scores = [start], [np.nan]
-    unplaced = np.delete(np.arange(len(units)), start)
-    while len(unplaced):
-        # Placed rows are masked at first, and removed once they are half of the matrix.
-        candidates, mask = np.ascontiguousarray(units[unplaced].T) * scale, np.zeros(len(unplaced))
-        for _ in range(max(len(unplaced) // 2, min(len(unplaced), 256))):
-            steps = units[order[-1]] @ candidates
-            steps += mask
-            best = np.rint(steps, out=steps).argmax()
-            score = steps[best] / scale + 0.0
-            if horizon > -np.inf and not _beats_outside(units[start], units[order[-1]], score, horizon):
-                return np.array(order), np.array(scores)
-            order.append(unplaced[best])
-            scores.append(score)
-            mask[best] = -np.inf
-        unplaced = unplaced[mask == 0]
+    order, scores, unplaced = [start], [np.nan], ShrinkingSet(units, np.delete(np.arange(len(units)), start))
+    while len(order) < len(units):
+        best, score = unplaced.take_most_similar(units[order[-1]])
+        if horizon > -np.inf and not _beats_outside(units[start], units[order[-1]], score, horizon):
+            break
+        order.append(best)
+        scores.append(score)
     return np.array(order), np.array(scores)
 
 

@@ -1,5 +1,10 @@
 """Joins, graphs and similarity on hand-made rows, and the shape of their plans."""
 
+import re
+from pathlib import Path
+from unittest.mock import Mock
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -7,17 +12,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from soundloom import queries
-from soundloom.limits import BROADCAST_BYTES
+from soundloom.limits import BROADCAST_BYTES, TILE_ROWS
+from soundloom.operators import joins
+from soundloom.operators.cells import Cells
 from soundloom.operators.components import connected_components
+from soundloom.operators.cooccurrence import frequent_neighbours
 from soundloom.operators.grouped_kmeans import fit_per_group
 from soundloom.operators.joins import lookup
 from soundloom.operators.kmeans import assign_clusters, choose_k, fit_kmeans
+from soundloom.operators.metrics import classification_report
 from soundloom.operators.pairs import cosine_pairs
 from soundloom.operators.products import highest_products
 from soundloom.operators.recommend import build_playlists, similar_items
+from soundloom.operators.shrinking_set import ShrinkingSet
 from soundloom.operators.silhouette import silhouette
+from soundloom.operators.tiles import in_one_cell
 from soundloom.sources.summaries import small_table
-from tests.support import scores
+from soundloom.workspace import scratch, store
+from tests.support import scores, unit
 
 
 def table(spark, points, first_id=0):
@@ -121,3 +133,63 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     text = plan(queries.workout_tracks(spark, sample_dir))
     assert "GreaterThanOrEqual(energy" in text
     assert "artists" not in text and "Exchange" not in text
+
+
+def test_keys_beyond_the_list_of_hot_ones_are_salted_too(tight, monkeypatch):
+    monkeypatch.setattr(joins, "_LISTED_KEYS", 2)
+    facts = tight.range(4000).selectExpr("id AS fact", "id % 5 AS key")
+    joined = lookup(facts, tight.range(5).toDF("key"), "key")
+    assert sorted(row.fact for row in joined.collect()) == list(range(4000))
+    assert re.search(r"coalesce\(_salts#\d+L, 8\)", plan(joined))
+
+
+def test_the_index_gains_levels_and_keeps_its_cells_small(tight):
+    points = np.random.default_rng(4).normal(size=(1200, 3))
+    cells = Cells.fit(in_one_cell(table(tight, points)), len(points))
+    sizes = [row["count"] for row in cells.items.groupBy("cell").count().collect()]
+    assert len(cells.levels) == 2 and sum(sizes) == len(points) and max(sizes) <= 40
+
+
+def test_an_approximate_search_uses_the_index_however_small_its_input(spark, monkeypatch):
+    monkeypatch.setattr(Cells, "fit", Mock(side_effect=LookupError))
+    items = table(spark, np.eye(3))
+    with pytest.raises(LookupError):
+        similar_items(items, None, "id", exact=False)
+    with pytest.raises(LookupError):
+        cosine_pairs(items, items, id_col="id", min_score=0.9, exact=False)
+
+
+def test_cooccurrence_in_more_giant_baskets_than_a_word_has_bits(tight):
+    random = np.random.default_rng(5)
+    holds = random.random((100, 36)) < np.where(np.arange(100) < 80, 0.9, 0.1)[:, None]
+    assert (holds.sum(axis=1) > TILE_ROWS.of(tight.range(0))).sum() > 64
+    entries = small_table(tight, {"basket": "bigint", "item": "bigint"}, np.argwhere(holds).tolist())
+    shared = holds.T.astype(int) @ holds
+    similarity = (shared / np.sqrt(np.outer(shared.diagonal(), shared.diagonal()))).round(6) - 2 * np.eye(36)
+    best = np.argsort(-similarity, kind="stable")[:, :3]
+    expected = [(i, rank, j, shared[i, j]) for i in range(36) for rank, j in enumerate(best[i], 1)]
+    assert sorted(row[:4] for row in frequent_neighbours(entries, "basket", "item", 3).collect()) == expected
+
+
+def test_the_roc_area_tells_apart_the_closest_probabilities(spark):
+    rows = [(False, 0.5), (True, 0.5 + 1e-12), (False, 0.5 + 1e-12), (True, 0.5 + 2e-12), (None, 0.9)]
+    report = classification_report(small_table(spark, {"y": "boolean", "p": "double"}, rows), "y", "p")
+    assert report.first() == (4, 3.5 / 4, pytest.approx(np.log(2)))
+
+
+@pytest.mark.parametrize("n_rows", [1, 100, 1500])
+def test_a_shrinking_set_gives_the_steps_of_brute_force(n_rows):
+    units = unit(np.random.default_rng(6).integers(-2, 3, (n_rows, 4)).astype(float))
+    remaining, is_left, query = ShrinkingSet(units, np.arange(n_rows)), np.ones(n_rows, bool), units[0]
+    for _ in range(n_rows):
+        offers = np.where(is_left, (units @ query).round(6), -np.inf)
+        assert remaining.take_most_similar(query) == (offers.argmax(), offers.max())
+        is_left[offers.argmax()], query = False, units[offers.argmax()]
+
+
+def test_scratch_tables_go_with_their_block_and_stored_ones_stay(spark):
+    with scratch(spark) as keep:
+        passing = keep(spark.range(3))
+        lasting = store(passing)
+    assert lasting.count() == 3
+    assert not any(Path(urlparse(file).path).exists() for file in passing.inputFiles())
