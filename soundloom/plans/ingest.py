@@ -1,6 +1,6 @@
 """Inspecting, loading, comparing and exporting the catalogue as CSV files."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundloom.functions.sql_text import ddl
@@ -10,10 +10,11 @@ from soundloom.operators.prepare import schema_report
 from soundloom.operators.ranking import first_rows, top_per_group
 from soundloom.schema import CATALOG, FEATURES, TRACK_DETAILS
 from soundloom.sources.csv_files import (
-    header_lines,
     line_fault,
     list_files,
+    parse_lines,
     read_csv,
+    read_lines,
     read_standard_csv,
     scan_csv,
     write_standard_csv,
@@ -21,6 +22,7 @@ from soundloom.sources.csv_files import (
 from soundloom.sources.filesystem import escaped
 from soundloom.sources.outputs import Output, Version, fingerprint
 from soundloom.sources.summaries import small_table
+from soundloom.workspace import scratch
 
 # For a first look at an export: dates and flags stay text, and features take half the space.
 RAW_COLUMNS = CATALOG | dict.fromkeys(FEATURES, "float")
@@ -87,21 +89,18 @@ def load_catalog(spark: SparkSession, path: str, out_dir: str) -> Version:
     """Store an export as ``catalog``, with one row per track.
 
     Bad lines go to ``quarantine``, and ``dropped`` counts by reason the lines that are not in the
-    catalogue. Nothing is done if the same files have been loaded before.
+    catalogue. The export is read and parsed once, and not at all if the same files were loaded before.
     """
 
     def build(version: Version) -> None:
-        lines, seen = scan_catalog(spark, path), Observation()
-        catalog = version.write("catalog", one_row_per_track(lines))
-        quarantine = version.write(
-            "quarantine",
-            lines.observe(seen, F.expr("count_if(reason IS NULL) AS n_sound"))
-            .where("reason IS NOT NULL")
-            .select("file_name", "line", "reason"),
-        )
-        repeats = small_table(
-            spark, DROPPED, [("repeated_track_id", seen.get["n_sound"] - catalog.count())]
-        )
+        with scratch(spark) as keep:
+            lines = scan_catalog(spark, path).drop("corrupt_record")
+            lines = keep(lines.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+            catalog = version.write("catalog", one_row_per_track(lines))
+            bad = lines.where("reason IS NOT NULL").select("file_name", "line", "reason")
+            quarantine = version.write("quarantine", bad)
+            n_repeats = lines.where("reason IS NULL").count() - catalog.count()
+        repeats = small_table(spark, DROPPED, [("repeated_track_id", n_repeats)])
         version.write("dropped", repeats.union(quarantine.groupBy("reason").count()))
 
     return Output(spark, out_dir).build_once(fingerprint(list_files(spark, path)), build)
@@ -112,37 +111,41 @@ def load_flawless_files(spark: SparkSession, path: str, out_dir: str) -> DataFra
 
     A file is loaded wholly or not at all, and only once: later runs know it by its name.
     """
-    lines = scan_csv(spark, path, CATALOG).withColumn("fault", line_fault(len(CATALOG)))
-    counts = lines.groupBy("file_name").agg(
-        F.count("*").alias("n_lines"),
-        F.expr("count_if(fault = 'too_few_fields') AS n_short"),
-        F.expr("count_if(fault = 'too_many_fields') AS n_long"),
-        F.expr("count_if(fault = 'unreadable_value') AS n_unparsed"),
-    )
-    report = (
-        header_lines(spark, path)
-        .groupBy("file_name")
-        .agg(F.every(F.col("header") == ",".join(CATALOG)).alias("header_ok"))
-        .join(counts, "file_name", "left")
-        .fillna(0)
-        .withColumn("accepted", F.expr("header_ok AND n_short + n_long + n_unparsed = 0"))
-    )
-
     output = Output(spark, out_dir)
     earlier = output.versions()
-    with output.commit() as version:
-        report = version.write("report", report)
+    with scratch(spark) as keep, output.commit() as version:
+        lines = keep(
+            parse_lines(read_lines(spark, path).where("is_header OR line != ''"), CATALOG).select(
+                "file_name",
+                *CATALOG,
+                F.when(F.col("is_header"), F.col("line") == ",".join(CATALOG)).alias("header_ok"),
+                F.when(~F.col("is_header"), line_fault(len(CATALOG))).alias("fault"),
+            )
+        )
+        report = version.write("report", _file_report(lines))
         new_files = report.where("accepted").select("file_name")
         if earlier:
             loaded_before = output.read_all("report", earlier).where("accepted")
             new_files = new_files.join(loaded_before, "file_name", "left_anti")
-        rows = scan_csv(spark, path, CATALOG, "DROPMALFORMED").select("file_name", *CATALOG)
+        rows = lines.where("header_ok IS NULL").select("file_name", *CATALOG)
         version.write("rows", lookup(rows, new_files, "file_name", "left_semi"))
 
     loaded = output.read_all("rows").groupBy("file_name").agg(F.count("*").alias("n_loaded"))
     return report.join(loaded, "file_name", "left").fillna(0)
 
 
+def _file_report(lines: DataFrame) -> DataFrame:
+    """The faults of each file, from lines on which only a header has a value for ``header_ok``."""
+    counts = lines.groupBy("file_name").agg(
+        F.every("header_ok").alias("header_ok"),
+        F.expr("count_if(header_ok IS NULL) AS n_lines"),
+        F.expr("count_if(fault = 'too_few_fields') AS n_short"),
+        F.expr("count_if(fault = 'too_many_fields') AS n_long"),
+        F.expr("count_if(fault = 'unreadable_value') AS n_unparsed"),
+    )
+    return counts.withColumn("accepted", F.expr("header_ok AND n_short + n_long + n_unparsed = 0"))
+
+
 def snapshot_diff(stored: DataFrame, export: DataFrame) -> DataFrame:
     """The tracks that an export adds, removes or changes, with the names of the changed columns.
 

@@ -1,12 +1,14 @@
 """Reading and writing CSV files with a header line."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from soundloom.functions.sql_text import ddl
+from soundloom.functions.sql_text import ddl, quoted
 from soundloom.sources.filesystem import depth
 
 MODES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")
@@ -24,11 +26,6 @@ _STANDARD_CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Noncharacters, which text does not contain, as separator and quote make each line one field.
-_WHOLE_LINES = {"header": True, "sep": "\uffff", "quote": "\ufffe"}
-
-_BLANK = r"\A[\x00-\x20]++\z"
-
 # A field of Spark's own dialect, with the comma before it.
 _FIELD = r',(?:"(?:[^"\\]++|\\.)*+")?+[^,]*+'
 
@@ -63,39 +60,49 @@ def scan_csv(
     Returns ``file_name``, the raw ``line``, the columns and ``corrupt_record``, which repeats a line
     that has the wrong number of fields or an unreadable one. ``PERMISSIVE`` keeps such lines with the
     fields that could be read, ``DROPMALFORMED`` drops them and ``FAILFAST`` fails on the first.
-    Headers and empty lines are skipped; a stream also skips lines of nothing but white space.
+    Each file's first line, and empty lines, are skipped.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    # A typed scan would check only the fields that a query uses, so a line could be malformed for
-    # one query and sound for the next. Whole lines are read instead, and parsed in one expression.
-    reader = spark.readStream if streaming else spark.read
-    lines = reader.options(**_WHOLE_LINES, recursiveFileLookup=True).csv(path, schema="line string")
-    parsed = F.from_csv(
-        "line",
-        ddl({**columns, "corrupt_record": "string"}),
-        {
-            "columnNameOfCorruptRecord": "corrupt_record",
-            "dateFormat": "yyyy-MM-dd",
-            "enableDateTimeParsingFallback": "false",
-        },
-    )
-    file_name = _relative_name(spark, path).alias("file_name")
-    rows = lines.select(file_name, "line", F.inline(F.array(parsed)))
+    lines = read_lines(spark, path, streaming).where("NOT is_header AND line != ''")
+    rows = parse_lines(lines.drop("is_header"), columns)
     if mode == "DROPMALFORMED":
         return rows.where("corrupt_record IS NULL")
-    if not streaming:
-        # The CSV reader passes over lines of white space, which are malformed too. Spark leaves this
-        # scan out of a query that keeps only rows with some value.
-        blank = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").rlike(_BLANK))
-        blank = blank.select(file_name, F.expr("value AS line"), F.expr("value AS corrupt_record"))
-        rows = rows.unionByName(blank, allowMissingColumns=True)
     if mode == "FAILFAST":
         failure = "raise_error(concat('MALFORMED line in ', file_name, ': ', line))"
         rows = rows.where(f"if(corrupt_record IS NULL, true, {failure})")
     return rows
 
 
+def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """``(file_name, line, is_header)`` for every line of the files below ``path``, whatever it holds."""
+    reader = spark.readStream if streaming else spark.read
+    lines = reader.text(path, recursiveFileLookup=True).select(
+        _relative_name(spark, path).alias("file_name"),
+        F.col("value").alias("line"),
+        F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS opening"),
+    )
+    return lines.mapInArrow(_mark_headers, "file_name string, line string, is_header boolean")
+
+
+def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add the typed columns of ``line``, and ``corrupt_record``.
+
+    A typed scan would check only the fields that a query uses, so a line could be malformed for one
+    query and sound for the next. One expression here always parses them all.
+    """
+    options = {
+        "columnNameOfCorruptRecord": "corrupt_record",
+        "dateFormat": "yyyy-MM-dd",
+        "enableDateTimeParsingFallback": "false",
+    }
+    # from_csv ends a record at U+FFFF, so a carriage return, which no line holds, stands in for that.
+    unsafe, stand_in, fields = F.lit("\uffff"), F.lit("\r"), {**columns, "corrupt_record": "string"}
+    parsed = F.from_csv(F.replace("line", unsafe, stand_in), ddl(fields), options)
+    restored = {name: F.replace(quoted(name), stand_in, unsafe) for name, kind in fields.items() if kind == "string"}
+    return lines.select("*", F.inline(F.array(parsed))).withColumns(restored)
+
+
 def line_fault(n_columns: int) -> Column:
     """Why a line of :func:`scan_csv` is malformed; null if it is not."""
     n_fields = F.regexp_count(F.concat(F.lit(","), "corrupt_record"), F.lit(_FIELD))
@@ -106,18 +113,6 @@ def line_fault(n_columns: int) -> Column:
     )
 
 
-def header_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The first line of every non-empty file below ``path``: ``(file_name, file_path, header)``."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    return (
-        lines.where("_metadata.file_block_start = 0")
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("header"))
-        .withColumn("file_name", _relative_name(spark, path, "file_path"))
-    )
-
-
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``(path, length, modificationTime)`` of the files below ``path``, without opening them."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
@@ -134,9 +129,20 @@ def read_standard_csv(spark: SparkSession, path: str, schema: StructType | str)
     return read_csv(spark, path, schema=schema, multiLine=True, mode="FAILFAST", **_STANDARD_CSV)
 
 
-def _relative_name(spark: SparkSession, root: str, file_path: str = "_metadata.file_path") -> Column:
+def _mark_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task reads blocks of files in turn, so a header is the line at which a file's first block opens."""
+    last = pa.array([0])
+    for batch in batches:
+        openings = batch["opening"]
+        opens = pc.not_equal(openings, pa.concat_arrays([last, openings[:-1]]))
+        is_header = pc.and_(opens, pc.not_equal(openings, 0))
+        yield batch.drop_columns("opening").append_column("is_header", is_header)
+        last = openings[-1:]
+
+
+def _relative_name(spark: SparkSession, root: str) -> Column:
     """A file's path below ``root``. A subfolder of ``part-`` files counts as one file."""
     up_to_root = rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{0,{depth(spark, root)}}}/"
     below_root = r"([^/]++(?:/(?!part-\d[^/]*+$)[^/]++)*+)"
-    encoded = F.regexp_extract(file_path, up_to_root + below_root, 1)
+    encoded = F.regexp_extract("_metadata.file_path", up_to_root + below_root, 1)
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -117,3 +117,35 @@ def test_a_large_delivery_with_a_huge_field_is_read_whole(spark):
     records = read_records(files, "csv_text", CATALOG, ["file_id"])
     summary = records.selectExpr("count(*)", "max(length(title))", "every(place = track_id + 1)")
     assert summary.first() == (5000, 1_000_000, True)
+
+
+def test_lines_are_read_whole_whatever_they_hold(spark, tmp_path):
+    titles, bad = ["a\uffffb", "\ufffec\ufffe", "d\u2028e"], ["\ufffe9,x\uffffy", " \t", CSV_HEADER]
+    sound = [csv_line(i, title=title) for i, title in enumerate(titles)]
+    folder = str(Path(write(tmp_path / "in" / "a.csv", "", *sound, *bad)).parent)
+    loaded = ingest.load_catalog(spark, folder, str(tmp_path / "out"))
+    assert sorted(loaded.read("catalog").select("track_id", "title").collect()) == list(enumerate(titles))
+    assert sorted(row.line for row in loaded.read("quarantine").collect()) == sorted(bad)
+
+    streamed = []
+    writer = ingest.scan_catalog(spark, folder, streaming=True).writeStream.trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, _: streamed.extend(batch.collect())).start().awaitTermination()
+    assert [row.line if row.reason else row.title for row in streamed] == titles + bad
+
+
+def test_only_a_files_first_line_is_its_header_however_it_is_split(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 200)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    for name, length in {"long": 300, "a": 6, "b": 0, "c": 2}.items():
+        write(tmp_path / name, "-1", *map(str, range(length)))
+    found = scan_csv(session, str(tmp_path), {"n": "int"}).collect()
+    assert sorted(row.n for row in found) == sorted([*range(300), *range(6), *range(2)])
+
+
+def test_the_raw_scan_keeps_dates_as_text_and_the_readable_fields_of_bad_lines(spark, tmp_path):
+    bad = csv_line(2, tempo="fast")
+    path = write(tmp_path / "a.csv", CSV_HEADER, csv_line(1, release_date="soon"), bad)
+    rows = ingest.scan_raw_catalog(spark, path).select("track_id", "release_date", "tempo", "corrupt_record")
+    assert rows.collect() == [(1, "soon", 0.5, None), (2, "2024-01-31", None, bad)]
