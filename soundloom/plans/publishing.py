@@ -3,17 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundloom.limits import TASK_ROWS
-from soundloom.operators.joins import lookup, split_by_keys
-from soundloom.operators.ranking import number_rows
+from soundloom.operators.joins import lookup
 from soundloom.sources.filesystem import escaped
 from soundloom.sources.outputs import Output
-from soundloom.workspace import materialize
 
 DOCUMENT_SCHEMA = """
     playlist_id bigint,
     playlist_name string,
-    page int,
     entries array<struct<track_id: bigint, title: string, artists: string, duration_ms: bigint>>"""
 
 # By slot, then time of adding, then track, with nulls last.
@@ -25,30 +21,20 @@ def publish_playlists(
 ) -> None:
     """Write one document per playlist, with its known tracks in order, as a new version.
 
-    That document is page 0. Only a playlist with more entries than a task should hold, and than a
-    browser could load, continues in further pages.
+    A document is one row, so the longest playlist has to fit in the memory of a task.
     """
-    page_rows = TASK_ROWS.of(playlists)
     rows = playlist_tracks.select("playlist_id", "track_id", "slot", "added_at").distinct()
     entries = lookup(rows, tracks.select("track_id", "title", "artists", "duration_ms"), "track_id")
     entries = entries.selectExpr(
         "playlist_id",
-        "0 AS page",
         f"{_ENTRY_ORDER} AS place",
         "struct(track_id, title, artists, duration_ms) AS entry",
     )
-    too_long = playlist_tracks.groupBy("playlist_id").count().where(F.col("count") > page_rows)
-    if not too_long.isEmpty():
-        long, short = split_by_keys(materialize(entries), too_long, "playlist_id")
-        numbered = number_rows(long, ["playlist_id"], ["place"], "number")
-        paged = numbered.withColumn("page", F.expr(f"int((number - 1) div {page_rows})"))
-        entries = short.unionByName(paged.drop("number"))
-
-    pages = entries.groupBy("playlist_id", "page").agg(
+    lists = entries.groupBy("playlist_id").agg(
         F.expr("sort_array(collect_list(struct(place, entry))).entry AS entries")
     )
-    documents = playlists.join(pages, "playlist_id", "left").selectExpr(
-        "playlist_id", "playlist_name", "nvl(page, 0) AS page", "nvl(entries, array()) AS entries"
+    documents = playlists.join(lists, "playlist_id", "left").selectExpr(
+        "playlist_id", "playlist_name", "nvl(entries, array()) AS entries"
     )
     with Output(playlists.sparkSession, out_dir).commit() as version:
         documents.write.json(version.path("documents"), ignoreNullFields=False)
@@ -61,19 +47,12 @@ def read_documents(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def summarize_documents(documents: DataFrame) -> DataFrame:
-    """One line per published playlist, by which to check a publication."""
-    pages = documents.selectExpr(
+    """One line per document, by which to check a publication. A ``total_ms`` beyond a bigint is null."""
+    return documents.selectExpr(
         "playlist_id",
         "playlist_name",
-        "page",
-        "size(entries) AS n_entries",
-        "aggregate(entries.duration_ms, 0L, (total, ms) -> total + nvl(ms, 0)) AS total_ms",
-        "array_join(cast(entries.track_id AS array<string>), ',') AS ids",
+        "bigint(size(entries)) AS n_entries",
+        "aggregate(entries.duration_ms, 0L, (total, ms) -> try_add(total, nvl(ms, 0))) AS total_ms",
+        "array_join(cast(entries.track_id AS array<string>), ',') AS track_ids",
         "get(entries, 0).title AS first_title",
     )
-    return pages.groupBy("playlist_id", "playlist_name").agg(
-        F.expr("sum(n_entries) AS n_entries"),
-        F.expr("sum(total_ms) AS total_ms"),
-        F.expr("listagg(ids, ',') WITHIN GROUP (ORDER BY page) AS track_ids"),
-        F.expr("min_by(first_title, page) AS first_title"),
-    )
