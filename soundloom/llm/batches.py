@@ -1,12 +1,14 @@
 """Feeding texts to NumPy code in slices of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundloom.functions.sql_text import arrow_schema, ddl, quoted
@@ -18,6 +20,21 @@ Fields = Mapping[str, str]
 Columns = Mapping[str, Any]
 
 
+class _ByValue:
+    """Unpickles as the wrapped object. A plain broadcast would name its class, which executors may lack."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object together with its code. A worker keeps it from one task to the next."""
+    return spark.sparkContext.broadcast(_ByValue(model))
+
+
 def text_bytes(name: str) -> Column:
     """A text column as UTF-8, with null as empty. Bytes survive even where they are not valid UTF-8."""
     return F.coalesce(F.col(quoted(name)), F.lit("")).cast("binary")

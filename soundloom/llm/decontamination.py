@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from soundloom.functions.sql_text import quoted
 from soundloom.llm.arrays import merged_spans
-from soundloom.llm.batches import Columns, entries, lists_by_row, per_text, text_bytes
+from soundloom.llm.batches import Columns, entries, lists_by_row, per_text, share, text_bytes
 from soundloom.llm.documents import SPANS, digest, with_fields, with_results
 from soundloom.llm.words import FOLDED, Words
 from soundloom.operators.joins import size_in_bytes
@@ -94,7 +94,7 @@ def find_contamination(
     def scanned(df: DataFrame, shard: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("id", "text"), n_shards) == shard).toArrow()
         windows = WindowSet(part["id"].to_pylist(), part["text"].to_pylist(), window)
-        scan = partial(_scan, docs.sparkSession.sparkContext.broadcast(windows))
+        scan = partial(_scan, share(docs.sparkSession, windows))
         return with_fields(df, per_text(scan, _HITS, text))
 
     if n_shards == 1:

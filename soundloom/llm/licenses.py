@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from soundloom.llm.arrays import merged_spans
-from soundloom.llm.batches import Columns, per_text, text_bytes
+from soundloom.llm.batches import Columns, per_text, share, text_bytes
 from soundloom.llm.documents import with_fields
 from soundloom.llm.license_templates import NAMES, NOTICES
 from soundloom.llm.suffix_automaton import SuffixAutomaton
@@ -65,9 +65,7 @@ def scan_licenses(
 
     Every row is returned, repeated ones too, without a shuffle. Null and empty texts have no spans.
     """
-    scanner = docs.sparkSession.sparkContext.broadcast(
-        LicenseScanner(names, notices, min_match, max_gap, min_coverage)
-    )
+    scanner = share(docs.sparkSession, LicenseScanner(names, notices, min_match, max_gap, min_coverage))
     return with_fields(docs, per_text(lambda batch: scanner.value.scan(batch), _FIELDS, text_bytes(text_col)))
 
 
@@ -78,7 +76,7 @@ class LicenseScanner:
         self, names: Mapping[str, str], notices: Mapping[str, str], min_match: int, max_gap: int, min_coverage: float
     ):
         templates = Words([text.encode() for text in [*names, *notices.values()]], FOLDED)
-        if min(min_match, *templates.counts) < 2:
+        if min([min_match, *templates.counts]) < 2:
             raise ValueError("Names, notices and matches need at least two words")
         self._names, self._labels = list(names), [*names.values(), *notices]
         self._sizes = templates.counts.tolist()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from soundloom.functions.sql_text import quoted
 from soundloom.llm.arrays import ranges
-from soundloom.llm.batches import Columns, rows_from_texts, text_bytes
+from soundloom.llm.batches import Columns, rows_from_texts, share, text_bytes
 from soundloom.llm.bin_plan import Placement, plan_bins
 from soundloom.llm.documents import unused_name, with_fields
 from soundloom.llm.tokenizer import TOKENIZER_SLICE_BYTES, TextEncoder
@@ -35,7 +35,7 @@ def tokenized_pieces(
     """
     texts = docs.select(F.col(quoted(id_col)).alias("id"), text_bytes(text_col).alias("text"))
     fields = {"id": texts.dtypes[0][1], "piece": "int", "start": "bigint", "length": "bigint", "token_ids": "binary"}
-    cut = partial(_pieces, docs.sparkSession.sparkContext.broadcast(encoder), end_id, capacity)
+    cut = partial(_pieces, share(docs.sparkSession, encoder), end_id, capacity)
     return rows_from_texts(texts, cut, fields, TOKENIZER_SLICE_BYTES).withColumnRenamed("id", id_col)
 
 
@@ -58,7 +58,7 @@ def pack(pieces: DataFrame, order: Sequence[str], capacity: int = 4096, length_c
     rows = pieces.select(F.struct("*").alias("piece"), F.xxhash64(source.file_path, source.row_index).alias("tie"))
     numbered = number_rows(rows, [], [*(F.col("piece")[name] for name in [length_col, *order]), "tie"], "number")
     number = unused_name("_number", pieces)
-    places = _places(pieces.sparkSession.sparkContext.broadcast(plan), F.col(number) - 1)
+    places = _places(share(pieces.sparkSession, plan), F.col(number) - 1)
     return with_fields(numbered.select("piece.*", F.col("number").alias(number)), places).drop(number)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundloom.llm.arrays import mix, run_starts
-from soundloom.llm.batches import Columns, entries, lists_by_row, per_text, rows_from_texts, slices, text_bytes
+from soundloom.llm.batches import Columns, entries, lists_by_row, per_text, rows_from_texts, share, slices, text_bytes
 from soundloom.llm.documents import with_fields
 from soundloom.llm.pu_learning import Examples, fit_weights
 from soundloom.llm.words import FOLDED, Words
@@ -65,7 +65,7 @@ class ToxicityModel:
         Every row is returned, repeated ones too, without a shuffle. Null and empty texts get the
         lowest score, as does any text without evidence.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
+        model = share(docs.sparkSession, self)
 
         def scores(batch: pa.RecordBatch) -> Columns:
             return {out: model.value.vocabulary.examples(batch["text"]).probabilities(model.value.weights)}
@@ -96,7 +96,7 @@ def fit_toxicity(
     if not 0 <= prior <= 1:
         raise ValueError("The prior must be between 0 and 1")
     confirmed, corpus = (df.select(text_bytes(text_col).alias("text")) for df in (confirmed, corpus))
-    broadcast, n_corpus = corpus.sparkSession.sparkContext.broadcast, corpus.count()
+    broadcast, n_corpus = partial(share, corpus.sparkSession), corpus.count()
     with scratch(corpus.sparkSession) as keep:
         confirmed = keep(_sample(confirmed, confirmed.count(), max_confirmed))
         n_confirmed = confirmed.count()
