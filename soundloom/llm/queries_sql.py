@@ -32,7 +32,8 @@ marked AS (
     SELECT row, place, word, count(repeated) OVER (PARTITION BY row ORDER BY place ROWS 34 PRECEDING) > 0 AS removed
     FROM windows LEFT JOIN repeats USING (content)),
 totals AS (
-    SELECT row, count(*) FILTER (removed) AS n_removed, string_agg(word, ' ' ORDER BY place) FILTER (NOT removed) AS kept
+    SELECT row, count(*) FILTER (removed) AS n_removed,
+        string_agg(word, ' ' ORDER BY place) FILTER (NOT removed) AS kept
     FROM marked GROUP BY row)
 SELECT doc_id, len(words) AS n_words, coalesce(n_removed, 0) AS n_removed, sha256(coalesce(kept, '')) AS kept_sha256
 FROM texts LEFT JOIN totals USING (row)
@@ -44,11 +45,13 @@ items AS (
     SELECT item_id::VARCHAR AS item, {_FOLDED_WORDS} AS words, least(len(words), 10) AS size
     FROM benchmark WHERE size > 0),
 wanted AS (
-    SELECT item, unnest([array_to_string(words[i + 1 : i + size], ' ') FOR i IN range(len(words) - size + 1)]) AS content
+    SELECT item,
+        unnest([array_to_string(words[i + 1 : i + size], ' ') FOR i IN range(len(words) - size + 1)]) AS content
     FROM items),
 words AS (SELECT row, unnest(range(len(words))) AS place, unnest(words) AS word FROM texts),
 ahead AS (
-    SELECT row, place, list(word) OVER (PARTITION BY row ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next
+    SELECT row, place,
+        list(word) OVER (PARTITION BY row ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next
     FROM words),
 windows AS (
     SELECT row, place, size, array_to_string(next[:size], ' ') AS content

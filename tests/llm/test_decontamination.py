@@ -28,7 +28,8 @@ def brute_force(rows):
 @pytest.mark.parametrize("shard_bytes", [2**20, 200], ids=["whole", "in shards"])
 def test_hits_against_brute_force(spark, shard_bytes):
     words = QUESTION.split()
-    texts = [f"a {', '.join(words[3:17]).upper()} short item", " ".join(words[:9]), "short", "item, no ID", QUESTION * 2]
+    texts = [f"a {', '.join(words[3:17]).upper()} short item", " ".join(words[:9])]
+    texts += ["short", "item, no ID", QUESTION * 2]
     rows = [*enumerate(texts), (0, texts[0]), *odd_rows(), (7, f"{prose('long', 100_000)} {QUESTION}")]
     result = find_contamination(documents(spark, rows, "n_hit", "item_ids"), benchmark(spark), shard_bytes=shard_bytes)
     assert result_rows(result, "doc_id", "n_words", "n_hit", "item_ids") == in_order(brute_force(rows))

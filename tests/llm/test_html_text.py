@@ -13,9 +13,14 @@ A, B, C = (prose(name, 40) for name in "abc")
 LINKS = "".join(f"<li><a href='/{i}'>Section {i}</a>" for i in range(8))
 STORY = f"<h1>Title</h1><p>{A}<p>Yes.<p>{B}</p>"
 TEXT = f"Title\n{A}\nYes.\n{B}"
+FRAGMENTS = "<p> </p> <a> </a> <li> <ul> <td> <tr> <article> </article> <h1> <nav> <svg> <br/> <div/>".split()
+FRAGMENTS += ["<![x", "<!--", "<", "&#x110000;", "a"]
 
 PAGES = {
-    "density alone": (f"<div><ul>{LINKS}</ul></div><div>Buy our things today</div><div>{STORY}</div><div>(c) Us</div>", TEXT),
+    "density alone": (
+        f"<div><ul>{LINKS}</ul></div><div>Buy our things today</div><div>{STORY}</div><div>(c) Us</div>",
+        TEXT,
+    ),
     "table layout": (f"<table><tr><td><a>Home</a> | <a>News</a><td>{STORY}<tr><td>(c) Us</table>", TEXT),
     "marked furniture": (
         f"<head><title>T</title><style>p{{}}</style><script>a='</p>'</script></head><header><h1>Site</h1></header>"
@@ -26,9 +31,18 @@ PAGES = {
     ),
     "wrapped in a form": (f"<form><div class='with-sidebar'><ul>{LINKS}</ul><div>{STORY}</div></div></form>", TEXT),
     "title above the text": (f"<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{A}<p>Yes.<p>{B}</div></div>", TEXT),
-    "header of the article": (f"<article><header><h1>Title</h1></header><div><p>{A}<p>Yes.<p>{B}</div></article>", TEXT),
-    "two parts": (f"<div><div><p>{A}<p>{B}<p>{A}</div><ul>{LINKS}</ul><div><p>{C}<p>{B}</div></div><div>(c) <a>Us</a></div>", "\n".join([A, B, A, C, B])),
-    "dense quotation": (f"<ul>{LINKS}</ul><div><p>So:<blockquote><p>{A}<p>{B}</blockquote><p>No.</div>", f"So:\n{A}\n{B}\nNo."),
+    "header of the article": (
+        f"<article><header><h1>Title</h1></header><div><p>{A}<p>Yes.<p>{B}</div></article>",
+        TEXT,
+    ),
+    "two parts": (
+        f"<div><div><p>{A}<p>{B}<p>{A}</div><ul>{LINKS}</ul><div><p>{C}<p>{B}</div></div><div>(c) <a>Us</a></div>",
+        "\n".join([A, B, A, C, B]),
+    ),
+    "dense quotation": (
+        f"<ul>{LINKS}</ul><div><p>So:<blockquote><p>{A}<p>{B}</blockquote><p>No.</div>",
+        f"So:\n{A}\n{B}\nNo.",
+    ),
     "short story beside a notice": (f"<div>{C}</div><article><h1>Hi</h1><p><b>Hi.<br></article>", "Hi\nHi."),
     "inline markup": (
         "<article><p> a<b>b</b>\n <a href=x>c</a> &amp;&#x41;&eacute; &lt;p&gt;</i><p><b>bold<br><p>next</article>",
@@ -53,7 +67,7 @@ def test_density_follows_the_published_formula():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <a> </a> <li> <ul> <td> <tr> <article> </article> <h1> <nav> <svg> <br/> <div/> <![x <!-- < &#x110000; a".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_fails(parts):
     assert "\n\n" not in main_text("".join(parts))
 

@@ -50,7 +50,8 @@ def test_every_place_of_a_name_is_found(spark):
     names = {name: folded_words(name) for name in NAMES}
     for text, n_words, spans in found:
         words = folded_words(text)
-        places = {(i, n) for n, w in names.items() for i, word in enumerate(words) if word == w[0] and words[i : i + len(w)] == w}
+        starts = ((i, name) for name in names for i, word in enumerate(words) if word == names[name][0])
+        places = [(i, name) for i, name in starts if words[i : i + len(names[name])] == names[name]]
         assert n_words == len(words)
         assert sorted((span["start"], span["name"]) for span in spans if span["name"]) == sorted(places)
 

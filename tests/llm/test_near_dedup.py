@@ -39,7 +39,8 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(left, righ
     weights = np.tile([left, right], (300, 1))
     bags = Bags(np.append(0, (weights > 0).sum(axis=1).cumsum()), elements[weights > 0], weights[weights > 0])
     rows = signatures(bags, 128)
-    estimates, exact = (rows[0::2] == rows[1::2]).mean(axis=1), np.minimum(left, right).sum() / np.maximum(left, right).sum()
+    estimates = (rows[0::2] == rows[1::2]).mean(axis=1)
+    exact = np.minimum(left, right).sum() / np.maximum(left, right).sum()
     assert estimates.mean() == pytest.approx(exact, abs=0.01)
     assert estimates.var() == pytest.approx(exact * (1 - exact) / 128, rel=0.3)
 

@@ -75,7 +75,8 @@ def test_dominating_singles_pairs_and_triples_are_fixed_for_any_count():
 
 
 @pytest.mark.parametrize(
-    ("name", "by_word", "cache_bytes"), [(TOKENIZER_FILE, True, 2**20), (TOKENIZER_FILE, True, 0), ("byte_bpe_50k.json", False, 0)]
+    ("name", "by_word", "cache_bytes"),
+    [(TOKENIZER_FILE, True, 2**20), (TOKENIZER_FILE, True, 0), ("byte_bpe_50k.json", False, 0)],
 )
 def test_the_encoder_gives_the_ids_of_whole_texts(name, by_word, cache_bytes, monkeypatch):
     monkeypatch.setattr(tokenizer, "_CACHE_BYTES", cache_bytes)
@@ -83,7 +84,8 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name, by_word, cache_bytes, mo
     encoder = TextEncoder(name, by_word)
     for start in (3, 0, 1):
         ids, counts = encoder.encode(pa.array(texts, pa.binary())[start:], 1)
-        assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == [ids_of(t, name) for t in texts[start:]]
+        found = [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])]
+        assert found == [ids_of(text, name) for text in texts[start:]]
 
 
 def test_documents_come_back_from_their_sequences(spark):
@@ -92,7 +94,10 @@ def test_documents_come_back_from_their_sequences(spark):
     packed = pack(pieces.selectExpr("*", "'x' AS offset", "'x' AS _number", "'x' AS _range"), ["doc_id"], 256)
     joined = {row.sequence_id: np.frombuffer(row.token_ids, "<u4").tolist() for row in sequences(packed).collect()}
 
-    found = [(r.doc_id, r.piece, r.start, joined[r.sequence_id][r.offset :][: r.length], r._range) for r in packed.collect()]
+    found = [
+        (row.doc_id, row.piece, row.start, joined[row.sequence_id][row.offset :][: row.length], row._range)
+        for row in packed.collect()
+    ]
     encoded = [(doc_id, ids_of(text)) for doc_id, text in rows]
     expected = [(i, at // 256, at, ids[at : at + 256], "x") for i, ids in encoded for at in range(0, len(ids), 256)]
     assert in_order(found) == in_order(expected)

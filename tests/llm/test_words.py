@@ -12,7 +12,9 @@ from tests.llm.corpora import folded_words, verbatim_words, windows
 TEXTS = st.lists(st.text("abAB1 \n\t\v.\x00\x1c\x85é ", max_size=30) | st.text("ab", max_size=80), max_size=6)
 
 
-@pytest.mark.parametrize(("rule", "split"), [(VERBATIM, verbatim_words), (FOLDED, folded_words)], ids=["verbatim", "folded"])
+@pytest.mark.parametrize(
+    ("rule", "split"), [(VERBATIM, verbatim_words), (FOLDED, folded_words)], ids=["verbatim", "folded"]
+)
 @settings(deadline=None, database=None)
 @given(texts=TEXTS, size=st.integers(1, 3))
 def test_windows_hash_alike_exactly_if_their_words_are_equal(rule, split, texts, size):
