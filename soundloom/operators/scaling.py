@@ -13,6 +13,9 @@ from soundloom.functions.numbers import deviation
 from soundloom.functions.sql_text import double_literal, quoted
 from soundloom.functions.vectors import as_vector, unpacked, vector_size
 
+# A power of two, so that dividing by it is exact, in which the square of every double is finite.
+_LARGE_UNIT = 2.0**600
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -28,16 +31,12 @@ class Scaler:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Scaler":
-        """Measure columns whose values are all finite, in one pass."""
-        means, deviations = df.agg(
-            F.expr(f"array({', '.join(f'avg(double({quoted(name)}))' for name in columns)})"),
-            F.array(*map(deviation, columns)),
-        ).first()
-        return cls(
-            tuple(columns),
-            tuple(mean or 0.0 for mean in means),
-            tuple(spread or 0.0 for spread in deviations),
-        )
+        """Measure columns whose values are all finite: in one pass, or two if squares overflow."""
+        moments = _moments(df, columns, np.ones(len(columns)))
+        too_large = ~np.isfinite(moments).all(axis=0)
+        if too_large.any():
+            moments = _moments(df, columns, np.where(too_large, _LARGE_UNIT, 1.0))
+        return cls(tuple(columns), *map(tuple, moments.tolist()))
 
     def scaled(self, prefix: str, with_mean: bool = True, with_std: bool = True) -> list[Column]:
         """The scaled columns, named ``<prefix><column>``."""
@@ -67,6 +66,9 @@ class Scaler:
         terms = []
         for name, mean, spread in zip(self.columns, self.means, self.deviations):
             term = f"double({quoted(name)})"
+            if with_std and spread > _LARGE_UNIT:
+                # Halved, so that the difference of two huge numbers stays in range.
+                term, mean, spread = f"{term} / 2", mean / 2, spread / 2
             if with_mean:
                 term = f"({term} - {double_literal(mean)})"
             if with_std:
@@ -102,3 +104,13 @@ def correlation_matrix(df: DataFrame, scaler: Scaler) -> np.ndarray:
         for (i, j), product in zip(pairs, products):
             matrix[i, j] = matrix[j, i] = product / (n_rows - 1)
     return np.clip(matrix, -1.0, 1.0)
+
+
+def _moments(df: DataFrame, columns: Sequence[str], units: np.ndarray) -> np.ndarray:
+    """The means and the deviations of columns, worked out in the given units; 0 where there is none."""
+    names = [f"x{i}" for i in range(len(columns))]
+    values = df.selectExpr(*(f"{quoted(name)} / {double_literal(unit)}" for name, unit in zip(columns, units)))
+    moments = values.toDF(*names).agg(
+        F.expr(f"array({', '.join(f'avg({name})' for name in names)})"), F.array(*map(deviation, names))
+    )
+    return np.array([[value or 0.0 for value in row] for row in moments.first()]) * units

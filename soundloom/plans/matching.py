@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundloom.functions.text import artist_names, clean_text
+from soundloom.functions.typos import one_error_apart, shortened_forms
 from soundloom.operators.joins import lookup
 from soundloom.workspace import materialize
 
@@ -92,26 +93,35 @@ def correct_requests(requests: DataFrame, tracks: DataFrame) -> DataFrame:
         .where("n_matches = 0")
         .select("request_id", *key)
     )
-    forms = """explode(array_distinct(transform(
-        sequence(0, length(title)), i -> xxhash64(artist, left(title, i) || substr(title, i + 2)))))"""
-    typed = unmatched.select(*key).distinct().selectExpr("title AS typed", "artist", f"{forms} AS form")
+    typed = materialize(unmatched.where("title IS NOT NULL").select(*key).distinct().toDF("typed", "artist"))
     known = songs.groupBy(*key).agg(
         _most_popular().alias("track_id"), F.max("popularity").alias("popularity"), F.count("*").alias("n")
     )
-    one_error = """
-        levenshtein(typed, title, 1) = 1 OR exists(sequence(1, length(title)), i ->
-            typed = overlay(title PLACING reverse(substr(title, i, 2)) FROM i))"""
+    corrections = _one_error_pairs(typed.select("typed"), tracks.select(clean_text("title")).dropna())
+    asked = materialize(lookup(typed, corrections, "typed"))
     found = materialize(
-        lookup(known.selectExpr("*", f"{forms} AS form"), materialize(typed), ["form", "artist"])
-        .where(one_error)
-        .drop("form")
-        .distinct()
+        lookup(known, asked, key)
         .groupBy(F.col("typed").alias("title"), "artist")
         .agg(_most_popular().alias("track_id"), F.sum("n").alias("n_matches"))
     )
     return lookup(unmatched, found, key).drop(*key)
 
 
+def _one_error_pairs(typed: DataFrame, titles: DataFrame) -> DataFrame:
+    """``(typed, title)`` for texts that are one error apart. Forms carry a number and not their text."""
+    typed, titles = (
+        materialize(df.distinct().toDF(name).withColumn(f"{name}_number", F.monotonically_increasing_id()))
+        for df, name in ((typed, "typed"), (titles, "title"))
+    )
+    typed_forms, title_forms = (
+        df.select(f"{name}_number", F.explode(shortened_forms(name)).alias("form"))
+        for df, name in ((typed, "typed"), (titles, "title"))
+    )
+    candidates = materialize(lookup(title_forms, materialize(typed_forms), "form").drop("form").distinct())
+    pairs = lookup(lookup(candidates, typed, "typed_number"), titles, "title_number")
+    return materialize(pairs.where(one_error_apart("typed", "title")).select("typed", "title"))
+
+
 def _most_popular() -> Column:
     """Aggregate: the track with the highest popularity, nulls last, then the lowest id."""
     return F.expr("max_by(track_id, struct(popularity, ~track_id))")
