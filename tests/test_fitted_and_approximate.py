@@ -20,16 +20,16 @@ from tests import support
 from tests.support import duck, scores, squared_gaps, timbre_vectors, unit, z_vectors
 
 on_both = pytest.mark.parametrize("tables", ["sample", "awkward"])
+on_all = pytest.mark.parametrize("tables", ["sample", "small cells", "awkward"])
 on_sample = pytest.mark.parametrize("tables", ["sample"])
 
 
 @pytest.fixture(scope="module")
 def runs(request, spark, tight, sample_dir, awkward_dir, tmp_path_factory):
-    """Each selected ``test_<query>`` has its query run beforehand, with the vector index in use."""
-    indexed = spark.newSession()
-    indexed.conf.set(limits.DIRECT_COMPARISONS.key, 0)
-    indexed.conf.set(limits.CELL_ROWS.key, 40)
-    setups = {"sample": (indexed, sample_dir), "awkward": (tight, awkward_dir)}
+    """Each selected ``test_<query>`` has its query run beforehand."""
+    fine = spark.newSession()
+    fine.conf.set(limits.CELL_ROWS.key, 40)
+    setups = {"sample": (spark, sample_dir), "small cells": (fine, sample_dir), "awkward": (tight, awkward_dir)}
 
     def run(query, session, data_dir, out_dir):
         stores = "out_dir" in query.__annotations__
@@ -134,6 +134,13 @@ def test_cluster_profiles(run):
     tempos = duck(data_dir, f"SELECT tempo FROM tracks WHERE {IS_USABLE}")["tempo"].to_numpy()
     assert sorted(result.cluster) == list(range(10)) and result.n_tracks.sum() == len(tempos)
     assert np.average(result.mean_tempo, weights=result.n_tracks) == pytest.approx(tempos.mean(), abs=1e-4)
+    # The reported means, taken as centres, must be a good clustering with about the reported sizes.
+    raw = duck(data_dir, f"SELECT {', '.join(FEATURES)} FROM tracks WHERE {IS_USABLE}").to_pandas().to_numpy()
+    means = result[[f"mean_{name}" for name in FEATURES]].to_numpy()
+    points, centres = ((values - raw.mean(axis=0)) / raw.std(axis=0, ddof=1) for values in (raw, means))
+    gaps = squared_gaps(centres, points)
+    assert_good_clustering(points, gaps.argmin(axis=0), gaps.min(axis=0), 10)
+    assert np.abs(np.bincount(gaps.argmin(axis=0)) - result.n_tracks).sum() <= 0.03 * len(points)
 
 
 @on_both
@@ -159,6 +166,9 @@ def test_timbre_clusters(run):
     assert np.allclose(result.score, (units @ centres.T).max(axis=1))
     attainable = sum(np.linalg.norm(units[result.cluster == c].sum(axis=0)) for c in range(20)) / len(units)
     assert result.score.mean() > attainable - 0.01
+    starts = (np.random.default_rng(seed).permutation(np.unique(units, axis=0))[:20] for seed in range(10))
+    best = max(scores(units, support.lloyd(units, start)[0]).max(axis=1).mean() for start in starts)
+    assert result.score.mean() >= 0.95 * best
 
 
 @on_both
@@ -185,7 +195,7 @@ def test_sound_map(run):
     assert np.allclose(run[0].sort_values("track_id")[["x", "y"]], points @ axes.T)
 
 
-@on_both
+@on_all
 def test_track_neighbours_approx(run):
     ids, points = z_vectors(run[1])
     matrix = scores(points, points) - 9 * np.eye(len(ids))
@@ -194,7 +204,7 @@ def test_track_neighbours_approx(run):
     assert np.mean([share_of_hits(rows, true_scores, ids, 10) for (_, rows), true_scores in groups]) > 0.95
 
 
-@on_both
+@on_all
 def test_playlist_continuation_approx(run):
     ids, points = timbre_vectors(run[1])
     ids, units = ids[points.any(axis=1)], unit(points[points.any(axis=1)])
@@ -208,7 +218,7 @@ def test_playlist_continuation_approx(run):
     assert len(run[0]) == 20 * len(shares) and np.mean(shares) > 0.95
 
 
-@on_both
+@on_all
 def test_new_track_duplicates_approx(run):
     ids, points = timbre_vectors(run[1])
     stored = np.isin(ids, duck(run[1], "SELECT track_id FROM tracks")["track_id"])
