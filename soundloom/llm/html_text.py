@@ -8,6 +8,7 @@ any further content must reach.
 
 import math
 from collections import defaultdict
+from collections.abc import Container
 from itertools import groupby
 
 import pyarrow as pa
@@ -95,24 +96,34 @@ def _content(density: dict[Element, float]) -> list[Element]:
         if element.parent in dense and density[element] >= threshold:
             dense[element] = best_below[element]
     parts = {part for part in dense.values() if part is heart or sums[part] > _SECOND_PART * sums[heart]}
-    return _rounded_off(parts, path, others)
+    return _story(heart, parts, dense, others) or _with_title(parts, others)
 
 
-def _rounded_off(parts: set[Element], path: list[Element], elements: list[Element]) -> list[Element]:
-    """Fit the chosen subtrees to the story's edges, which its title and short paragraphs are too thin to mark.
+def _story(heart: Element, parts: set[Element], dense: Container[Element], elements: list[Element]) -> list[Element]:
+    """The content up to the edges that the page itself gives its story, if it gives any.
 
-    The edges are those of the story element around the heart, or of a titled one within it. Failing
-    that, a list or quotation brings along the prose around it, and a part its title.
+    Density finds the content but not its edges, since titles and short paragraphs are thin, and it
+    cannot tell a story from long comments beside it. Story elements and the page's title can.
     """
-    heart = path[0]
-    around = [element for element in path if element.tag in STORIES]
+    path = _path_to_body(heart)
+    around = next((element for element in path if element.tag in STORIES), None)
+    scope = around or heart
+    titled = [
+        element
+        for element in elements
+        if element.titles and (element in dense or element in path or scope.start <= element.start < scope.stop)
+    ]
+    if articles := [element for element in titled if element.tag == "article"]:
+        return articles
     if around:
-        siblings = {story for part in parts for story in _path_to_body(part) if story.tag == around[0].tag}
-        return [story for story in siblings if story.parent is around[0].parent]
-    within = [e for e in elements if e.tag in STORIES and e.titles and heart.start <= e.start < heart.stop]
-    if within:
-        return [story for story in within if story.tag == "article"] or within
+        stories = {story for part in parts for story in _path_to_body(part) if story.tag == around.tag}
+        return [story for story in stories if story.parent is around.parent]
+    innermost = next((element for element in reversed(titled) if element.paragraphs > 2), None)
+    return [innermost] if innermost and innermost not in path[1:] else []
+
 
+def _with_title(parts: set[Element], elements: list[Element]) -> list[Element]:
+    """The parts, where a list or quotation brings along the prose around it, and the title above them."""
     running = PROSE | PROSE_PARTS - {"td"}
     parts = {next(e for e in _path_to_body(part) if e.tag not in running) for part in parts}
     first = min(parts, key=lambda part: part.start)

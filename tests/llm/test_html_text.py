@@ -13,6 +13,7 @@ A, B, C = (prose(name, 40) for name in "abc")
 LINKS = "".join(f"<li><a href='/{i}'>Section {i}</a>" for i in range(8))
 STORY = f"<h1>Title</h1><p>{A}<p>Yes.<p>{B}</p>"
 TEXT = f"Title\n{A}\nYes.\n{B}"
+COMMENT = f"<div><a>Reader</a><p>{C}</div>"
 FRAGMENTS = "<p> </p> <a> </a> <li> <ul> <td> <tr> <article> </article> <h1> <nav> <svg> <br/> <div/>".split()
 FRAGMENTS += ["<![x", "<!--", "<", "&#x110000;", "a"]
 
@@ -44,6 +45,8 @@ PAGES = {
         f"So:\n{A}\n{B}\nNo.",
     ),
     "short story beside a notice": (f"<div>{C}</div><article><h1>Hi</h1><p><b>Hi.<br></article>", "Hi\nHi."),
+    "unmarked comments": (f"<ul>{LINKS}</ul><div>{STORY}</div><div>{COMMENT * 9}</div>", TEXT),
+    "unmarked comments in main": (f"<main><article>{STORY}</article><div>{COMMENT * 9}</div></main>", TEXT),
     "inline markup": (
         "<article><p> a<b>b</b>\n <a href=x>c</a> &amp;&#x41;&eacute; &lt;p&gt;</i><p><b>bold<br><p>next</article>",
         "ab c &Aé <p>\nbold\nnext",
