@@ -13,6 +13,7 @@ import pytest
 
 import corpus_pipeline
 from soundloom.llm import queries, queries_sql
+from soundloom.llm.__main__ import main
 from soundloom.workspace import store
 from tests.llm.corpora import documents, odd_rows, prose, result_rows
 from tests.llm.test_packing import ids_of
@@ -118,3 +119,11 @@ def test_each_stage_removes_its_cases_and_no_other_document(results):
 
 def test_the_pipeline_takes_empty_tables(results):
     assert results("empty pipeline").num_rows == 0
+
+
+def test_the_command_line_writes_results(spark, small_dir, tmp_path):
+    main(["page_texts", small_dir, f"{tmp_path}/pages"])
+    assert pq.read_table(tmp_path / "pages").num_rows == pq.read_table(f"{small_dir}/pages.parquet").num_rows
+    np.array([5, 6, 0, 7, 0], "<u2").tofile(tmp_path / "tokens.bin")
+    main(["token_counts", f"{tmp_path}/tokens.bin", f"{tmp_path}/counts", "--separator", "0"])
+    assert pq.read_table(tmp_path / "counts")["n_tokens"].to_pylist() == [2, 1]
