@@ -168,9 +168,9 @@ def _document_counts(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
 
 
 def _surprise(among_confirmed: np.ndarray, in_corpus: np.ndarray, n_confirmed: int) -> np.ndarray:
-    """The Poisson log-likelihood ratio of each feature's excess; 0 unless it is twice as common."""
+    """The Poisson log-likelihood ratio of each feature's excess; 0 unless it is clearly twice as common."""
     seen, expected = among_confirmed * n_confirmed, in_corpus * n_confirmed + 0.1
-    return np.where(seen > np.maximum(2 * expected, 1.5), seen * np.log(seen / expected) - seen + expected, 0)
+    return np.where(seen - np.sqrt(seen) > 2 * expected, seen * np.log(seen / expected) - seen + expected, 0)
 
 
 def _nominate(vocabulary: Broadcast, surprise: Broadcast, batch: pa.RecordBatch) -> Columns:
