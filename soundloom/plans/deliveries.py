@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundloom.functions.text import clean_text
-from soundloom.operators.joins import lookup, split_by_keys
+from soundloom.operators.joins import lookup
 from soundloom.schema import CATALOG, TRACK_DETAILS
 from soundloom.sources.csv_texts import infer_schemas, read_records
+from soundloom.sources.keyed_tables import KeyedTable
 from soundloom.sources.outputs import Output
 from soundloom.workspace import materialize
 
@@ -42,14 +43,12 @@ def merge_deliveries(tracks: DataFrame, files: DataFrame, out_dir: str) -> DataF
 
     ``tracks`` is the catalogue to start from while nothing is stored. Each column takes its latest
     readable value, so a file that lacks a column erases nothing, and ``n_records`` counts a track's
-    accepted records. The catalogue, the list of merged ``files`` and the ``quarantine`` are
-    committed together, so a stopped run neither loses nor repeats a file.
+    accepted records. A run writes only the delivered tracks. They, the list of merged ``files`` and
+    the ``quarantine`` are committed together, so a stopped run neither loses nor repeats a file.
     """
-    output = Output(tracks.sparkSession, out_dir)
-    stored = tracks.select(*CATALOG, F.lit(0).cast("bigint").alias("n_records"))
-    if earlier := output.versions():
-        stored = earlier[-1].read("catalog")
-        files = lookup(files, output.read_all("files", earlier), "file_id", "left_anti")
+    catalog = _merged_catalog(tracks.sparkSession, out_dir)
+    if earlier := catalog.output.versions():
+        files = lookup(files, catalog.output.read_all("files", earlier), "file_id", "left_anti")
 
     reason = F.expr("if(is_ragged, 'wrong_field_count', if(track_id IS NULL, 'no_track_id', NULL))")
     records = materialize(
@@ -57,29 +56,30 @@ def merge_deliveries(tracks: DataFrame, files: DataFrame, out_dir: str) -> DataF
         .withColumn("reason", reason)
         .drop("is_ragged")
     )
-    latest_values = [
-        F.expr(f"max_by({name}, if({name} IS NULL, NULL, arrival)) AS {name}")
-        for name in TRACK_DETAILS
-    ]
-    delivered = materialize(
-        records.where("reason IS NULL")
-        .withColumn("arrival", F.struct("landed_at", "file_id", "place"))
-        .groupBy("track_id")
-        .agg(*latest_values, F.count("*").alias("n_records"))
+    accepted = records.where("reason IS NULL").selectExpr(
+        "*", "1L AS n_records", "struct(landed_at, file_id, place) AS arrival"
     )
+    catalog.change(
+        _latest_values(accepted).withColumn("arrival", F.lit(len(earlier) + 1)),
+        initial=tracks.selectExpr(*CATALOG, "0L AS n_records", "0 AS arrival"),
+        files=files.select("file_id"),
+        quarantine=records.where("reason IS NOT NULL"),
+    )
+    return read_merged_catalog(tracks.sparkSession, out_dir)
+
+
+def read_merged_catalog(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The catalogue as :func:`merge_deliveries` last left it."""
+    return _merged_catalog(spark, out_dir).read().drop("arrival")
+
+
+def _merged_catalog(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(Output(spark, out_dir), "catalog", "track_id", _latest_values)
+
 
-    # Only the delivered tracks are shuffled; the others are copied as they are.
-    touched, untouched = split_by_keys(stored, delivered, "track_id")
-    merged = (
-        delivered.alias("new")
-        .join(touched.alias("old"), "track_id", "left")
-        .selectExpr(
-            "track_id",
-            *[f"coalesce(new.{name}, old.{name}) AS {name}" for name in TRACK_DETAILS],
-            "new.n_records + nvl(old.n_records, 0) AS n_records",
-        )
+def _latest_values(rows: DataFrame) -> DataFrame:
+    """One row per track, in which each column has the non-null value with the latest ``arrival``."""
+    values = [F.expr(f"max_by({name}, if({name} IS NULL, NULL, arrival)) AS {name}") for name in TRACK_DETAILS]
+    return rows.groupBy("track_id").agg(
+        *values, F.sum("n_records").alias("n_records"), F.max("arrival").alias("arrival")
     )
-    with output.commit() as version:
-        version.write("files", files.select("file_id"))
-        version.write("quarantine", records.where("reason IS NOT NULL"))
-        return version.write("catalog", untouched.unionByName(merged))

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from soundloom.functions.periods import week_start
 from soundloom.functions.sql_text import double_literal
-from soundloom.operators.joins import split_by_keys
 from soundloom.operators.ranking import top_per_group
 from soundloom.operators.scaling import Scaler
 from soundloom.plans.sound import fit_scaler, usable
 from soundloom.schema import CATALOG, FEATURES, TRACK_DETAILS
+from soundloom.sources.keyed_tables import KeyedTable
 from soundloom.sources.outputs import Output
 
 
@@ -52,22 +52,16 @@ def upsert_catalog(tracks: DataFrame, updates: DataFrame, out_dir: str) -> DataF
 
     ``tracks`` is stored first if nothing is. Deleted tracks stay in the table ``state`` as
     tombstones, so updates may be applied again, or in batches of any order, with the same result.
-    Each run's invalid updates go to its ``quarantine``.
+    A run writes only the tracks that it changes, and its invalid updates as ``quarantine``.
     """
-    output = Output(tracks.sparkSession, out_dir)
-    if not output.versions():
-        untouched = ["false AS is_deleted", "cast(NULL AS timestamp_ntz) AS changed_at"]
-        with output.commit("initial") as version:
-            version.write(
-                "state", tracks.selectExpr(*CATALOG, *untouched, "bigint(NULL) AS last_update_id")
-            )
-
-    changes = track_states(updates)
-    touched, untouched = split_by_keys(output.latest().read("state"), changes, "track_id")
-    with output.commit() as version:
-        version.write("quarantine", invalid_updates(updates).distinct())
-        state = version.write("state", untouched.union(latest_states(touched.unionByName(changes))))
-    return state.where("NOT is_deleted").select(*CATALOG, "last_update_id")
+    state = KeyedTable(Output(tracks.sparkSession, out_dir), "state", "track_id", latest_states)
+    untouched = ["false AS is_deleted", "cast(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS last_update_id"]
+    state.change(
+        latest_states(track_states(updates)),
+        initial=tracks.selectExpr(*CATALOG, *untouched),
+        quarantine=invalid_updates(updates).distinct(),
+    )
+    return state.read().where("NOT is_deleted").select(*CATALOG, "last_update_id")
 
 
 def save_scaler(tracks: DataFrame, out_dir: str) -> None:

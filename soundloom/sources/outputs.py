@@ -24,6 +24,9 @@ from soundloom.sources.filesystem import escaped, folders_holding, touch
 
 _MARKER = "_COMMITTED"
 
+# The tag of a version that holds a whole table, where others hold only changes to it.
+SNAPSHOT = "snapshot"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -96,6 +99,12 @@ class Output:
         return Version(self.spark, f"{self.folder}/{name}", int(number), rest.rpartition("-")[0])
 
 
+def since_snapshot(versions: list[Version]) -> list[Version]:
+    """The last snapshot and the versions after it; all of them if there is none."""
+    snapshots = [i for i, version in enumerate(versions) if version.tag == SNAPSHOT]
+    return versions[max(snapshots, default=0) :]
+
+
 def fingerprint(*inputs: object) -> str:
     """A short digest of parameters and of the rows of DataFrames, whatever their order."""
     parts = [

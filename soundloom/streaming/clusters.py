@@ -68,7 +68,11 @@ def _newest_revisions(centres: DataFrame) -> DataFrame:
     return top_per_group(centres, ["week", "mood_id"], [F.desc("total_weight")], 1)
 
 
-_LOG = BatchLog({"centres": _newest_revisions})
+def _first_batches(weeks: DataFrame) -> DataFrame:
+    return weeks.groupBy("week").agg(F.min("batch").alias("batch"))
+
+
+_LOG = BatchLog({"centres": _newest_revisions, "weeks": _first_batches})
 
 
 def start_mood_tagging(
@@ -93,7 +97,8 @@ def start_cluster_centres(
     A week's vectors go to the centres as they stood before it, and each centre becomes the mean of
     its start and of everything that it has been given. Both the vectors and each week's centres are
     stored. A batch works out again only the weeks from its earliest on, which normally is just the
-    current one, so the centres do not depend on how the feed is cut up or ordered.
+    current one, and opens only the batches since those weeks began. So the centres do not depend on
+    how the feed is cut up or ordered.
     """
     model = _fixed_model(tracks, moods, out_dir)
     arrivals = upserts(usable(updates), week_start("received_at").alias("week"))
@@ -101,15 +106,19 @@ def start_cluster_centres(
     def tables_of(batch: DataFrame) -> dict[str, DataFrame]:
         spark = batch.sparkSession
         state, vectors = _Centres(None, np.ones(len(model.ids)), model.centres), batch
-        if not _LOG.is_empty(spark, out_dir):
+        if number := _LOG.next_batch(spark, out_dir):
             since = batch.agg(F.min("week")).first()[0] or date.max
             state = _Centres.before(_LOG.read(spark, out_dir, "centres"), since)
-            vectors = _LOG.read(spark, out_dir, "vectors").where(F.col("week") >= since).union(batch)
+            is_open = F.col("week") >= since
+            first_batch = _LOG.read(spark, out_dir, "weeks").where(is_open).agg(F.min("batch")).first()[0]
+            if first_batch is not None:
+                vectors = _LOG.read(spark, out_dir, "vectors", first_batch).where(is_open).union(batch)
         rows = state.rows(model.ids)
         for (week,) in sorted(vectors.select("week").distinct().collect()):
             state = state.after(week, vectors.where(F.col("week") == week))
             rows += state.rows(model.ids)
-        return {"vectors": batch, "centres": small_table(spark, _CENTRES, rows)}
+        weeks = _first_batches(batch.withColumn("batch", F.lit(number)))
+        return {"vectors": batch, "weeks": weeks, "centres": small_table(spark, _CENTRES, rows)}
 
     return _LOG.start(arrivals.select("week", model.scaler.vector()), tables_of, out_dir, interval)
 

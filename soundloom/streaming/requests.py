@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from soundloom.operators.cells import Cells
 from soundloom.operators.joins import lookup
+from soundloom.operators.neighbours import index_items
 from soundloom.operators.recommend import similar_items
 from soundloom.plans.matching import best_matches, request_keys, song_keys
 from soundloom.plans.sound import track_vectors
+from soundloom.sources.outputs import Output, Version
 from soundloom.streaming.sinks import BatchLog
 from soundloom.workspace import materialize
 
@@ -18,13 +21,22 @@ def start_song_requests(
 ) -> StreamingQuery:
     """Match each request to a usable track, once, and list the tracks most similar to that one.
 
-    A song is searched once per batch, however many listeners ask for it.
+    The catalogue's song keys, vectors and index are stored at the first start, so a batch derives
+    none of them. A song is searched once per batch, however many listeners ask for it.
     """
-    catalog = track_vectors(tracks, "title", "artists", "popularity")
+
+    def prepare(version: Version) -> None:
+        catalog = track_vectors(tracks, "title", "artists", "popularity")
+        version.write("songs", song_keys(catalog))
+        index_items(catalog, "track_id").save(version)
+
+    prepared = Output(tracks.sparkSession, f"{out_dir}/catalog").build_once("fixed", prepare)
+    songs, index = prepared.read("songs"), Cells.load(prepared)
+    vectors = index.items.selectExpr("id AS track_id", "vector")
 
     def tables_of(batch: DataFrame) -> dict[str, DataFrame]:
-        matched = best_matches(batch, song_keys(catalog))
-        lists = materialize(similar_items(catalog, matched, "track_id", k=length))
+        matched = best_matches(batch, songs)
+        lists = materialize(similar_items(vectors, matched, "track_id", k=length, index=index))
         answers = lookup(matched.selectExpr("request_id", "track_id AS seed_id"), lists, "seed_id")
         return {
             "playlists": answers.selectExpr("request_id", "rank AS position", "seed_id", "track_id", "score"),

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from soundloom.sources.outputs import Output, Version
+from soundloom.sources.outputs import SNAPSHOT, Output, Version, since_snapshot
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,16 +52,18 @@ class BatchLog:
         interval: str | None,
     ) -> StreamingQuery:
         """Store ``tables_of(batch)`` for each batch of new or updated rows."""
+        # The folder has one writer, so it is listed only now and then followed in memory.
+        versions = since_snapshot(_output(stream.sparkSession, out_dir).versions())
 
         def store(batch: DataFrame, batch_id: int) -> None:
             output = _output(batch.sparkSession, out_dir)
-            versions = output.versions()
             # The batch is computed once and in full, even if it is only replayed after a stop,
             # because that is what saves the stream's state.
             batch.persist().count()
             try:
                 if not versions or versions[-1].number < batch_id:
-                    self._commit(output, versions, batch_id, tables_of(batch))
+                    version = self._commit(output, versions, batch_id, tables_of(batch))
+                    versions[:] = since_snapshot([*versions, version])
                 elif versions[-1].number > batch_id:
                     raise RuntimeError(f"The stream's progress is behind the tables in {out_dir}")
             finally:
@@ -70,38 +72,33 @@ class BatchLog:
         writer = stream.writeStream.outputMode("update").foreachBatch(store)
         return start(stream.sparkSession, writer, out_dir, interval)
 
-    def is_empty(self, spark: SparkSession, out_dir: str) -> bool:
-        """Whether no batch has been stored yet."""
-        return not _output(spark, out_dir).versions()
+    def next_batch(self, spark: SparkSession, out_dir: str) -> int:
+        """The number after that of the last stored batch; 0 before the first."""
+        return max((version.number + 1 for version in _output(spark, out_dir).versions()), default=0)
 
-    def read(self, spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-        """A table as of the last finished batch."""
+    def read(self, spark: SparkSession, out_dir: str, table: str, first_batch: int = 0) -> DataFrame:
+        """A table as of the last finished batch. One that is not merged can be read from ``first_batch`` on."""
         output = _output(spark, out_dir)
         if table not in self.merges:
-            return output.read_all(table)
-        return self.merges[table](output.read_all(table, _since_snapshot(output.versions())))
+            return output.read_all(table, [version for version in output.versions() if version.number >= first_batch])
+        return self.merges[table](output.read_all(table, since_snapshot(output.versions())))
 
     def _commit(
-        self, output: Output, earlier: list[Version], batch_id: int, tables: Mapping[str, DataFrame]
-    ) -> None:
-        pending = _since_snapshot(earlier)
+        self, output: Output, pending: list[Version], batch_id: int, tables: Mapping[str, DataFrame]
+    ) -> Version:
         is_snapshot = len(pending) >= self.snapshot_every
-        with output.commit("snapshot" if is_snapshot else "batch", batch_id) as version:
+        with output.commit(SNAPSHOT if is_snapshot else "batch", batch_id) as version:
             for name, rows in tables.items():
                 if is_snapshot and name in self.merges:
                     rows = self.merges[name](output.read_all(name, pending).unionByName(rows))
                 version.write(name, rows)
+        return version
 
 
 def _output(spark: SparkSession, out_dir: str) -> Output:
     return Output(spark, f"{out_dir}/batches")
 
 
-def _since_snapshot(versions: list[Version]) -> list[Version]:
-    snapshots = [i for i, version in enumerate(versions) if version.tag == "snapshot"]
-    return versions[max(snapshots, default=0) :]
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Have a starting stream keep its state in RocksDB, unless the session names another store.

@@ -5,14 +5,16 @@ from random import Random
 import numpy as np
 import pytest
 
-from soundloom import cli
+from soundloom import cli, queries
 from soundloom.plans import deliveries, deliveries_sql, flows, publishing, refresh, updates, updates_sql
 from soundloom.plans.clustering import ClusterModel
 from soundloom.plans.ingest import read_catalog
+from soundloom.schema import FEATURES
+from soundloom.sources.keyed_tables import KeyedTable
 from soundloom.sources.outputs import Output, fingerprint
 from soundloom.sources.tables import read_tables
 from tests.awkward_tables import CSV_HEADER, csv_line
-from tests.support import assert_same_rows, duck, pairwise_silhouettes, scores, squared_gaps
+from tests.support import assert_same_rows, cost_around_means, duck, pairwise_silhouettes, scores, squared_gaps
 
 
 def test_a_stopped_write_leaves_the_earlier_version(spark, tmp_path):
@@ -38,6 +40,8 @@ def test_updates_in_batches_of_any_order_give_the_same_catalogue(spark, awkward_
     for batch in ("change_type = 'delete'", "update_id >= 100", "update_id < 150"):
         result = updates.upsert_catalog(tracks, feed.where(batch), str(tmp_path))
     assert_same_rows(result.toArrow(), duck(awkward_dir, updates_sql.CATALOG_UPSERT))
+    updates.upsert_catalog(tracks, feed.where("update_id < 3"), str(tmp_path))
+    assert Output(spark, str(tmp_path)).latest().read("state").count() <= 3
 
 
 def test_deliveries_over_several_runs_are_merged_once(spark, awkward_dir, tmp_path):
@@ -47,6 +51,36 @@ def test_deliveries_over_several_runs_are_merged_once(spark, awkward_dir, tmp_pa
     assert_same_rows(result.toArrow(), duck(awkward_dir, deliveries_sql.DELIVERIES_MERGE))
     rejected = deliveries.read_deliveries(files).where("is_ragged OR track_id IS NULL")
     assert Output(spark, str(tmp_path)).read_all("quarantine").count() == rejected.count() > 0
+    deliveries.merge_deliveries(tracks, files, str(tmp_path))
+    assert Output(spark, str(tmp_path)).latest().read("catalog").isEmpty()
+
+
+def test_a_keyed_table_writes_changes_and_now_and_then_a_snapshot(spark, tmp_path):
+    def summed(rows):
+        return rows.groupBy("id").sum("n").toDF("id", "n")
+
+    table = KeyedTable(Output(spark, str(tmp_path)), "rows", "id", summed, snapshot_every=1)
+    for key in (0, 9, 0):
+        table.change(spark.sql(f"SELECT {key}L AS id, 1L AS n"), initial=spark.range(4).selectExpr("id", "1L AS n"))
+    assert [version.read("rows").count() for version in table.output.versions()] == [4, 1, 5, 1]
+    assert dict(table.read().collect()) == {0: 3, 1: 1, 2: 1, 3: 1, 9: 1}
+
+
+def test_validation_stores_exactly_the_tracks_without_findings_as_passed(spark, awkward_dir, tmp_path):
+    faulty = {row.track_id for row in queries.track_validation(spark, awkward_dir, str(tmp_path)).collect()}
+    passed = Output(spark, str(tmp_path)).latest().read("tracks").where("status = 'passed'").collect()
+    ids = duck(awkward_dir, "SELECT track_id FROM tracks")["track_id"].to_pylist()
+    assert faulty and sorted(row.track_id for row in passed) == sorted(set(ids) - faulty) != []
+
+
+def test_updates_are_centred_and_scaled_as_asked(spark, tmp_path):
+    def sounds(*values):
+        rows = spark.sql(f"SELECT posexplode(array{values}) AS (track_id, x), 'upsert' AS change_type")
+        return rows.selectExpr("*", "track_id AS update_id", *(f"double(x) AS {name}" for name in FEATURES))
+
+    updates.save_scaler(sounds(2, 4, 6), str(tmp_path))
+    for options, expected in {(False, False): 10, (False, True): 5, (True, False): 6, (True, True): 3}.items():
+        assert updates.scale_updates(sounds(10, 10), str(tmp_path), *options).first().scaled_tempo == expected
 
 
 def test_a_repeated_refresh_moves_nothing(spark, awkward_dir, tmp_path):
@@ -61,11 +95,11 @@ def test_a_repeated_refresh_moves_nothing(spark, awkward_dir, tmp_path):
     assert moved[0] > moved[1] == 0
 
 
-def test_a_new_publication_replaces_the_old_one(spark, awkward_dir, tmp_path):
-    playlists, *rest = read_tables(spark, awkward_dir, "playlists", "playlist_tracks", "tracks")
+def test_a_publication_has_one_document_per_playlist_and_replaces_the_old_one(tight, awkward_dir, tmp_path):
+    playlists, *rest = read_tables(tight, awkward_dir, "playlists", "playlist_tracks", "tracks")
     for chosen in (playlists, playlists.where("playlist_id < 3")):
         publishing.publish_playlists(chosen, *rest, str(tmp_path))
-    assert publishing.read_documents(spark, str(tmp_path)).count() == 3
+        assert publishing.read_documents(tight, str(tmp_path)).count() == chosen.count()
 
 
 def test_the_flow_from_csv_to_playlists_resumes_and_matches_brute_force(spark, tmp_path):
@@ -79,6 +113,9 @@ def test_the_flow_from_csv_to_playlists_resumes_and_matches_brute_force(spark, t
     labels = clustered.cluster.to_numpy()
     assert clustered.silhouette.to_numpy() == pytest.approx(pairwise_silhouettes(z, labels).mean())
     model = ClusterModel.load(Output(spark, f"{out}/model").latest())
+    assert clustered.distance.sum() == pytest.approx(cost_around_means(z, labels), rel=0.02)
+    features = flows.preprocess_catalog(spark, str(path), out).toPandas().sort_values("track_id")
+    assert np.allclose(features[["z_energy", "z_valence"]], z) and set(features.lead_artist) == {"ada"}
     reloaded = model.assign(read_catalog(spark, str(path))).select("track_id", "cluster")
     assert sorted(reloaded.collect()) == list(enumerate(labels))
     dropped = Output(spark, f"{out}/features").latest().read("dropped")
@@ -93,6 +130,12 @@ def test_the_flow_from_csv_to_playlists_resumes_and_matches_brute_force(spark, t
     cluster = labels[squared_gaps(taste, z).argmin()]
     ranked = [i for i in np.argsort(-scores(taste, z)[0], kind="stable") if labels[i] == cluster]
     assert [row.track_id for row in sorted(suggested.collect())] == [i for i in ranked if i not in (0, 3)][:5]
+    unrestricted = np.sort(np.delete(scores(taste, z)[0], [0, 3]))[-5:]
+    assert np.mean([row.score for row in suggested.collect()]) >= unrestricted.mean() - 0.1
+
+    similar = flows.similar_tracks_from_csv(spark, str(path), seeds, out, length=4)
+    closest = np.argsort(2 * np.eye(len(z)) - scores(z, z), kind="stable")[[0, 3], :4]
+    assert [row.track_id for row in sorted(similar.collect())] == closest.ravel().tolist()
 
 
 def test_the_command_line_stores_a_named_query(spark, awkward_dir, tmp_path, capsys):
@@ -110,5 +153,5 @@ def test_the_command_line_merges_each_landed_file_once(spark, tmp_path):
     cli.main(["load", str(export), out])
     for _ in range(2):
         cli.main(["merge", str(landed), out])
-    merged = Output(spark, f"{out}/merged").latest().read("catalog")
+    merged = deliveries.read_merged_catalog(spark, f"{out}/merged")
     assert merged.select("title", "genre", "n_records").collect() == [('Café "B"', "Pop", 1)]

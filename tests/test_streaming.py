@@ -91,6 +91,12 @@ def test_rows_that_a_stream_sets_aside_are_recorded_once(spark, resumed, awkward
     assert sorted([*unmatched, *answers["request_id"].unique().to_pylist()]) == list(range(90))
 
 
+def test_later_batches_neither_store_nor_index_the_catalogue_again(spark, resumed):
+    _, out_dir = resumed[queries.stream_song_requests].result()
+    n_versions = [len(outputs.Output(spark, f"{out_dir}/{name}").versions()) for name in ("catalog", "batches")]
+    assert n_versions == [1, 3]
+
+
 def test_feature_statistics_take_in_each_file_once(spark, tmp_path):
     folder, out = tmp_path / "in", str(tmp_path / "out")
     folder.mkdir()
