@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from soundloom.functions.matrices import to_matrix, to_vectors
@@ -23,6 +23,9 @@ _SIZE = len(FEATURES)
 # Keeps the weight finite for a feature that never varies within a playlist.
 _LEAST_VARIANCE = 0.01
 
+# Standard errors by which weights must beat equal ones to be chosen.
+_LEAST_LEAD = 3.0
+
 _REPORT = {
     "feature": "string",
     "weight": "double",
@@ -41,9 +44,9 @@ def tune_feature_weights(
 
     A feature matters to listeners if it varies less within their playlists than in the catalogue,
     so its weight is a power of the inverse of that ``within_variance``. Three fifths of the
-    playlists give the variances, one fifth chooses the ``power``, with 0 for equal weights among
-    the choices, and one fifth measures the outcome. Accuracy is how often a playlist's own track is
-    closer to the rest of the playlist than a random track is.
+    playlists give the variances, one fifth chooses the ``power``, and one fifth measures the
+    outcome. The power stays 0, for equal weights, unless another leads by more than noise. Accuracy
+    is how often a playlist's own track is closer to the rest of the playlist than a random track is.
     """
     scaler = fit_scaler(tracks)
     vectors = track_vectors(tracks, scaler=scaler)
@@ -56,9 +59,11 @@ def tune_feature_weights(
     candidates /= candidates.mean(axis=1, keepdims=True)
 
     trials = _accuracies(seeds.where("part != 'train'"), vectors, candidates)
-    unmeasured = (0, [None] * len(powers))
-    best = int(np.argmax(trials["choose"][1])) if "choose" in trials else 0
-    n_entries, accuracies = trials.get("test", unmeasured)
+    best = 0
+    if choice := trials.get("choose"):
+        best = int(np.argmax(np.where(np.array(choice.leads) > _LEAST_LEAD, choice.accuracies, 0)))
+    test = trials.get("test")
+    n_entries, accuracies = (test.n_entries, test.accuracies) if test else (0, [None] * len(powers))
     outcome = (powers[best], n_entries, accuracies[0], accuracies[best])
     rows = [(*learned, *outcome) for learned in zip(FEATURES, candidates[best], variances)]
     return small_table(tracks.sparkSession, _REPORT, rows)
@@ -77,10 +82,12 @@ def _within_variances(seeds: DataFrame) -> np.ndarray:
     return np.array(seeds.groupBy("playlist_id").agg(*per_playlist).selectExpr(*means).first())
 
 
-def _accuracies(
-    seeds: DataFrame, vectors: DataFrame, candidates: np.ndarray
-) -> dict[str, tuple[int, list[float]]]:
-    """For each ``part`` of the playlists, its number of entries and each candidate's accuracy."""
+def _accuracies(seeds: DataFrame, vectors: DataFrame, candidates: np.ndarray) -> dict[str, Row]:
+    """For each ``part`` of the playlists: ``n_entries``, and each candidate's ``accuracies`` and ``leads``.
+
+    A lead is the gain over the first candidate in standard errors. The entries of one playlist are
+    not independent, so the error is taken over whole playlists.
+    """
     totals = materialize(
         seeds.groupBy("playlist_id")
         .agg(F.count("*").alias("n_tracks"), vector_sum("vector", _SIZE).alias("total"))
@@ -100,9 +107,17 @@ def _accuracies(
         )
         return to_vectors((np.sign(own_fit - rival_fit) + 1) / 2)
 
+    gains = [f"n * (wins[{i}] - wins[0])" for i in range(len(candidates))]
+    leads = ", ".join(f"nvl(try_divide(sum({gain}), sqrt(sum(pow({gain}, 2)))), 0)" for gain in gains)
     parts = (
-        contests.select("part", wins("vector", "total", "rival").alias("wins"))
+        contests.select("part", "playlist_id", wins("vector", "total", "rival").alias("wins"))
+        .groupBy("part", "playlist_id")
+        .agg(F.count("*").alias("n"), vector_mean("wins", len(candidates)).alias("wins"))
         .groupBy("part")
-        .agg(F.count("*"), vector_mean("wins", len(candidates)))
+        .agg(
+            F.sum("n").alias("n_entries"),
+            vector_mean("wins", len(candidates), "n").alias("accuracies"),
+            F.expr(f"array({leads}) AS leads"),
+        )
     )
-    return {part: (n_entries, accuracies) for part, n_entries, accuracies in parts.collect()}
+    return {row.part: row for row in parts.collect()}
