@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from soundloom.functions.sql_text import quoted
 from soundloom.llm.batches import Columns, per_text, text_bytes
 from soundloom.llm.documents import SPANS, digest, document_key, hashed, with_fields, with_results
-from soundloom.llm.prefix_sums import BAND
+from soundloom.llm.prefix_sums import BAND, scan_before
 from soundloom.llm.suffix_array import prefix_ranks, previous_factors
 from soundloom.operators.ranking import running_total
 from soundloom.workspace import Store, scratch, store
@@ -38,12 +38,12 @@ def remove_repeated_lines(
     """
     key = document_key(id_col, text_col)
     with scratch(docs.sparkSession) as keep:
-        lines = _repeated_lines(_numbered_lines(docs, id_col, text_col, keep), keep)
-        levels = prefix_ranks(lines.select("pos", "symbol", "start", "stop"), keep, block)
+        levels = prefix_ranks(_repeated_lines(_digests(docs, id_col, text_col, keep), keep, block), keep, block)
         factors = previous_factors(levels, keep, block)
         run = F.struct(F.col("line").alias("start"), F.expr("line + length AS stop"))
         runs = store(
-            lines.join(hashed(factors.where(F.col("length") >= min_lines)), "pos")
+            levels[0]
+            .join(hashed(factors.where(F.col("length") >= min_lines)), "pos")
             .groupBy("key")
             .agg(F.sort_array(F.collect_list(run)).alias("removed_spans"))
         )
@@ -69,10 +69,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
 
 
-def _numbered_lines(docs: DataFrame, id_col: str, text_col: str, keep: Store) -> DataFrame:
-    """``(key, line, content, pos)``, where ``pos`` counts through the corpus and skips one between texts."""
+def _digests(docs: DataFrame, id_col: str, text_col: str, keep: Store) -> DataFrame:
+    """``(key, id, lines)`` for each distinct document, with a digest for each line."""
     text = F.col(quoted(text_col))
-    digests = keep(
+    return keep(
         docs.where(text != "")
         .select(
             document_key(id_col, text_col),
@@ -81,38 +81,27 @@ def _numbered_lines(docs: DataFrame, id_col: str, text_col: str, keep: Store) ->
         )
         .dropDuplicates(["key"])
     )
-    placed = running_total(digests, [], [F.asc_nulls_last("id"), "key"], F.size("lines") + 1, "end")
-    return placed.selectExpr("key", "end - size(lines) AS origin", "posexplode(lines) AS (line, content)").selectExpr(
-        "key", "bigint(line)", "content", "origin + line AS pos"
-    )
 
 
-def _repeated_lines(lines: DataFrame, keep: Store) -> DataFrame:
-    """The lines that occur more than once, as sequences of line ids.
+def _repeated_lines(digests: DataFrame, keep: Store, band: int) -> DataFrame:
+    """The lines that occur more than once, as elements of a suffix array with their ``key`` and ``line``.
 
-    A line's id is the position of its first occurrence. A unique line is in no repeat, so it only
-    ends a sequence and stays out of the suffix array.
+    Positions count through the corpus in its order. A unique line is in no repeat, so it only ends a
+    sequence and stays out of the suffix array.
     """
-    lines = keep(lines)
-    ids = keep(
-        lines.groupBy("content")
-        .agg(F.min("pos").alias("symbol"), F.count("*").alias("count"))
-        .where("count > 1")
-        .drop("count")
-    )
-    in_text = Window.partitionBy("key").orderBy("pos")
-    sequence = Window.partitionBy("key", "island")
-    return keep(
-        lines.join(hashed(ids), "content")
-        .withColumn("island", F.col("pos") - F.row_number().over(in_text))
-        .select(
-            "key",
-            "line",
-            "pos",
-            "symbol",
-            F.min("pos").over(sequence).alias("start"),
-            (F.max("pos").over(sequence) + 1).alias("stop"),
-        )
+    counts = digests.select(F.explode("lines").alias("content")).groupBy("content").count()
+    repeated = keep(counts.where("count > 1").withColumn("serial", F.monotonically_increasing_id()))
+    ids = scan_before(repeated, [], "serial", band, smaller=("sum", "count"))
+
+    placed = running_total(digests, [], [F.asc_nulls_last("id"), "key"], F.size("lines") + 1, "end")
+    in_text, sequence = Window.partitionBy("key").orderBy("line"), Window.partitionBy("key", "island")
+    return (
+        placed.selectExpr("key", "end - size(lines) AS origin", "posexplode(lines) AS (line, content)")
+        .join(hashed(ids), "content")
+        .selectExpr("key", "bigint(line)", "origin + line AS pos", "nvl(smaller, 0) AS symbol")
+        .withColumn("island", F.col("line") - F.row_number().over(in_text))
+        .withColumns({"start": F.min("pos").over(sequence), "stop": F.max("pos").over(sequence) + 1})
+        .drop("island")
     )
 
 

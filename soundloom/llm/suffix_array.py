@@ -2,6 +2,7 @@
 
 The input has one row ``(pos, symbol, start, stop)`` for each element, where ``pos`` is unique and a
 sequence takes up the positions from ``start`` up to ``stop``. A suffix ends with its sequence.
+Symbols are named by rank: each is the number of elements that have a smaller one.
 """
 
 from functools import reduce
@@ -18,39 +19,48 @@ from soundloom.workspace import Store
 # Blocks of the suffix array whose open intervals are brought together in the next pass.
 _FAN_IN = 256
 
+_ELEMENT = ("pos", "symbol", "start", "stop")
+
 
 def prefix_ranks(elements: DataFrame, keep: Store, band: int = BAND) -> list[DataFrame]:
     """Prefix doubling: table ``i`` ranks the suffixes by their first ``2**i`` symbols.
 
     A rank is the number of smaller suffixes, so that a group of equals can be split without
     renumbering the others (Larsson and Sadakane, "Faster Suffix Sorting", 2007). A sequence leaves
-    once it is ranked in full, and the doubling ends when a round splits no group.
+    once it is ranked in full, and the doubling ends when a round splits no group. The first table
+    keeps any other columns of ``elements``.
     """
     in_sequence = Window.partitionBy("start").orderBy("pos")
-    ranked, levels = elements.selectExpr("*", "0L AS rank", "symbol AS next"), []
+    ranked, levels = elements.selectExpr("*", "symbol AS rank", "true AS moved"), []
     while True:
-        parts = ranked.groupBy("rank", "next").count()
-        moves = keep(
-            scan_before(parts, ["rank"], "next", band, smaller=("sum", "count"))
-            .where("smaller > 0")
-            .drop("count")
-        )
-        if levels and moves.isEmpty():
-            return levels
         step = 2 ** len(levels)
-        level = keep(
-            ranked.join(hashed(moves), ["rank", "next"], "left")
-            .selectExpr("pos", "symbol", "start", "stop", "rank + nvl(smaller, 0) AS rank")
-            .withColumn("next", F.lead("rank", step, -1).over(in_sequence))
+        levels.append(keep(ranked.withColumn("next", F.lead("rank", step, -1).over(in_sequence))))
+        is_active = f"stop - start >= {step}"
+        n_active, goes_on = levels[-1].selectExpr(f"count_if({is_active})", "any(moved) AND any(next >= 0)").first()
+        if not goes_on:
+            return levels
+        active = levels[-1].where(is_active)
+        ranked = active.join(hashed(_moves(active, n_active, band)), ["rank", "next"], "left").selectExpr(
+            *_ELEMENT, "rank + nvl(smaller, 0) AS rank", "isnotnull(smaller) AS moved"
         )
-        levels.append(level)
-        ranked = level.where(f"stop - start >= {step}")
+
+
+def _moves(suffixes: DataFrame, count: int, band: int) -> DataFrame:
+    """``(rank, next, smaller)`` for each part of a group that has some ``smaller`` suffixes before it."""
+    parts = suffixes.groupBy("rank", "next").count()
+    if count > band:
+        parts = scan_before(parts, ["rank"], "next", band, smaller=("sum", "count"))
+    else:
+        # Late rounds have so few suffixes left that no group can be too large for a task.
+        earlier = Window.partitionBy("rank").orderBy("next").rowsBetween(Window.unboundedPreceding, -1)
+        parts = parts.withColumn("smaller", F.sum("count").over(earlier))
+    return parts.where("smaller > 0").drop("count")
 
 
 def final_ranks(levels: list[DataFrame]) -> DataFrame:
     """Each suffix with its first slot in the suffix array, which equal suffixes share."""
-    finished = (level.where(f"stop - start < {2**i}") for i, level in enumerate(levels[:-1]))
-    return reduce(DataFrame.union, finished, levels[-1])
+    finished = [level.where(f"stop - start < {2**i}") for i, level in enumerate(levels[:-1])]
+    return reduce(DataFrame.union, (level.select(*_ELEMENT, "rank") for level in [*finished, levels[-1]]))
 
 
 def previous_factors(levels: list[DataFrame], keep: Store, block: int = BAND) -> DataFrame:

@@ -22,12 +22,12 @@ def brute_force(rows, min_lines, min_chars):
 
 
 def test_suffix_array_and_previous_factors_across_many_blocks(spark):
-    pick, elements, suffixes = random.Random(1), [], {}
+    pick, suffixes = random.Random(1), {}
     for start in range(0, 600, 10):
         symbols = pick.choices([3, 11, 40], [5, 2, 1], k=pick.randint(1, 8))
-        for i, symbol in enumerate(symbols):
-            elements.append((start + i, symbol, start, start + len(symbols)))
-            suffixes[start + i] = symbols[i:]
+        suffixes |= {start + i: symbols[i:] for i in range(len(symbols))}
+    heads = sorted(suffix[0] for suffix in suffixes.values())
+    elements = [(pos, heads.index(suffix[0]), pos // 10 * 10, pos + len(suffix)) for pos, suffix in suffixes.items()]
     table = spark.createDataFrame(elements, "pos bigint, symbol bigint, start bigint, stop bigint").coalesce(2)
 
     levels, ordered = prefix_ranks(table, store, band=7), sorted(suffixes.values())
