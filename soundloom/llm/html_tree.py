@@ -67,7 +67,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements, self.pieces = [Element("body", None, 0)], []
         self._open, self._open_blocks, self._open_tags = self.elements[:], self.elements[:], Counter()
-        self.feed(html.removeprefix("﻿"))
+        self.feed(html.removeprefix("\ufeff"))
         self.close()
         while len(self._open) > 1:
             self._pop()

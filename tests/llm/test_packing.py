@@ -80,7 +80,7 @@ def test_dominating_singles_pairs_and_triples_are_fixed_for_any_count():
 )
 def test_the_encoder_gives_the_ids_of_whole_texts(name, by_word, cache_bytes, monkeypatch):
     monkeypatch.setattr(tokenizer, "_CACHE_BYTES", cache_bytes)
-    texts = ["", "  ", " It's 12  o'Clock.\r\n", "ΟΔΟΣ İ e ́ é a b\x1cc\x85d\0", "a<|endoftext|> b", "it's 's"]
+    texts = ["", "  ", " It's 12  o'Clock.\r\n", "ΟΔΟΣ İ e \u0301 é a b\x1cc\x85d\0", "a<|endoftext|> b", "it's 's"]
     encoder = TextEncoder(name, by_word)
     for start in (3, 0, 1):
         ids, counts = encoder.encode(pa.array(texts, pa.binary())[start:], 1)
