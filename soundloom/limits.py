@@ -1,4 +1,4 @@
-"""Size limits at which an operator changes its method.
+"""Size limits at which an operator changes its plan.
 
 No limit drops rows: beyond each one the operator splits the work or shuffles instead of
 broadcasting. Each can be set on the session under its key.
@@ -30,10 +30,10 @@ TASK_ROWS = Limit("spark.soundloom.taskRows", 250_000)
 # Rows on the left side of a tile of vector comparisons; the right side holds four times as many.
 TILE_ROWS = Limit("spark.soundloom.tileRows", 4096)
 
-# Smallest average size of a cell of the vector index.
+# Average size of a cell of the vector index.
 CELL_ROWS = Limit("spark.soundloom.cellRows", 1024)
 
-# Most vector comparisons that are made outright, because an index would cost more than it saves.
+# Most vector comparisons that an exact search makes outright, because an index would cost more than it saves.
 DIRECT_COMPARISONS = Limit("spark.soundloom.directComparisons", 2**29)
 
 # Identical items that every similarity search sees; only searches that may need more see the rest.

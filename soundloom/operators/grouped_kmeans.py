@@ -1,7 +1,7 @@
 """A k-means model for each group of a table, however many or large the groups are.
 
-The models are a table too. Each step joins the rows to their group's centres and aggregates, so no
-group is ever gathered and no model reaches the driver.
+The models are a table too. Each step joins the rows to their group's centres and aggregates, so
+neither a group nor the models are ever gathered in one place.
 """
 
 from functools import reduce

@@ -6,6 +6,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from soundloom.limits import TASK_ROWS
 from soundloom.operators.joins import lookup
 from soundloom.operators.products import highest_products
 from soundloom.operators.ranking import number_rows, top_per_group
@@ -81,6 +82,10 @@ def _factorize(ratings: DataFrame, n_factors: int, seed: int) -> tuple[DataFrame
 
 def _most_heard(listeners: DataFrame, tracks: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
     """The first ``k`` unheard chart places, which lie within ``k`` more than a listener has heard."""
-    places = listeners.selectExpr("listener_id", f"explode(sequence(1L, count + {k})) AS item")
+    # In two steps, so that no array is as long as a listener's history.
+    step, last = TASK_ROWS.of(listeners), f"count + {k}"
+    places = listeners.selectExpr("*", f"explode(sequence(1L, {last}, {step})) AS first").selectExpr(
+        "listener_id", f"explode(sequence(first, least(first + {step} - 1, {last}))) AS item"
+    )
     unheard = places.join(ratings, ["listener_id", "item"], "left_anti")
     return lookup(top_per_group(unheard, ["listener_id"], ["item"], k), tracks, "item")
