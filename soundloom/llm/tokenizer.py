@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # The cache is searched once for each slice of texts, so slices should be large.
-TOKENIZER_SLICE_BYTES = 8 * 2**20
+TOKENIZER_SLICE_BYTES = 4 * 2**20
 
 # Bytes of words and ids that a worker remembers. Words beyond them are encoded again when they recur.
 _CACHE_BYTES = 48 * 2**20
@@ -71,4 +71,6 @@ class TextEncoder:
                 pa.concat_arrays([self._words, new_words]),
                 pa.concat_arrays([self._ids, new_ids]),
             )
+        # Arrow's allocator would otherwise hold on to every outgrown copy of the cache for a while.
+        pa.default_memory_pool().release_unused()
         return ids
