@@ -48,7 +48,7 @@ def main_text(html: str) -> str:
     visible, furniture = {body: None}, []
     for element in others:
         if element.parent in visible and not element.unseen:
-            if element.furniture:
+            if element.furniture and not _wraps_story(element, body):
                 furniture.append(element)
             else:
                 visible[element] = None
@@ -139,6 +139,11 @@ def _path_to_body(element: Element) -> list[Element]:
     return path
 
 
+def _wraps_story(element: Element, body: Element) -> bool:
+    """Whether what looks like furniture is only a form or a layout class around the story."""
+    return element.has_main or 0 < element.titles == body.titles and 2 * element.chars > body.chars
+
+
 def _is_menu(element: Element) -> bool:
     """Whether an element is a group of links without any paragraph, and so navigation wherever it stands."""
     is_group = element.tag in ("div", "ol", "section", "ul") and not (element.paragraphs or element.titles)

@@ -54,6 +54,7 @@ class Element:
     links: int = 0
     titles: int = 0
     paragraphs: int = 0
+    has_main: bool = False
 
 
 class Page(HTMLParser):
@@ -89,7 +90,8 @@ class Page(HTMLParser):
                 self.handle_endtag(inner)
             self.pieces.append(None)
         parent = self._open[-1]
-        element = Element(tag, parent, len(self.pieces), unseen=parent.unseen or tag in UNSEEN)
+        unseen = parent.unseen or tag in UNSEEN
+        element = Element(tag, parent, len(self.pieces), unseen=unseen, has_main=tag == "main")
         self._classify(element, dict(attrs))
         self.elements.append(element)
         self._open.append(element)
@@ -115,8 +117,10 @@ class Page(HTMLParser):
             names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
             if element.tag not in HEADINGS:
                 marks |= _FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(names)))
-        # An article's own header holds its title.
-        element.furniture = bool(marks - {"header"} if self._open_tags["article"] else marks)
+        # A story's own header holds its title.
+        if "header" in marks and any(self._open_tags[tag] for tag in STORIES):
+            marks.remove("header")
+        element.furniture = bool(marks)
 
     def _pop(self) -> Element:
         """Close the innermost element and add its counts to those of its parent."""
@@ -132,14 +136,13 @@ class Page(HTMLParser):
             self.pieces.append(None)
         if tag == "a":
             element.link_chars = element.chars
-        # A form or a layout class around the whole story does not make the story furniture.
-        if tag == "main" or element.titles and element.paragraphs > 1 and tag != "header":
-            element.furniture = False
         parent.chars += element.chars
         parent.link_chars += element.link_chars
         # Emphasis and the like are part of running text, and so do not thin it out.
         parent.tags += element.tags + (tag in BLOCKS or tag == "a")
         parent.links += element.links + (tag == "a")
-        parent.titles += element.titles + (tag == "h1")
-        parent.paragraphs += element.paragraphs + (tag == "p" or tag in STORIES)
+        parent.paragraphs += element.paragraphs + (tag == "p")
+        parent.has_main |= element.has_main
+        if not (element.furniture and tag in FURNITURE - {"form"}):
+            parent.titles += element.titles + (tag == "h1")
         return element

@@ -45,6 +45,10 @@ PAGES = {
         f"So:\n{A}\n{B}\nNo.",
     ),
     "short story beside a notice": (f"<div>{C}</div><article><h1>Hi</h1><p><b>Hi.<br></article>", "Hi\nHi."),
+    "titled furniture": (
+        f"<div class=with-sidebar><main>{STORY}</main><div id=comments><h1>Replies</h1>{COMMENT * 9}</div></div>",
+        TEXT,
+    ),
     "unmarked comments": (f"<ul>{LINKS}</ul><div>{STORY}</div><div>{COMMENT * 9}</div>", TEXT),
     "unmarked comments in main": (f"<main><article>{STORY}</article><div>{COMMENT * 9}</div></main>", TEXT),
     "inline markup": (
