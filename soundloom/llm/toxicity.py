@@ -105,7 +105,7 @@ def fit_toxicity(
 
         candidates, in_confirmed = _common_features(confirmed, max_features)
         shared = broadcast(candidates)
-        surprise = _surprise(in_confirmed / n_confirmed, _document_counts(corpus, shared) / n_corpus, n_confirmed)
+        surprise = _surprise(in_confirmed / n_confirmed, _corpus_totals(corpus, shared) / n_corpus, n_confirmed)
         nominees = rows_from_texts(confirmed, partial(_nominate, shared, broadcast(surprise)), {"column": "bigint"})
         chosen = np.sort(nominees.distinct().toArrow()["column"].to_numpy())
         vocabulary = Vocabulary(candidates.features[chosen])
@@ -136,34 +136,37 @@ def _sample(texts: DataFrame, count: int, wanted: int) -> DataFrame:
 
 
 def _common_features(texts: DataFrame, limit: int) -> tuple[Vocabulary, np.ndarray]:
-    """The features that most texts have, and how many have each."""
+    """The features that most texts have, and at least two, with the sum of each one's values."""
 
     def count(batch: pa.RecordBatch) -> Columns:
         features = pd.unique(_features(batch["text"])[1])
-        return {"feature": features, "texts": np.bincount(Vocabulary(features).examples(batch["text"]).columns)}
+        _, _, columns, values = Vocabulary(features).examples(batch["text"])
+        return {"feature": features, "texts": np.bincount(columns), "total": np.bincount(columns, values)}
 
     top = (
-        rows_from_texts(texts, count, {"feature": "bigint", "texts": "bigint"})
+        rows_from_texts(texts, count, {"feature": "bigint", "texts": "bigint", "total": "double"})
         .groupBy("feature")
-        .agg(F.sum("texts").alias("texts"))
+        .agg(F.sum("texts").alias("texts"), F.sum("total").alias("total"))
+        .where("texts > 1")
         .orderBy(F.desc("texts"), "feature")
         .limit(limit)
         .toArrow()
     )
-    return Vocabulary(top["feature"].to_numpy()), top["texts"].to_numpy()
+    return Vocabulary(top["feature"].to_numpy()), top["total"].to_numpy()
 
 
-def _document_counts(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
-    """How many of all the texts have each feature."""
+def _corpus_totals(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
+    """The sum of each feature's values over all the texts."""
     size = len(vocabulary.value.features)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(size)
         for part in slices(batches):
-            np.add.at(counts, vocabulary.value.examples(part["text"]).columns, 1)
-        yield pa.record_batch({"column": np.flatnonzero(counts), "texts": counts[counts > 0]})
+            _, _, columns, values = vocabulary.value.examples(part["text"])
+            np.add.at(totals, columns, values)
+        yield pa.record_batch({"column": np.flatnonzero(totals), "total": totals[totals > 0]})
 
-    found = texts.mapInArrow(count, "column bigint, texts bigint").groupBy("column").sum("texts").toArrow()
+    found = texts.mapInArrow(add_up, "column bigint, total double").groupBy("column").sum("total").toArrow()
     return np.bincount(found[0].to_numpy(), found[1].to_numpy(), size)
 
 
