@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from soundloom.limits import TASK_ROWS
 from soundloom.operators.joins import lookup
 from soundloom.workspace import Store, materialize, scratch
 
@@ -15,8 +16,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     al., "Connected Components in MapReduce and Beyond" (2014), which need only about logarithmically
     many passes even for long chains, and which never gather a node's neighbours.
     """
-    with scratch(edges.sparkSession) as keep:
-        edges = keep(_downward(edges))
+    with scratch(edges.sparkSession) as store:
+        edges = store(_downward(edges))
+        # No step adds edges, so the first count tells how many files each later table needs.
+        n_files = 1 + edges.count() // TASK_ROWS.of(edges)
+
+        def keep(df: DataFrame) -> DataFrame:
+            return store(df.coalesce(n_files))
+
         while not _is_forest_of_stars(edges):
             edges = keep(_small_star(keep(_large_star(edges, keep)), keep))
         return materialize(edges)
