@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from soundloom.functions.matrices import row_chunks
 from soundloom.functions.sql_text import quoted
 from soundloom.llm.arrays import GOLDEN, mix, ranges, run_starts
 from soundloom.llm.bag_minhash import Bags, band_hashes, shingle_bags, signatures
@@ -151,18 +152,26 @@ def _follow_leaders(
         .groupBy("node")
         .agg(F.mode("leader", deterministic=True)["node"].alias("label"))
     )
-    pairs = choices.join(texts.selectExpr("node AS label", "text AS other").hint("merge"), "label").join(
-        texts.hint("merge"), "node"
+    pairs = (
+        choices.join(texts.hint("merge"), "node")
+        .join(texts.selectExpr("node AS label", "text AS other").hint("merge"), "label")
+        .selectExpr("node", "label", "concat(text, other) AS text", "length(text) AS cut")
     )
-    both = pairs.selectExpr("node", "label", "concat(text, other) AS text", "length(text) AS cut")
-    labels = keep(rows_from_texts(both, partial(_verified, threshold, shingle), {"node": "bigint", "label": "bigint"}))
+    verified = partial(_verified, threshold, shingle)
+    return _flattened(keep(rows_from_texts(pairs, verified, {"node": "bigint", "label": "bigint"})), keep)
+
+
+def _flattened(forest: DataFrame, keep: Store) -> DataFrame:
+    """Move each node's ``label`` up to its root, by pointer jumping that triples its stride each time."""
     while True:
-        above = hashed(labels.selectExpr("node AS label", "label AS above"))
-        labels = keep(
-            labels.join(above, "label", "left").selectExpr("node", "nvl(above, label) AS label", "isnotnull(above) AS moved")
-        )
-        if labels.where("moved").isEmpty():
-            return labels.drop("moved")
+        above = hashed(forest.selectExpr("node AS label", "label AS above"))
+        for _ in range(2):
+            forest = forest.join(above, "label", "left").selectExpr(
+                "node", "nvl(above, label) AS label", "isnotnull(above) AS moved"
+            )
+        forest = keep(forest)
+        if forest.where("moved").isEmpty():
+            return forest.drop("moved")
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, threshold: float, shingle: int) -> DataFrame:
@@ -184,7 +193,8 @@ def _without_loners(members: DataFrame, texts: DataFrame, threshold: float, shin
     size = F.col("size")
     needed = threshold * F.greatest(size, (size + F.col("least_size")) / (1 + threshold))
     hopeless = (F.col("crowd") > _CROWD) & (size - F.col("private") < needed - 1e-6)
-    return members.join(hashed(private), "node", "left").where(~hopeless.eqNullSafe(True)).select("bucket", "node", "size")
+    hopeful = members.join(hashed(private), "node", "left").where(~hopeless.eqNullSafe(True))
+    return hopeful.select("bucket", "node", "size")
 
 
 def _tiles(members: DataFrame, texts: DataFrame, tile_shingles: int, keep: Store) -> DataFrame:
@@ -263,9 +273,10 @@ def _tile_links(tile: pa.Table, threshold: float, shingle: int) -> pa.Table:
     overlaps, sizes = _overlaps(bags, rows, columns), bags.sizes
     names, labels = np.unique(tile["label"].to_numpy(), return_inverse=True)
     roots = own = np.arange(len(names))
-    for row, overlap in zip(rows, overlaps):
-        partners = labels[columns[overlap / (sizes[row] + sizes[columns] - overlap) >= threshold]]
-        roots = merge_labels(roots, np.full_like(partners, labels[row]), partners)
+    for chunk in row_chunks(len(rows), len(columns)):
+        unions = sizes[rows[chunk], None] + sizes[columns] - overlaps[chunk]
+        left, right = np.nonzero(overlaps[chunk] / unions >= threshold)
+        roots = merge_labels(roots, labels[rows[chunk][left]], labels[columns[right]])
     return pa.table({"left": names[roots != own], "right": names[roots[roots != own]]})
 
 
