@@ -19,17 +19,18 @@ from soundloom.workspace import Store, scratch, store
 def remove_repeated_lines(
     docs: DataFrame,
     min_lines: int = 1,
-    min_chars: int = 50,
+    min_chars: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
     block: int = BAND,
 ) -> DataFrame:
-    """Delete every run of consecutive lines that has occurred before, if the run is long enough.
+    """Delete every run of consecutive lines that has occurred before and holds a word, however short.
 
-    A run needs ``min_lines`` lines and ``min_chars`` characters, not counting white space at the
-    ends of lines. So a closing brace or a blank line goes only as part of a longer repeat. Lines end
-    at ``\\n`` and must be equal byte for byte. Documents are taken in the order of their ids, and a
-    run may also repeat within its document. The first occurrence of every line stays.
+    A letter or digit of any script makes a word. So a closing brace or a blank line goes only as part
+    of a repeat with words. Lines end at ``\\n`` and must be equal byte for byte. Documents are taken in
+    the order of their ids, and a run may also repeat within its document. The first occurrence of
+    every line stays. To spare short repeats, ask for ``min_lines`` lines or ``min_chars`` characters
+    in a run, not counting white space at the ends of lines.
 
     The text is replaced by the remaining lines, and ``n_lines``, ``n_removed`` and ``removed_spans``
     are added. Every row is returned; a null text becomes empty, and an empty text has no lines. Null
@@ -109,7 +110,7 @@ def _delete_runs(text_col: str, min_chars: int, batch: pa.RecordBatch) -> Column
     result = {text_col: [], "n_lines": [], "n_removed": [], "removed_spans": []}
     for text, runs in zip(batch["text"].to_pylist(), batch["runs"].to_pylist()):
         lines = text.decode(errors="replace").split("\n") if text else []
-        spans = _long_runs(lines, runs, min_chars) if runs else []
+        spans = _deleted_spans(lines, runs, min_chars) if runs else []
         gaps = zip([0, *(stop for _, stop in spans)], [*(start for start, _ in spans), len(lines)])
         kept = [line for start, stop in gaps for line in lines[start:stop]]
         for column, value in zip(result.values(), ("\n".join(kept), len(lines), len(lines) - len(kept), spans)):
@@ -117,12 +118,13 @@ def _delete_runs(text_col: str, min_chars: int, batch: pa.RecordBatch) -> Column
     return result
 
 
-def _long_runs(lines: list[str], runs: list[dict], min_chars: int) -> list[tuple[int, int]]:
-    """The union of those runs, given in order, that have enough characters."""
+def _deleted_spans(lines: list[str], runs: list[dict], min_chars: int) -> list[tuple[int, int]]:
+    """The union of those runs, given in order, that hold a word and have enough characters."""
     chars, spans = [0, *accumulate(len(line.strip()) for line in lines)], []
+    worded = [0, *accumulate(any(map(str.isalnum, line)) for line in lines)]
     for run in runs:
         start, stop = run["start"], run["stop"]
-        if chars[stop] - chars[start] >= min_chars:
+        if worded[stop] > worded[start] and chars[stop] - chars[start] >= min_chars:
             if spans and start <= spans[-1][1]:
                 start, reached = spans.pop()
                 stop = max(stop, reached)

@@ -1,4 +1,5 @@
 import random
+import re
 from os.path import commonprefix
 
 from soundloom.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
@@ -13,7 +14,8 @@ def brute_force(rows, min_lines, min_chars):
         lines, gone = row[1].split("\n") if row[1] else [], set()
         for i in range(len(lines)):
             run = max((commonprefix([lines[i:], suffix]) for suffix in earlier), key=len, default=[])
-            if len(run) >= min_lines and sum(len(line.strip()) for line in run) >= min_chars:
+            has_word = re.search(r"[^\W_]", "".join(run))
+            if has_word and len(run) >= min_lines and sum(len(line.strip()) for line in run) >= min_chars:
                 gone.update(range(i, i + len(run)))
             earlier.append(lines[i:])
         kept = "\n".join(line for i, line in enumerate(lines) if i not in gone)
@@ -41,7 +43,7 @@ def test_suffix_array_and_previous_factors_across_many_blocks(spark):
     assert sorted(previous_factors(levels, store, block=7).collect()) == [item for item in longest.items() if item[1]]
 
 
-def test_later_copies_go_and_short_repeats_stay(spark):
+def test_later_copies_go_and_short_repeats_stay_only_on_request(spark):
     banner, verse = prose("banner", 12), [prose(i, 3) for i in range(5)]
     texts = [
         [banner, "}", *verse],
@@ -52,10 +54,19 @@ def test_later_copies_go_and_short_repeats_stay(spark):
         ["the same twenty-odd characters"] * 4,
     ]
     rows = [*reversed(list(enumerate(map("\n".join, texts)))), *odd_rows(), (None, banner)]
-    result = remove_repeated_lines(documents(spark, rows, "n_lines", "removed_spans"))
-    found = result_rows(result, "doc_id", "n_lines", "n_removed", "text")
-    assert found == brute_force(rows, 1, 50)
-    assert {(0, 7, 0, "\n".join(texts[0])), (1, 4, 1, "new\nother\n}"), (4, 7, 7, "")} <= set(found)
+    docs = documents(spark, rows, "n_lines", "removed_spans")
+    for min_chars, result in [(0, remove_repeated_lines(docs)), (50, remove_repeated_lines(docs, min_chars=50))]:
+        found = result_rows(result, "doc_id", "n_lines", "n_removed", "text")
+        assert found == brute_force(rows, 1, min_chars)
+        assert {(0, 7, 0, "\n".join(texts[0])), (1, 4, 1, "new\nother\n}"), (4, 7, 7, "")} <= set(found)
+
+
+def test_short_boilerplate_goes_and_lines_without_words_stay(spark):
+    # The adverts are made up for the test.
+    rows = [(i, f"a{i}\nBuy now!\nb{i}\n広告\nc{i}\n\nd{i}\n{'-' * 60}\ne{i}") for i in range(3)]
+    later = [(i, f"a{i}\nb{i}\nc{i}\n\nd{i}\n{'-' * 60}\ne{i}") for i in (1, 2)]
+    result = drop_repeated_lines(documents(spark, [*rows, (3, "Buy now!")]))
+    assert result_rows(result, "doc_id", "text") == [rows[0], *later]
 
 
 def test_dropping_keeps_the_columns_and_handles_very_many_lines(spark):
