@@ -27,6 +27,9 @@ BROADCAST_VECTORS = Limit("spark.soundloom.broadcastVectors", 512)
 # Most rows of one key or group that are left to a single task.
 TASK_ROWS = Limit("spark.soundloom.taskRows", 250_000)
 
+# Most numbers in a table of training examples that is summed in local memory, and not by a Spark job in each step.
+COLLECTED_NUMBERS = Limit("spark.soundloom.collectedNumbers", 2**23)
+
 # Rows on the left side of a tile of vector comparisons; the right side holds four times as many.
 TILE_ROWS = Limit("spark.soundloom.tileRows", 4096)
 

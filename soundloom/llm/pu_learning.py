@@ -6,11 +6,18 @@ negatives, of which there are no examples, is that on the unlabelled data less `
 the positives. A model that overfits drives this estimate below zero; it is therefore cut off there.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
 
+class Population(Protocol):
+    """Examples, wherever they are kept."""
+
+    def loss_as_negatives(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean sigmoid loss if all examples were negative, and its gradient."""
+
+
 class Examples(NamedTuple):
     """A sparse matrix: example ``rows[i]`` has ``values[i]`` of feature ``columns[i]``."""
 
@@ -26,14 +33,26 @@ class Examples(NamedTuple):
 
     def loss_as_negatives(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean sigmoid loss if all examples were negative, and its gradient."""
-        scores = self.probabilities(weights)
-        slopes = scores * (1 - scores) / self.count
-        gradient = np.bincount(self.columns, slopes[self.rows] * self.values, len(weights) - 1)
-        return scores.mean(), np.append(gradient, slopes.sum())
+        return WeightedExamples(self, np.full(self.count, 1 / self.count)).loss_as_negatives(weights)
+
+
+class WeightedExamples(NamedTuple):
+    """Examples of which each stands for a share of a population."""
+
+    examples: Examples
+    shares: np.ndarray
+
+    def loss_as_negatives(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """What these examples add to the population's mean loss and to its gradient."""
+        _, rows, columns, values = self.examples
+        scores = self.examples.probabilities(weights)
+        slopes = scores * (1 - scores) * self.shares
+        gradient = np.bincount(columns, slopes[rows] * values, len(weights) - 1)
+        return (scores * self.shares).sum(), np.append(gradient, slopes.sum())
 
 
 def non_negative_risk(
-    positives: Examples, unlabelled: Examples, prior: float, weights: np.ndarray
+    positives: Examples, unlabelled: Population, prior: float, weights: np.ndarray
 ) -> tuple[float, np.ndarray]:
     """The risk, and the gradient to descend: where the negatives' part is below zero, back toward zero."""
     on_positives, positive_gradient = positives.loss_as_negatives(weights)
@@ -45,7 +64,7 @@ def non_negative_risk(
 
 
 def fit_weights(
-    positives: Examples, unlabelled: Examples, prior: float, start: np.ndarray, penalty: float, steps: int = 400
+    positives: Examples, unlabelled: Population, prior: float, start: np.ndarray, penalty: float, steps: int = 400
 ) -> np.ndarray:
     """Minimise by Adam the risk plus ``penalty`` times the weights' squared distance from ``start``.
 

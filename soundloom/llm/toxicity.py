@@ -11,12 +11,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from soundloom.limits import COLLECTED_NUMBERS
 from soundloom.llm.arrays import mix, run_starts
 from soundloom.llm.batches import Columns, entries, lists_by_row, per_text, rows_from_texts, share, slices, text_bytes
 from soundloom.llm.documents import with_fields
-from soundloom.llm.pu_learning import Examples, fit_weights
+from soundloom.llm.pu_learning import Examples, Population, WeightedExamples, fit_weights
 from soundloom.llm.words import FOLDED, Words
-from soundloom.workspace import scratch
+from soundloom.workspace import Store, scratch
 
 # A word's first bytes stand for its stem, so that inflected forms share their evidence in any language.
 _STEM_BYTES = (4, 5, 6, 8)
@@ -79,7 +80,6 @@ def fit_toxicity(
     prior: float,
     text_col: str = "text",
     max_confirmed: int = 20_000,
-    max_unlabelled: int = 100_000,
     max_features: int = 2**18,
 ) -> ToxicityModel:
     """Learn from ``confirmed`` toxic texts and a ``corpus`` of which the share ``prior`` is toxic.
@@ -87,8 +87,8 @@ def fit_toxicity(
     No text has to be known as clean. The ``max_features`` most common words and stems of the
     confirmed texts are counted in the whole corpus. Each confirmed text nominates those of its own
     that are most surprisingly common among the confirmed, and the weights of the nominees are fitted
-    by the non-negative risk. The fit takes uniform samples of at most ``max_confirmed`` and
-    ``max_unlabelled`` rows, of which only the lists of nominees leave the executors.
+    by the non-negative risk. The fit takes every row of the corpus, and a uniform sample of at most
+    ``max_confirmed`` confirmed ones.
 
     Null texts count as empty, and repeated rows as often as they occur. Without any confirmed text
     or any corpus, the model finds nothing toxic.
@@ -111,10 +111,10 @@ def fit_toxicity(
         vocabulary = Vocabulary(candidates.features[chosen])
 
         shared = broadcast(vocabulary)
-        positives = _collected(confirmed, shared, max_confirmed)
-        unlabelled = _collected(_sample(corpus, n_corpus, max_unlabelled), shared, max_unlabelled)
-    start = np.append(_START_WEIGHT * surprise[chosen] / (surprise[chosen] + _HALF_SURPRISE), _START_BIAS)
-    weights = fit_weights(positives, unlabelled, prior, start, _PENALTY * prior / n_confirmed)
+        positives = _examples(_listed(confirmed, shared).orderBy(F.rand(0)).limit(max_confirmed).toArrow())
+        unlabelled = _population(_listed(corpus, shared), n_corpus, keep)
+        start = np.append(_START_WEIGHT * surprise[chosen] / (surprise[chosen] + _HALF_SURPRISE), _START_BIAS)
+        weights = fit_weights(positives, unlabelled, prior, start, _PENALTY * prior / n_confirmed)
     return ToxicityModel(vocabulary, weights)
 
 
@@ -184,11 +184,45 @@ def _nominate(vocabulary: Broadcast, surprise: Broadcast, batch: pa.RecordBatch)
     return {"column": np.unique(columns[np.arange(len(rows)) - np.searchsorted(rows, rows) < _NOMINEES])}
 
 
-def _collected(texts: DataFrame, vocabulary: Broadcast, limit: int) -> Examples:
+def _listed(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """Each text's list of ``features``."""
+
     def listed(batch: pa.RecordBatch) -> Columns:
         count, rows, columns, values = vocabulary.value.examples(batch["text"])
         return {"features": lists_by_row(rows, count, {"column": columns, "value": values})}
 
-    found = rows_from_texts(texts, listed, {"features": "array<struct<column: bigint, value: double>>"})
-    lists = found.orderBy(F.rand(0)).limit(limit).toArrow()["features"].combine_chunks()
+    return rows_from_texts(texts, listed, {"features": "array<struct<column: bigint, value: double>>"})
+
+
+def _examples(table: pa.Table) -> Examples:
+    lists = table["features"].combine_chunks()
     return Examples(len(lists), *entries(lists, "column", "value"))
+
+
+def _weighted(table: pa.Table) -> WeightedExamples:
+    return WeightedExamples(_examples(table), table["share"].to_numpy())
+
+
+def _population(lists: DataFrame, count: int, keep: Store) -> Population:
+    """All ``count`` lists, as the distinct ones with their shares. Their size decides only where they are summed."""
+    distinct = keep(lists.groupBy("features").agg((F.count("*") / count).alias("share")))
+    numbers = distinct.agg(F.sum(2 * F.size("features") + 1)).first()[0]
+    return _weighted(distinct.toArrow()) if numbers <= COLLECTED_NUMBERS.of(lists) else _StoredExamples(distinct)
+
+
+@dataclass
+class _StoredExamples:
+    """A table of ``features`` and ``share``, over which the executors sum the loss and its gradient."""
+
+    table: DataFrame
+
+    def loss_as_negatives(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros(1 + len(weights))
+            for batch in batches:
+                totals += np.append(*_weighted(pa.table(batch)).loss_as_negatives(weights))
+            yield pa.record_batch({"column": np.flatnonzero(totals), "total": totals[totals != 0]})
+
+        found = self.table.mapInArrow(add_up, "column bigint, total double").groupBy("column").sum("total").toArrow()
+        sums = np.bincount(found[0].to_numpy(), found[1].to_numpy(), 1 + len(weights))
+        return sums[0], sums[1:]

@@ -11,6 +11,7 @@ TIGHT_LIMITS = {
     limits.BROADCAST_BYTES: 0,
     limits.BROADCAST_VECTORS: 2,
     limits.TASK_ROWS: 100,
+    limits.COLLECTED_NUMBERS: 0,
     limits.TILE_ROWS: 24,
     limits.CELL_ROWS: 10,
     limits.DIRECT_COMPARISONS: 100,

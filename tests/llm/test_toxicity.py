@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from soundloom.llm.pu_learning import Examples, non_negative_risk
@@ -30,7 +31,7 @@ def test_the_risk_is_unbiased_and_cut_off_at_zero():
 def test_unconfirmed_toxic_texts_are_found(spark, prior):
     rows = [(i, text_of(i)) for i in range(900)]
     confirmed = documents(spark, [*rows[:200:5], (None, None)])
-    model = fit_toxicity(confirmed, documents(spark, rows + odd_rows()), prior, max_unlabelled=600)
+    model = fit_toxicity(confirmed, documents(spark, rows + odd_rows()), prior)
 
     unseen = [(-1, f"{prose('long', 100_000)} SNARFLE"), (-2, "they blorged")]
     found = result_rows(model.score(documents(spark, rows + odd_rows() + unseen, "score")), "doc_id", "score")
@@ -38,6 +39,21 @@ def test_unconfirmed_toxic_texts_are_found(spark, prior):
     assert {i for i, score in found if score >= 0.5} == {-1, -2, *range(0, 900, 5)}
 
 
+def test_the_risk_covers_every_row_of_a_large_corpus(session, monkeypatch):
+    texts = [f"{INSULTS[i % 4]} " * (1 + i % 7) if i % 101 == 0 else "fine" for i in range(120_000)]
+    corpus, found = session.createDataFrame(pa.table({"text": texts})).coalesce(2), []
+
+    def first_step(positives, unlabelled, prior, start, penalty):
+        found.extend(np.append(*unlabelled.loss_as_negatives(start)))
+        return start
+
+    monkeypatch.setattr("soundloom.llm.toxicity.fit_weights", first_step)
+    model = fit_toxicity(documents(session, list(enumerate(INSULTS * 5))), corpus, 0.01)
+    every_row = model.vocabulary.examples(pa.array(texts, pa.binary()))
+    assert len(model.vocabulary.features) >= len(INSULTS)
+    assert found == pytest.approx(np.append(*every_row.loss_as_negatives(model.weights)), rel=1e-9)
+
+
 def test_without_examples_nothing_is_toxic(spark):
     docs, none = documents(spark, [(1, "snarfle"), (2, None)]), documents(spark, [])
     assert result_rows(fit_toxicity(none, docs, 0.1).score(docs), "score") == [(0.0,), (0.0,)]
