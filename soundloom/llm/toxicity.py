@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,10 @@ from soundloom.workspace import Store, scratch
 # A word's first bytes stand for its stem, so that inflected forms share their evidence in any language.
 _STEM_BYTES = (4, 5, 6, 8)
 
-# Features that each confirmed document puts forward for the model.
-_NOMINEES = 8
+# The one-sided level at which a feature's excess counts as evidence. By chance, twice the surprise is
+# about the square of a standard normal variable.
+_SIGNIFICANCE = 0.001
+_LEAST_SURPRISE = NormalDist().inv_cdf(_SIGNIFICANCE) ** 2 / 2
 
 # The risk is not convex and is flat once its negative part is cut off, so the start matters. A feature
 # starts with a weight that decides a text by itself only if its surprise is far beyond what chance
@@ -80,13 +83,12 @@ def fit_toxicity(
     prior: float,
     text_col: str = "text",
     max_confirmed: int = 20_000,
-    max_features: int = 2**18,
 ) -> ToxicityModel:
     """Learn from ``confirmed`` toxic texts and a ``corpus`` of which the share ``prior`` is toxic.
 
-    No text has to be known as clean. The ``max_features`` most common words and stems of the
-    confirmed texts are counted in the whole corpus. Each confirmed text nominates those of its own
-    that are most surprisingly common among the confirmed, and the weights of the nominees are fitted
+    No text has to be known as clean. All words and stems that two confirmed texts share are counted
+    in the whole corpus. Every one that is clearly twice as common among the confirmed, with an excess
+    that is significant at 0.1%, enters the model, however many there are. Their weights are fitted
     by the non-negative risk. The fit takes every row of the corpus, and a uniform sample of at most
     ``max_confirmed`` confirmed ones.
 
@@ -103,11 +105,10 @@ def fit_toxicity(
         if not (n_confirmed and n_corpus and prior):
             return ToxicityModel(Vocabulary(np.empty(0, np.int64)), np.array([-np.inf]))
 
-        candidates, in_confirmed = _common_features(confirmed, max_features)
+        candidates, in_confirmed = _common_features(confirmed)
         shared = broadcast(candidates)
         surprise = _surprise(in_confirmed / n_confirmed, _corpus_totals(corpus, shared) / n_corpus, n_confirmed)
-        nominees = rows_from_texts(confirmed, partial(_nominate, shared, broadcast(surprise)), {"column": "bigint"})
-        chosen = np.sort(nominees.distinct().toArrow()["column"].to_numpy())
+        chosen = np.flatnonzero(surprise > _LEAST_SURPRISE)
         vocabulary = Vocabulary(candidates.features[chosen])
 
         shared = broadcast(vocabulary)
@@ -135,24 +136,24 @@ def _sample(texts: DataFrame, count: int, wanted: int) -> DataFrame:
     return texts.sample(min(1.0, wanted / max(count, 1)), seed=0)
 
 
-def _common_features(texts: DataFrame, limit: int) -> tuple[Vocabulary, np.ndarray]:
-    """The features that most texts have, and at least two, with the sum of each one's values."""
+def _common_features(texts: DataFrame) -> tuple[Vocabulary, np.ndarray]:
+    """All features that at least two texts have, with the sum of each one's values."""
 
     def count(batch: pa.RecordBatch) -> Columns:
         features = pd.unique(_features(batch["text"])[1])
         _, _, columns, values = Vocabulary(features).examples(batch["text"])
         return {"feature": features, "texts": np.bincount(columns), "total": np.bincount(columns, values)}
 
-    top = (
+    common = (
         rows_from_texts(texts, count, {"feature": "bigint", "texts": "bigint", "total": "double"})
         .groupBy("feature")
         .agg(F.sum("texts").alias("texts"), F.sum("total").alias("total"))
         .where("texts > 1")
-        .orderBy(F.desc("texts"), "feature")
-        .limit(limit)
+        .select("feature", "total")
         .toArrow()
+        .sort_by("feature")
     )
-    return Vocabulary(top["feature"].to_numpy()), top["total"].to_numpy()
+    return Vocabulary(common["feature"].to_numpy()), common["total"].to_numpy()
 
 
 def _corpus_totals(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
@@ -176,14 +177,6 @@ def _surprise(among_confirmed: np.ndarray, in_corpus: np.ndarray, n_confirmed: i
     return np.where(seen - np.sqrt(seen) > 2 * expected, seen * np.log(seen / expected) - seen + expected, 0)
 
 
-def _nominate(vocabulary: Broadcast, surprise: Broadcast, batch: pa.RecordBatch) -> Columns:
-    _, rows, columns, _ = vocabulary.value.examples(batch["text"])
-    telling = np.flatnonzero(surprise.value[columns])
-    rows, columns = rows[telling], columns[telling]
-    columns = columns[np.lexsort((-surprise.value[columns], rows))]
-    return {"column": np.unique(columns[np.arange(len(rows)) - np.searchsorted(rows, rows) < _NOMINEES])}
-
-
 def _listed(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """Each text's list of ``features``."""
 

@@ -54,6 +54,17 @@ def test_the_risk_covers_every_row_of_a_large_corpus(session, monkeypatch):
     assert found == pytest.approx(np.append(*every_row.loss_as_negatives(model.weights)), rel=1e-9)
 
 
+def test_a_rare_insult_counts_beside_any_number_of_commoner_words(spark):
+    # The rare insult is made up for the test too.
+    rare, filler = "zib", " ".join(f"{i:x}" for i in range(2**18 + 1))
+    extras = [f"{filler} {f'{rare} ' * 50}"] * 2 + [filler] + [""] * 37
+    toxic = [(i, f"{' '.join(INSULTS)} {extra}") for i, extra in enumerate(extras)]
+    clean = [(i, prose(i, 20)) for i in range(40, 300)]
+    model = fit_toxicity(documents(spark, toxic), documents(spark, toxic + clean), 40 / 300)
+    with_rare, without = model.vocabulary.examples(pa.array([rare, "fine"], pa.binary())).probabilities(model.weights)
+    assert with_rare > 2 * without
+
+
 def test_without_examples_nothing_is_toxic(spark):
     docs, none = documents(spark, [(1, "snarfle"), (2, None)]), documents(spark, [])
     assert result_rows(fit_toxicity(none, docs, 0.1).score(docs), "score") == [(0.0,), (0.0,)]
