@@ -18,9 +18,6 @@ from soundloom.llm.batches import Columns, per_text, text_bytes
 from soundloom.llm.documents import with_fields
 from soundloom.llm.html_tree import BLOCKS, HEADINGS, PROSE, PROSE_PARTS, STORIES, Element, Page
 
-# The share of the highest density sum that a further subtree needs, to count as content too.
-_SECOND_PART = 0.3
-
 # The share of linked characters from which a group of links is a menu.
 _MENU_LINKS = 0.75
 
@@ -95,8 +92,10 @@ def _content(density: dict[Element, float]) -> list[Element]:
     for element in others:
         if element.parent in dense and density[element] >= threshold:
             dense[element] = best_below[element]
-    parts = {part for part in dense.values() if part is heart or sums[part] > _SECOND_PART * sums[heart]}
-    return _story(heart, parts, dense, others) or _with_title(parts, others)
+    # Slogans and credits are loose text without any markup of prose, and a body full of links is thinner than they are.
+    loose = {part for part in dense.values() if not (sums[part] or part.tag in PROSE)}
+    parts = {part for part in dense.values() if part not in loose or density[part] >= density[heart]}
+    return _story(heart, parts, dense, others) or _with_title(heart, parts, others)
 
 
 def _story(heart: Element, parts: set[Element], dense: Container[Element], elements: list[Element]) -> list[Element]:
@@ -119,17 +118,48 @@ def _story(heart: Element, parts: set[Element], dense: Container[Element], eleme
         stories = {story for part in parts for story in _path_to_body(part) if story.tag == around.tag}
         return [story for story in stories if story.parent is around.parent]
     innermost = next((element for element in reversed(titled) if element.paragraphs > 2), None)
-    return [innermost] if innermost and innermost not in path[1:] else []
-
-
-def _with_title(parts: set[Element], elements: list[Element]) -> list[Element]:
-    """The parts, where a list or quotation brings along the prose around it, and the title above them."""
-    running = PROSE | PROSE_PARTS - {"td"}
-    parts = {next(e for e in _path_to_body(part) if e.tag not in running) for part in parts}
-    first = min(parts, key=lambda part: part.start)
-    before = [e for e in elements if e.tag in HEADINGS and e.start < first.start and e.link_chars < e.chars]
-    titles = [] if first.titles else [e for e in before if e.tag == "h1" or e.parent is first.parent]
-    return [*parts, *titles[-1:]]
+    if not innermost or innermost in path[1:]:
+        return []
+    return _with_title(innermost, parts - _discussion(elements), elements)
+
+
+def _discussion(elements: list[Element]) -> set[Element]:
+    """The elements in and around readers' comments: sibling blocks that each open with a linked byline."""
+    signed = defaultdict(list)
+    for block, first in {element.parent: element for element in reversed(elements) if element.chars}.items():
+        if block.paragraphs and first.link_chars and not (block.titles or first.paragraphs or first.tag in PROSE):
+            signed[block.parent].append(block)
+    inside = set()
+    for thread, blocks in signed.items():
+        if len(blocks) > 1:
+            holds_more = thread.titles or thread.paragraphs > sum(block.paragraphs for block in blocks)
+            inside.update(blocks if holds_more else [thread])
+    around = set(inside)
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+    for element in reversed(elements):
+        if element in around:
+            around.add(element.parent)
+    return inside | around
+
+
+def _with_title(heart: Element, parts: set[Element], elements: list[Element]) -> list[Element]:
+    """The heart and the parts, where prose brings along the prose around it, and the title above them."""
+    running, holders = PROSE | PROSE_PARTS - {"td"}, {}
+    for element in elements:
+        if element.tag in running:
+            holders[element] = holders.get(element.parent, element.parent)
+    heart, parts = holders.get(heart, heart), {holders.get(part, part) for part in parts}
+    # What wraps the heart holds the page's layout too, so only its own prose is taken.
+    wrappers = parts.intersection(_path_to_body(heart)[1:])
+    parts = {heart, *(parts - wrappers), *(e for e in holders if e.parent in wrappers)} - set(_path_to_body(heart)[1:])
+    titles = []
+    for part in (heart, min(parts, key=lambda part: (part.start, -part.stop))):
+        if not (part.titles or part.tag == "h1"):
+            before = [e for e in elements if e.tag in HEADINGS and e.start < part.start and e.link_chars < e.chars]
+            titles += [e for e in before if e.tag == "h1" or e.parent is part.parent][-1:]
+    return [*parts, *titles]
 
 
 def _path_to_body(element: Element) -> list[Element]:

@@ -40,6 +40,19 @@ PAGES = {
         f"<div><div><p>{A}<p>{B}<p>{A}</div><ul>{LINKS}</ul><div><p>{C}<p>{B}</div></div><div>(c) <a>Us</a></div>",
         "\n".join([A, B, A, C, B]),
     ),
+    "a long and a short part": (
+        f"<div><div>{f'<p>{A}<p>{B}' * 4}</div><ul>{LINKS}</ul><div><p>{C}</div></div><div>(c) <a>Us</a></div>",
+        "\n".join([A, B] * 4 + [C]),
+    ),
+    "a titled and a short part": (f"<ul>{LINKS}</ul><div>{STORY}<p>{A}</div><div><p>{C}</div>", f"{TEXT}\n{A}\n{C}"),
+    "two parts and unmarked comments": (
+        f"<ul>{LINKS}</ul><div>{STORY}<p>{A}</div><div><p>{B}</div><div><h2>What readers say</h2>{COMMENT * 9}</div>",
+        f"{TEXT}\n{A}\n{B}",
+    ),
+    "a paragraph beside the story": (
+        f"<ul>{LINKS}</ul><div>{STORY}{f'<p>{A}' * 3}</div><p>{C}<div>(c) Us</div>",
+        "\n".join([TEXT, A, A, A, C]),
+    ),
     "dense quotation": (
         f"<ul>{LINKS}</ul><div><p>So:<blockquote><p>{A}<p>{B}</blockquote><p>No.</div>",
         f"So:\n{A}\n{B}\nNo.",
