@@ -1,14 +1,29 @@
 """The items with the highest dot product for each query, as factor models need them."""
 
-from pyspark.sql import DataFrame
+import math
+from functools import reduce
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from soundloom.functions.matrices import to_matrix
 from soundloom.functions.sql_text import double_literal, quoted
 from soundloom.functions.vectors import SCORE_STEP, dot, vector_size
-from soundloom.limits import TILE_ROWS
+from soundloom.limits import DIRECT_COMPARISONS, TILE_ROWS
+from soundloom.operators.joins import lookup, split_by_keys
 from soundloom.operators.neighbours import most_similar
+from soundloom.operators.ranking import top_per_group
+from soundloom.operators.sampling import sample_vectors
 from soundloom.workspace import materialize
 
+# Each band of items is about this many times as large as the one before it.
+_BAND_GROWTH = 16
+
+_SHAPE_SAMPLE = 8192
+
 
 def highest_products(
     queries: DataFrame,
@@ -24,20 +39,84 @@ def highest_products(
 
     ``score`` is the rounded dot product, after dividing by the lengths of the query and of the
     longest item. That is a cosine once a further element pads all items to one length (Bachrach et
-    al., 2014). No item scores more than its own length, so the longest items settle nearly every
-    list, and only the remaining queries search all items.
+    al., 2014).
+
+    Every query first searches the longest items. Shrinking the items along some axes and stretching
+    the queries by as much changes no product, so none exceeds the product of the two new lengths,
+    their *spans*. The other items follow in bands of falling span, and a query stops at the first
+    band that cannot reach the last score on its list.
     """
-    values = f"cast({quoted(vector)} AS array<double>)"
-    items = items.withColumn("_square", dot(vector, vector, vector_size(items, vector)))
-    longest = items.orderBy(F.desc("_square")).limit(TILE_ROWS.of(items) // 2)
+    size, n_items, n_first = vector_size(items, vector), items.count(), max(1, TILE_ROWS.of(items) // 2)
+    items = items.select(quoted(item_id), quoted(vector), dot(vector, vector, size).alias("_square"))
+    longest = items.orderBy(F.desc("_square")).limit(n_first)
     cutoff, most = longest.selectExpr("nvl(min(_square), 0)", "nvl(max(_square), 0)").first()
-    padding = f"sqrt(greatest({double_literal(most)} - _square, 0))"
-    items = items.withColumn(vector, F.expr(f"array_append({values}, {padding})"))
-    queries = queries.withColumn(vector, F.expr(f"array_append({values}, 0D)"))
-    options = {"query_id": query_id, "item_id": item_id, "vector": vector, "exclude": exclude}
-
-    first = materialize(most_similar(queries, items.where(F.col("_square") > cutoff), k, **options))
-    unbeatable = (cutoff / most if most else 0.0) ** 0.5 + SCORE_STEP
-    settled = first.where((F.col("rank") == k) & (F.col("score") > unbeatable))
-    rest = most_similar(queries.join(settled, query_id, "left_anti"), items, k, **options)
-    return first.join(settled, query_id, "left_semi").union(rest)
+
+    def padded(df: DataFrame, padding: str) -> DataFrame:
+        return df.withColumn(vector, F.expr(f"array_append(cast({quoted(vector)} AS array<double>), {padding})"))
+
+    def search(asking: DataFrame, offered: DataFrame, barred: DataFrame | None) -> DataFrame:
+        return most_similar(
+            padded(asking, "0D"),
+            padded(offered, f"sqrt(greatest({double_literal(most)} - _square, 0))"),
+            k,
+            query_id=query_id,
+            item_id=item_id,
+            vector=vector,
+            exclude=_concerning(barred, offered, item_id),
+        )
+
+    if n_items <= n_first or not most:
+        return search(queries, items, exclude)
+
+    lists, settled = materialize(search(queries, items.where(F.col("_square") > cutoff), exclude)), []
+    others = items.where(F.col("_square") <= cutoff)
+    axes, spreads = _principal_axes(sample_vectors(others, vector, n_items, _SHAPE_SAMPLE)[0].reshape(-1, size))
+    others = materialize(others.withColumn("_span", _length_along(vector, axes / spreads)))
+    scale = F.sqrt(dot(vector, vector, size)) * math.sqrt(most)
+    queries = queries.withColumn("_span", F.try_divide(_length_along(vector, axes * spreads), scale))
+
+    for widest, narrowest in pairwise(_band_edges(others, n_items, n_first)):
+        floors = lists.where(F.col("rank") == k).selectExpr(quoted(query_id), "score AS _floor")
+        is_open = f"(_floor > _span * {double_literal(widest)} + {SCORE_STEP}) IS NOT TRUE"
+        queries = materialize(queries.join(floors, query_id, "left").where(is_open).drop("_floor"))
+        if not (n_open := queries.count()):
+            break
+        unfinished, finished = split_by_keys(lists, queries, query_id)
+        settled.append(finished)
+        exclude = _concerning(exclude, queries, query_id)
+        all_at_once = n_open * n_items <= DIRECT_COMPARISONS.of(items)
+        band = others.where((F.col("_span") <= widest) & (F.col("_span") > (-1 if all_at_once else narrowest)))
+        offers = unfinished.union(search(queries, band, exclude))
+        lists = materialize(top_per_group(offers, [query_id], [F.desc("score"), quoted(item_id)], k, "rank"))
+        if all_at_once:
+            break
+    return reduce(DataFrame.union, settled, lists)
+
+
+def _concerning(pairs: DataFrame | None, rows: DataFrame, key: str) -> DataFrame | None:
+    """The pairs that name one of the rows. All others would be sent to a tile for nothing."""
+    return None if pairs is None else materialize(lookup(pairs, rows.select(quoted(key)), key, "left_semi"))
+
+
+def _principal_axes(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Axes as columns, and the sample's positive spread along each. These affect only the speed."""
+    squares, axes = np.linalg.eigh(sample.T @ sample)
+    return axes, np.sqrt(np.maximum(squares / (squares.max() or 1.0), 1e-6))
+
+
+def _length_along(vector: str, axes: np.ndarray) -> Column:
+    """The length of a vector's products with the columns of ``axes``."""
+
+    @F.arrow_udf("double")
+    def length(vectors: pa.Array) -> pa.Array:
+        return pa.array(np.linalg.norm(to_matrix(vectors) @ axes, axis=1))
+
+    return length(quoted(vector))
+
+
+def _band_edges(items: DataFrame, n_items: int, n_first: int) -> list[float]:
+    """Falling spans from the widest to below all, with about ``n_first`` items between the first two."""
+    n_inner = math.ceil(math.log(n_items / n_first, _BAND_GROWTH))
+    shares = [max(0.0, 1 - n_first * _BAND_GROWTH**band / n_items) for band in range(n_inner)]
+    widest, inner = items.agg(F.max("_span"), F.percentile_approx("_span", shares)).first()
+    return sorted({widest, *inner, -1.0}, reverse=True)
