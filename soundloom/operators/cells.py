@@ -33,7 +33,7 @@ from soundloom.workspace import materialize
 # Adds columns to the rows of one cell, given the table of the parts that the cell is split into.
 Router = Callable[[pa.Table, pa.Table], Mapping[str, object]]
 
-_SAMPLE_PER_PART = 32
+SAMPLE_PER_PART = 32
 _FIT_ITERATIONS = 5
 
 _ROUNDING = 1e-14
@@ -161,39 +161,44 @@ def chosen_parts(mask: np.ndarray, parts: pa.Table) -> pa.ListArray:
     return to_lists(parts["id"].to_numpy()[np.nonzero(mask)[1]], mask.sum(axis=1))
 
 
+def fit_centres(units: np.ndarray, wanted: int) -> np.ndarray:
+    """Up to ``wanted`` distinct unit centres for a sample of unit rows in random order."""
+    units = units[np.sort(np.unique(units, axis=0, return_index=True)[1])]
+    centres = units[units.any(axis=1)][:wanted]
+    if not len(centres):
+        centres = np.eye(1, units.shape[1])
+    for _ in range(_FIT_ITERATIONS):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, nearest_centres(units, centres), units)
+        centres = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
+    return np.unique(centres, axis=0)
+
+
+def nearest_centres(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each unit row, the position of the centre that it is most similar to."""
+    chunks = row_chunks(len(units), len(centres))
+    return np.concatenate([(units[rows] @ centres.T).argmax(axis=1) for rows in chunks])
+
+
 def _fit_parts(items: DataFrame, wanted: str) -> DataFrame:
     """Centres for each cell, as many as the aggregate ``wanted`` says."""
     rows = items.select("id", "vector", "cell")
     sizes = materialize(rows.groupBy("cell").agg(F.count("*").alias("size"), F.expr(wanted).alias("wanted")))
     sample = lookup(rows.withColumn("draw", row_fraction(0)), sizes, "cell").where(
-        f"draw * size < {_SAMPLE_PER_PART} * (wanted + 1)"
+        f"draw * size < {SAMPLE_PER_PART} * (wanted + 1)"
     )
     centres = sample.groupBy("cell").applyInArrow(_spherical_means, "cell bigint, vector array<double>")
     return materialize(centres.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _spherical_means(sample: pa.Table) -> pa.Table:
-    units = to_units(sample.sort_by("draw")["vector"])
-    units = units[np.sort(np.unique(units, axis=0, return_index=True)[1])]
-    centres = units[units.any(axis=1)][: sample["wanted"][0].as_py()]
-    if not len(centres):
-        centres = np.eye(1, units.shape[1])
-    for _ in range(_FIT_ITERATIONS):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, _homes(units, centres), units)
-        centres = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
-    centres = np.unique(centres, axis=0)
+    centres = fit_centres(to_units(sample.sort_by("draw")["vector"]), sample["wanted"][0].as_py())
     return pa.table({"cell": np.full(len(centres), sample["cell"][0].as_py()), "vector": to_vectors(centres)})
 
 
-def _homes(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    chunks = row_chunks(len(units), len(centres))
-    return np.concatenate([(units[rows] @ centres.T).argmax(axis=1) for rows in chunks])
-
-
 def _nearest_part(members: pa.Table, parts: pa.Table) -> dict:
     units, centres = to_units(members["vector"]), to_matrix(parts["vector"])
-    homes = _homes(units, centres)
+    homes = nearest_centres(units, centres)
     return {"cell": parts["id"].take(homes), "offset": angles((units * centres[homes]).sum(axis=1))}
 
 

@@ -27,8 +27,9 @@ from soundloom.operators.cells import Cells, likely_share, worth_indexing
 from soundloom.operators.components import connected_components, merge_labels
 from soundloom.operators.joins import join_blocks, lookup
 from soundloom.operators.prepare import project
+from soundloom.operators.regions import on_close_parts, region_sizes
 from soundloom.operators.sampling import sample_vectors
-from soundloom.operators.tiles import Kernel, in_one_cell, map_all, map_tiles
+from soundloom.operators.tiles import Kernel, in_one_cell, map_all, map_large_tiles
 from soundloom.workspace import materialize
 
 # How far an approximate join looks; see likely_share. It misses under 1% of the pairs right
@@ -84,7 +85,7 @@ def linked_groups(df: DataFrame, *, id_col: str, col: str = "vector", min_score:
     if min_score <= 0:
         raise ValueError("min_score must be positive")
     cut = _unrounded(min_score)
-    rows = with_unit_length(project(df, {id_col: "id", col: "vector"}), "vector")
+    rows = project(df, {id_col: "id", col: "vector"})
     originals = materialize(
         rows.where(is_nonzero("vector"))
         .groupBy("vector")
@@ -96,8 +97,8 @@ def linked_groups(df: DataFrame, *, id_col: str, col: str = "vector", min_score:
     forest = partial(_forest_in_tile, cut=cut)
     remaining = originals.select("id", "vector")
     while (hub := _crowd_member(remaining, cut)) is not None:
-        to_hub = dot("vector", "hub", len(hub)).alias("to_hub")
-        scored = materialize(remaining.withColumn("hub", F.lit(hub)).select("id", "vector", to_hub))
+        units = with_unit_length(remaining.withColumns({"unit": F.col("vector"), "hub": F.lit(hub)}), "unit")
+        scored = materialize(units.select("id", "vector", dot("unit", "hub", len(hub)).alias("to_hub")))
         crowd, remaining = scored.where(F.col("to_hub") >= cut), scored.where(F.col("to_hub") < cut)
         # Only a row within two links of the hub can be linked to a member of its crowd.
         fringe = remaining.where(F.col("to_hub") >= math.cos(2 * angles(cut)) - SCORE_STEP)
@@ -155,15 +156,17 @@ def _map_close(
     if cut <= 0 or exact and not worth_indexing(items, n_left, n_items):
         return map_all(left, n_left, items, kernel, columns)
 
-    cells, reach = Cells.fit(in_one_cell(items), n_items), F.lit(float(angles(cut - SCORE_STEP)))
+    region_rows, side = region_sizes(items, n_items)
+    in_region = partial(on_close_parts, kernel=kernel, cut=cut)
+    cells, reach = Cells.fit(in_one_cell(items), n_items, region_rows), F.lit(float(angles(cut - SCORE_STEP)))
     if right is not None:
         probes = cells.probe(in_one_cell(left), reach if exact else reach * likely_share(_APPROXIMATE_SIGMAS))
-        return map_tiles(probes, cells.items, kernel, columns)
+        return map_large_tiles(probes, cells.items, in_region, columns, side)
     # Both rows of a pair search, and one is within half their angle of the plane between their
     # cells. As both may be, a pair from two cells can be found twice.
     visitors = cells.probe(in_one_cell(cells.items.withColumnRenamed("cell", "home")), reach, reach / 2)
-    across = map_tiles(visitors.where("cell != home"), cells.items, kernel, columns)
-    at_home = map_tiles(cells.items, cells.items, kernel, columns)
+    across = map_large_tiles(visitors.where("cell != home"), cells.items, in_region, columns, side)
+    at_home = map_large_tiles(cells.items, cells.items, in_region, columns, side)
     return at_home.union(across.dropDuplicates(["left_id", "right_id"]))
 
 

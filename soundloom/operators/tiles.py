@@ -44,22 +44,15 @@ def map_tiles(
     goes to the one tile where those two meet, and the kernel gets them as a third table. If all rows
     are in one cell, their known ``sizes`` spare counting them.
     """
-    with_grid, n_tasks = _grids(left, right, sizes)
+    side = TILE_ROWS.of(left)
+    with_grid, n_tasks = _grids(left, right, sizes, side, 4 * side)
     if not n_tasks:
         return small_table(left.sparkSession, columns, [])
 
-    def tiled(df: DataFrame, row: str | None, column: str | None) -> DataFrame:
-        """Rows go to the row or column of the grid that the named id picks, and without one to all."""
-        df = with_grid(df)
-        for name, by in (("_row", row), ("_column", column)):
-            places = f"pmod(xxhash64({by}), {name}s)" if by else f"explode(sequence(0L, {name}s - 1))"
-            df = df.withColumn(name, F.expr(places))
-        return df.withColumn("_tile", F.expr("_row * _columns + _column")).drop("_row", "_rows", "_column", "_columns")
-
-    left_rows, right_rows = tiled(left, "id", None), tiled(right, None, "id")
+    left_rows, right_rows = _tiled(with_grid(left), "id", None), _tiled(with_grid(right), None, "id")
     has_links = links is not None
     if has_links:
-        link_rows = tiled(links, "id", "linked")
+        link_rows = _tiled(with_grid(links), "id", "linked")
         # Spark converts a long run of null arrays to Arrow far more slowly than one of empty arrays.
         link_rows = link_rows.withColumn("vector", F.array())
         left_rows = left_rows.unionByName(link_rows, allowMissingColumns=True)
@@ -82,6 +75,38 @@ def map_tiles(
     return left_tiles.cogroup(right_tiles).applyInArrow(run, ddl(columns))
 
 
+def map_large_tiles(
+    left: DataFrame, right: DataFrame, kernel: Kernel, columns: Mapping[str, str], side: int
+) -> DataFrame:
+    """:func:`map_tiles` with up to ``side`` rows from either side, for a kernel that splits its tile further.
+
+    The right rows keep only their ``id`` and ``vector``. What the kernel yields is passed on piece
+    by piece, because the results of so large a tile need not fit in memory.
+    """
+    with_grid, n_tasks = _grids(left, right, None, side, side)
+    if not n_tasks:
+        return small_table(left.sparkSession, columns, [])
+    left_names, schema = left.columns, arrow_schema(columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = [], []
+        for batch in batches:
+            sides[0].append(batch.select(left_names).filter(batch["_is_left"]))
+            items = batch.select(["_item", "vector"]).rename_columns(["id", "vector"])
+            sides[1].append(items.filter(pc.invert(batch["_is_left"])))
+        sides = [pa.Table.from_batches(pieces).combine_chunks() for pieces in sides]
+        if sides[0].num_rows and sides[1].num_rows:
+            for part in kernel(*sides):
+                yield from _gather([part], schema).to_batches()
+
+    left_rows = _tiled(with_grid(left), "id", None).withColumn("_is_left", F.lit(True))
+    right_rows = _tiled(with_grid(right), None, "id").selectExpr(
+        "cell", "_tile", "vector", "id AS _item", "false AS _is_left"
+    )
+    rows = left_rows.unionByName(right_rows, allowMissingColumns=True)
+    return rows.repartition(n_tasks, "cell", "_tile").groupBy("cell", "_tile").applyInArrow(run, ddl(columns))
+
+
 def in_one_cell(df: DataFrame) -> DataFrame:
     return df.withColumn("cell", F.lit(0).cast("bigint"))
 
@@ -115,14 +140,22 @@ def map_all(
     return right.mapInArrow(run, ddl(columns))
 
 
+def _tiled(df: DataFrame, row: str | None, column: str | None) -> DataFrame:
+    """Rows go to the row or column of the grid that the named id picks, and without one to all."""
+    for name, by in (("_row", row), ("_column", column)):
+        places = f"pmod(xxhash64({by}), {name}s)" if by else f"explode(sequence(0L, {name}s - 1))"
+        df = df.withColumn(name, F.expr(places))
+    return df.withColumn("_tile", F.expr("_row * _columns + _column")).drop("_row", "_rows", "_column", "_columns")
+
+
 def _grids(
-    left: DataFrame, right: DataFrame, sizes: tuple[int, int] | None
+    left: DataFrame, right: DataFrame, sizes: tuple[int, int] | None, height: int, width: int
 ) -> tuple[Callable[[DataFrame], DataFrame], int]:
     """A function that adds the ``_rows`` and ``_columns`` of tiles in a row's cell, and a number of tasks.
 
     Spark would size the tasks by their input, which says little about the arithmetic in them.
     """
-    side, spark = TILE_ROWS.of(left), left.sparkSession
+    spark = left.sparkSession
     if sizes:
         counts = spark.sql(f"VALUES (0L, {sizes[0]}L, {sizes[1]}L) AS counts(cell, n_left, n_right)")
     else:
@@ -130,7 +163,7 @@ def _grids(
         counts = materialize(
             both.groupBy("cell").agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
         )
-    grids = counts.selectExpr("*", f"ceil(n_left / {side}) AS _rows", f"ceil(n_right / {4 * side}) AS _columns")
+    grids = counts.selectExpr("*", f"ceil(n_left / {height}) AS _rows", f"ceil(n_right / {width}) AS _columns")
     loads = [
         "_rows * _columns",
         "int(_rows * _columns > 1)",
@@ -147,7 +180,7 @@ def _grids(
         return df.selectExpr("*", f"{n_rows}L AS _rows", f"{n_columns}L AS _columns")
 
     # More tasks than tiles, so that hashing seldom gives one task two of a few.
-    return with_grid, int(max(min(4 * n_tiles - 3, spark.sparkContext.defaultParallelism), *needs))
+    return with_grid, int(min(max(4 * n_tiles - 3, 0), max(spark.sparkContext.defaultParallelism, *needs)))
 
 
 def _gather(parts: Iterable[Mapping[str, object]], schema: pa.Schema) -> pa.Table:

@@ -59,7 +59,7 @@ def close_recordings(track_timbre: DataFrame, min_score: float = 0.95) -> DataFr
 
 def recording_groups(track_timbre: DataFrame, min_score: float = 0.95) -> DataFrame:
     """Group the remasters of a recording, following chains of nearly equal timbres."""
-    return linked_groups(timbre_vectors(track_timbre), id_col="track_id", min_score=min_score)
+    return linked_groups(timbre_vectors(track_timbre, widen=False), id_col="track_id", min_score=min_score)
 
 
 def screen_new_recordings(

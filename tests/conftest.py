@@ -13,6 +13,7 @@ TIGHT_LIMITS = {
     limits.TASK_ROWS: 100,
     limits.COLLECTED_NUMBERS: 0,
     limits.TILE_ROWS: 24,
+    limits.REGION_NUMBERS: 576,
     limits.CELL_ROWS: 10,
     limits.DIRECT_COMPARISONS: 100,
     limits.SEARCHED_COPIES: 30,
