@@ -54,7 +54,7 @@ def track_neighbours(tracks: DataFrame, out_dir: str, k: int = 10) -> DataFrame:
 
 def close_recordings(track_timbre: DataFrame, min_score: float = 0.95) -> DataFrame:
     """Every pair of recordings whose timbres are nearly the same."""
-    return cosine_pairs(timbre_vectors(track_timbre), id_col="track_id", min_score=min_score)
+    return cosine_pairs(timbre_vectors(track_timbre, widen=False), id_col="track_id", min_score=min_score)
 
 
 def recording_groups(track_timbre: DataFrame, min_score: float = 0.95) -> DataFrame:
