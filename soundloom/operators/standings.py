@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 
 from soundloom.functions.matrices import angles, row_chunks, to_matrix, to_units
 from soundloom.functions.vectors import SCORE_STEP
-from soundloom.limits import CELL_ROWS
-from soundloom.operators.cells import Cells, chosen_parts, worth_indexing
+from soundloom.operators.cells import Cells, chosen_parts, nearest_centres, worth_indexing
 from soundloom.operators.prepare import project
-from soundloom.operators.tiles import in_one_cell, map_all, map_tiles
+from soundloom.operators.regions import cell_members, local_centres, region_sizes, rough_error, rough_units
+from soundloom.operators.tiles import in_one_cell, map_all, map_large_tiles
 from soundloom.workspace import materialize
 
+# Most items in one of the balls into which a task splits its region, so that a count of them fits a byte.
+_BALL_ROWS = 255
+
+# Queries that pass all the balls together, and stay in the CPU's cache meanwhile.
+_QUERY_ROWS = 16_384
+
 
 def count_ahead(
     queries: DataFrame, items: DataFrame, *, query_id: str, item_id: str, vector: str = "vector"
@@ -23,9 +29,9 @@ def count_ahead(
     """``(query_id, n_ahead)``: how many items rank before each query's target.
 
     A query names its target in ``item_id`` and the target's rounded cosine in ``score``. Items rank
-    by that score, descending, and then by id. In a large input, cells that lie wholly before the
-    target are counted by their size and those wholly behind it are skipped, at each level of the
-    index, so only the smallest cells at the target's own angle are scored.
+    by that score, descending, and then by id. In a large input, regions that lie wholly before the
+    target are counted by their size and those wholly behind it are skipped. The task of each other
+    region does the same with small balls of items, and scores only those at the target's own angle.
     """
     queries = materialize(
         project(queries, {query_id: "id", vector: "vector", item_id: "target", "score": "score"})
@@ -36,14 +42,13 @@ def count_ahead(
 
     counts = queries.selectExpr("id", "0L AS n_ahead")
     if worth_indexing(items, n_queries, n_items):
-        # Each visit to a cell shuffles a row, so cells grow with the items, if far more slowly.
-        cell_rows = max(4 * CELL_ROWS.of(items), math.isqrt(n_items))
-        cells, probes = Cells.fit(in_one_cell(items), n_items, cell_rows, measured=True), in_one_cell(queries)
+        region_rows, side = region_sizes(items, n_items)
+        cells, probes = Cells.fit(in_one_cell(items), n_items, region_rows, measured=True), in_one_cell(queries)
         for level in cells.levels:
             routed = materialize(level.route(probes, _sort_parts, {"n_ahead": "bigint", "parts": "array<bigint>"}))
             counts = counts.union(routed.select(*columns))
             probes = routed.withColumn("cell", F.explode("parts")).drop("parts", "n_ahead")
-        scored = map_tiles(probes, cells.items, _count_tile, columns)
+        scored = map_large_tiles(probes, cells.items, _count_region, columns, side)
     else:
         scored = map_all(queries, n_queries, items, _count_tile, columns)
     return counts.union(scored).groupBy(F.col("id").alias(query_id)).agg(F.sum("n_ahead").alias("n_ahead"))
@@ -63,16 +68,61 @@ def _sort_parts(queries: pa.Table, parts: pa.Table) -> dict:
     return {"n_ahead": np.concatenate(counts), "parts": pa.concat_arrays(undecided)}
 
 
+def _count_region(queries: pa.Table, items: pa.Table) -> Iterator[dict]:
+    """Count in single precision, and again exactly for a ball that holds a score too close to call."""
+    item_units, ids = to_units(items["vector"]), items["id"].to_numpy()
+    balls, error = _balls(item_units.astype(np.float32)), rough_error(item_units)
+    # With 1 appended to an item and minus the target's score to a query, their product is the item's lead.
+    points = [np.column_stack([item_units[ball], np.ones(len(ball))]).astype(np.float32) for ball in balls]
+    centres = [members.mean(axis=0) for members in points]
+    radii = [np.linalg.norm(members - centre, axis=1).max() + 2 * error for members, centre in zip(points, centres)]
+
+    for start in range(0, queries.num_rows, _QUERY_ROWS):
+        some = queries[start : start + _QUERY_ROWS]
+        units, scores, targets = to_units(some["vector"]), some["score"].to_numpy(), some["target"].to_numpy()
+        planes, counts = np.column_stack([units, -scores]).astype(np.float32), np.zeros(len(units), dtype=np.int64)
+        for ball, members, centre, radius in zip(balls, points, centres, radii):
+            leads = planes @ centre
+            counts += len(ball) * (leads > radius)
+            rows = np.flatnonzero(np.abs(leads) <= radius)
+            fewest, most = _rough_counts(planes.take(rows, axis=0), members, error)
+            close = rows[fewest != most]
+            fewest[fewest != most] = _counts(units[close], scores[close], targets[close], item_units[ball], ids[ball])
+            counts[rows] += fewest
+        yield {"id": some["id"], "n_ahead": counts}
+
+
+def _balls(units: np.ndarray) -> list[np.ndarray]:
+    """The positions of the rows, in small groups of similar ones."""
+    centres = local_centres(units, math.ceil(1.5 * len(units) / _BALL_ROWS))
+    cells = cell_members(nearest_centres(units, centres), len(centres))
+    return [cell[start : start + _BALL_ROWS] for cell in cells for start in range(0, len(cell), _BALL_ROWS)]
+
+
+def _rough_counts(planes: np.ndarray, points: np.ndarray, error: float) -> np.ndarray:
+    """For each plane, how many of a ball's points are surely above it, and how many may be."""
+    counts = np.empty((2, len(planes)), dtype=np.uint8)
+    for rows in row_chunks(len(planes), len(points)):
+        leads = points @ planes[rows].T
+        for found, least in zip(counts, (error, -error)):
+            np.add.reduce((leads >= least).view(np.uint8), axis=0, dtype=np.uint8, out=found[rows])
+    return counts
+
+
 def _count_tile(queries: pa.Table, items: pa.Table) -> Iterator[dict]:
-    query_units, item_units = to_units(queries["vector"]), to_units(items["vector"])
-    targets, ids = queries["target"].to_numpy(), items["id"].to_numpy()
-    target_scores = queries["score"].to_numpy()[:, None]
-    counts = np.zeros(queries.num_rows, dtype=np.int64)
-    for rows in row_chunks(queries.num_rows, items.num_rows):
+    asked = to_units(queries["vector"]), queries["score"].to_numpy(), queries["target"].to_numpy()
+    yield {"id": queries["id"], "n_ahead": _counts(*asked, to_units(items["vector"]), items["id"].to_numpy())}
+
+
+def _counts(
+    query_units: np.ndarray, target_scores: np.ndarray, targets: np.ndarray, item_units: np.ndarray, ids: np.ndarray
+) -> np.ndarray:
+    counts = np.zeros(len(query_units), dtype=np.int64)
+    for rows in row_chunks(len(query_units), len(item_units)):
         scores = query_units[rows] @ item_units.T
-        ahead = scores >= target_scores[rows] + SCORE_STEP / 2
-        tied = (scores >= target_scores[rows] - SCORE_STEP / 2) ^ ahead
+        ahead = scores >= target_scores[rows, None] + SCORE_STEP / 2
+        tied = (scores >= target_scores[rows, None] - SCORE_STEP / 2) ^ ahead
         with_ties = np.flatnonzero(tied.any(axis=1))
         ahead[with_ties] |= tied[with_ties] & (ids < targets[rows][with_ties, None])
         counts[rows] = np.bitwise_count(np.packbits(ahead, axis=1)).sum(axis=1)
-    yield {"id": queries["id"], "n_ahead": counts}
+    return counts
