@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundloom.functions.sql_text import double_literal
@@ -19,6 +19,7 @@ from soundloom.sources.outputs import Output, Version
 from soundloom.workspace import materialize
 
 _INPUTS = ("listener_odds", "track_odds", "taste_fit", *Z_COLUMNS)
+_TRACK_COUNTS = ("track_plays", "track_skips")
 
 # Skip rates are pulled towards the overall rate as if by this many average plays.
 _PRIOR_PLAYS = 10
@@ -42,17 +43,18 @@ class SkipModel(NamedTuple):
 
     @classmethod
     def fit(cls, training: DataFrame, scaler: Scaler, version: Version) -> "SkipModel":
-        """Learn from plays with a ``vector`` and a known ``skipped``, and store the model."""
+        """Learn from plays with a ``vector`` and a known ``skipped``, and store the model.
+
+        Plays that carry their track's ``track_plays`` and ``track_skips`` over the training plays spare
+        a join, here and in :meth:`predict`.
+        """
         n_plays, n_skips = training.selectExpr("count(*)", "count_if(skipped)").first()
         listeners = training.groupBy("listener_id").agg(
             F.count("*").alias("listener_plays"),
             F.count_if("skipped").alias("listener_skips"),
             vector_mean("vector", len(FEATURES)).alias("taste"),
         )
-        tracks = training.groupBy("track_id").agg(
-            F.count("*").alias("track_plays"), F.count_if("skipped").alias("track_skips")
-        )
-        stored = version.write("listeners", listeners), version.write("tracks", tracks)
+        stored = version.write("listeners", listeners), version.write("tracks", _track_counts(training))
         model = cls(scaler, *stored, overall_rate=(n_skips + 0.5) / (n_plays + 1))
         if n_plays:
             examples = VectorAssembler(inputCols=list(_INPUTS), outputCol="features").transform(
@@ -90,8 +92,9 @@ class SkipModel(NamedTuple):
             skips = f"(nvl({owner}_skips, 0) - {own_skip} + {prior})"
             return f"ln({skips} / (nvl({owner}_plays, 0) - {own_play} + {_PRIOR_PLAYS} - {skips}))"
 
-        known = lookup(lookup(plays, self.listeners, "listener_id", "left"), self.tracks, "track_id", "left")
-        return known.select(
+        if not set(_TRACK_COUNTS) <= set(plays.columns):
+            plays = lookup(plays, self.tracks, "track_id", "left")
+        return lookup(plays, self.listeners, "listener_id", "left").select(
             "*",
             F.expr(log_odds("listener")).alias("listener_odds"),
             F.expr(log_odds("track")).alias("track_odds"),
@@ -112,10 +115,22 @@ def predict_skips(plays: DataFrame, tracks: DataFrame, out_dir: str, cutoff: dat
         .dropna(subset=["listener_id", "track_id", "is_later"])
         .distinct()
     )
-    rows = lookup(distinct, track_vectors(tracks, scaler=scaler), "track_id")
+    is_training = "NOT is_later AND skipped IS NOT NULL"
+    # All that is known of a track reaches its plays in one join, while they are still narrow. A track
+    # that is listed twice has each of its plays twice after that join, and so in its counts.
+    known = materialize(
+        track_vectors(tracks, scaler=scaler)
+        .join(_track_counts(distinct.where(is_training)), "track_id", "left")
+        .withColumns({name: F.sum(name).over(Window.partitionBy("track_id")) for name in _TRACK_COUNTS})
+    )
+    rows = materialize(lookup(distinct, known, "track_id"))
     with Output(plays.sparkSession, out_dir).commit() as version:
-        model = SkipModel.fit(rows.where("NOT is_later AND skipped IS NOT NULL"), scaler, version)
+        model = SkipModel.fit(rows.where(is_training), scaler, version)
         columns = ["play_id", "listener_id", "track_id", "skipped", "skip_probability"]
         predictions = version.write("predictions", model.predict(rows.where("is_later")).select(columns))
         version.write("report", classification_report(predictions, "skipped", "skip_probability"))
     return predictions
+
+
+def _track_counts(training: DataFrame) -> DataFrame:
+    return training.groupBy("track_id").agg(F.count("*"), F.count_if("skipped")).toDF("track_id", *_TRACK_COUNTS)
